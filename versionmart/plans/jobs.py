@@ -1,19 +1,42 @@
 """Named jobs over a data folder holding contact_snapshot, contact_history and
-load_run.  Each takes (spark, folder) and returns a DataFrame."""
+load_run.  Each takes (spark, folder) and returns a DataFrame.
+
+Jobs that need a replayed history share it: the replays and the mart are
+resumable stores under the session's checkpoint folder, so the first job in a
+session builds them and later jobs read the committed state.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versionmart.functions import date_key, run_clock
 from versionmart.functions import row_hash as _row_hash
 from versionmart.functions import row_hash_safe as _row_hash_safe
+from versionmart.operators import checks as C
+from versionmart.operators import dimensions as D
+from versionmart.operators import history as H
+from versionmart.operators import inspect as I
+from versionmart.operators import profile as P
 from versionmart.operators import snapshot as S
+from versionmart.operators.mart import build_fact
 from versionmart.plans import chains
-from versionmart.plans.context import data_folder
-from versionmart.sources.schemas import HISTORY_COLUMNS
+from versionmart.plans import reports as R
+from versionmart.plans.context import DataFolder, data_folder
+from versionmart.plans.mart_chain import Mart
+from versionmart.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from versionmart.sources.store import ACCEPTED
 
+# Defaults of the point-in-time and calendar reports.
+AS_OF_INSTANT = dt.datetime(2025, 1, 15, 12, 0, 0)
+FACT_AS_OF_INSTANT = dt.datetime(2025, 3, 6, 12, 0, 0)
+ACTIVE_DAYS = (dt.date(2023, 10, 1), dt.date(2026, 3, 3))
+MARKETABLE_DAYS = (20250301, 20260303)
+RESTORE_RUN = 7005
+
 
 # -- snapshots ---------------------------------------------------------------
 def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +71,80 @@ def row_hash_safe(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("run_id", "entity_id", _row_hash_safe(rows, f.spec.tracked).alias("hash_key"))
 
 
-# -- history -----------------------------------------------------------------
+def ping_result_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw ping_result text, its parsed number and its delivered rows."""
+    return P.ping_result_parse(data_folder(spark, folder).delivered)
+
+
+def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and tracked column: NULLs, distinct values, most frequent value."""
+    f = data_folder(spark, folder)
+    return P.column_profile(f.snapshots, f.spec)
+
+
+def approx_distinct_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: estimated distinct emails, ping pairs and address classes."""
+    f = data_folder(spark, folder)
+    return P.approx_distinct_per_run(f.snapshots, f.spec)
+
+
+# -- the stored history ------------------------------------------------------
+def current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.current_versions(f.stored_history, f.spec).select(*HISTORY_COLUMNS)
+
+
+def versions_opened_on(spark: SparkSession, folder: str) -> DataFrame:
+    """Open versions opened on the day of the latest stored valid_from."""
+    f = data_folder(spark, folder)
+    day = I.latest_day(f.stored_history, f.spec)
+    return I.versions_opened_on(f.stored_history, day, f.spec).select(*HISTORY_COLUMNS)
+
+
+def latest_version_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.latest_version_per_key(f.stored_history, f.spec)
+
+
+def history_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history purged with the first run's retention cutoff."""
+    f = data_folder(spark, folder)
+    clock = run_clock(f.runs[0].run_ts, f.spec.gap_minutes, f.spec.retention_days)
+    return H.purge(H.distinct_versions(f.stored_history, f.spec), clock.purge_cutoff, f.spec).select(*HISTORY_COLUMNS)
+
+
+def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.as_of(f.stored_history, AS_OF_INSTANT, f.spec).select(*HISTORY_COLUMNS)
+
+
+def superseded_versions(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.superseded_open_versions(f.stored_history, f.spec)
+
+
+def versions_per_key_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.versions_per_key_histogram(f.stored_history, f.spec)
+
+
+def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    f = data_folder(spark, folder)
+    return I.integrity_issues(f.stored_history, f.spec)
+
+
+def _first_snapshot(f: DataFolder) -> DataFrame:
+    run = f.runs[0]
+    return S.prepare(S.run_snapshot(f.delivered, run.run_id, run.run_ts, f.spec), f.spec)
+
+
+def change_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key classified for the first run against the stored open versions."""
+    f = data_folder(spark, folder)
+    return I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
+
+
+# -- history runs ------------------------------------------------------------
 def history_init(spark: SparkSession, folder: str) -> DataFrame:
     """First load: the first run's validated snapshot as open versions
     (no rows when the snapshot is refused)."""
@@ -67,6 +163,27 @@ def history_run(spark: SparkSession, folder: str) -> DataFrame:
     return chains.history_after(replay, f.runs[0].run_id).select(*HISTORY_COLUMNS)
 
 
+def history_run_hash_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The first run with the older process's literal hash matching."""
+    f = data_folder(spark, folder)
+    run = f.runs[0]
+    clock = run_clock(run.run_ts, f.spec.gap_minutes, f.spec.retention_days)
+    if S.rejection_reason(f.validation.get(run.run_id)) is not None:
+        return H.distinct_versions(f.stored_history, f.spec).select(*HISTORY_COLUMNS)
+    vf, vt = H.bounds(f.stored_history, f.spec)
+    if H.clock_refusal(vf, vt, clock):
+        return H.distinct_versions(f.stored_history, f.spec).select(*HISTORY_COLUMNS)
+    return H.hash_match_run(f.stored_history, _first_snapshot(f), clock, f.spec).select(*HISTORY_COLUMNS)
+
+
+def match_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that literal hash matching and version matching disagree on."""
+    diff = I.row_differences(
+        history_run_hash_match(spark, folder), history_run(spark, folder), HISTORY_COLUMNS, "hash_only", "version_only"
+    )
+    return diff.select("entity_id", "valid_from", "valid_to", "hash_key", "side")
+
+
 def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Every manifest run applied in run_ts order to the stored history."""
     return chains.legacy_chain(data_folder(spark, folder)).history().select(*HISTORY_COLUMNS)
@@ -77,20 +194,19 @@ def history_replay_half_open(spark: SparkSession, folder: str) -> DataFrame:
     return chains.legacy_chain(data_folder(spark, folder), gap_minutes=0).history().select(*HISTORY_COLUMNS)
 
 
-def run_schedule_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run's clock values and whether the replay applied it, and why not."""
-    f = data_folder(spark, folder)
-    replay = chains.legacy_chain(f)
-    return _schedule_frame(spark, replay)
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history of all accepted runs, from the snapshots in one pass."""
+    return R.backfill(data_folder(spark, folder)).select(*HISTORY_COLUMNS)
 
 
-def _schedule_frame(spark, replay) -> DataFrame:
+def run_schedule_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's clock values and whether the replay applied it, and why not."""
+    replay = chains.legacy_chain(data_folder(spark, folder))
     rows, prev = [], None
     for e in replay.store.entries():
         if e.run_id is None:
             continue
-        status = "accepted" if e.status == ACCEPTED else e.reason
-        rows.append((e.run_id, e.run_ts, status, prev))
+        rows.append((e.run_id, e.run_ts, "accepted" if e.status == ACCEPTED else e.reason, prev))
         if e.status == ACCEPTED:
             prev = e.run_id
     frame = spark.createDataFrame(rows, "run_id bigint, run_ts timestamp_ntz, status string, prev_accepted_run bigint")
@@ -103,3 +219,215 @@ def _schedule_frame(spark, replay) -> DataFrame:
         "status",
         "prev_accepted_run",
     )
+
+
+# -- reports over the replay -------------------------------------------------
+def _legacy(spark, folder):
+    f = data_folder(spark, folder)
+    return f, chains.legacy_chain(f)
+
+
+def deleted_sets(spark: SparkSession, folder: str) -> DataFrame:
+    _, replay = _legacy(spark, folder)
+    return R.deleted_sets(replay)
+
+
+def run_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    _, replay = _legacy(spark, folder)
+    return R.change_summary(replay)
+
+
+def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    _, replay = _legacy(spark, folder)
+    return R.change_feed(replay)
+
+
+def column_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.column_change_counts(replay, f)
+
+
+def flag_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.flag_transitions(replay, f)
+
+
+def history_snapshot_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.snapshot_reconcile(replay, f)
+
+
+def reverted_states(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.reverted_states(replay.history(), f.spec)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.status_transitions(replay.history(), f.spec)
+
+
+def active_keys_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.active_keys_per_day(replay.history(), f.spec, *ACTIVE_DAYS)
+
+
+def version_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.duration_quantiles(replay.history(), f.spec)
+
+
+def history_restore_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions valid at a past run's clock, checked against its snapshot."""
+    f, replay = _legacy(spark, folder)
+    run = f.run(RESTORE_RUN)
+    snap = S.prepare(S.run_snapshot(f.delivered, run.run_id, run.run_ts, f.spec), f.spec)
+    return R.restore_snapshot(replay.history(), snap, run.run_ts, f.spec)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.snapshot_diff(f, replay.accepted_runs())
+
+
+def email_normalization_audit(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    pairs = R.email_pairs(f, replay.accepted_runs())
+    return pairs.withColumn("cosmetic", P.cosmetic_equal(F.col("old_email"), F.col("new_email")))
+
+
+def returning_keys(spark: SparkSession, folder: str) -> DataFrame:
+    f, replay = _legacy(spark, folder)
+    return R.returning_keys(f, replay.accepted_runs())
+
+
+# -- the mart ----------------------------------------------------------------
+def _mart(spark, folder, upto: int | None = None, sentinel: str | None = None) -> Mart:
+    f = data_folder(spark, folder)
+    replay = chains.initial_chain(f)
+    name = "mart" if sentinel is None else "mart-sentinel"
+    mart = Mart(spark, f.state_root(name), replay, sentinel)
+    mart.sync(upto)
+    return mart
+
+
+def _entry(mart: Mart, n: int):
+    return mart.fact_store.accepted()[n - 1]
+
+
+def build_lookup_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone, route and address members with dense ids, from the first load."""
+    mart = _mart(spark, folder, upto=1)
+    parts = [
+        mart.dim(name).select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("member_id"), F.col(col).alias("value"))
+        for name, col in D.LOOKUPS.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def build_ping_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return _mart(spark, folder, upto=1).dim("ping").select("ping_id", "ping_result", "ping_ts")
+
+
+def build_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder, upto=1)
+    return mart.customers(_entry(mart, 1)).select("entity_id", "email")
+
+
+def mart_init(spark: SparkSession, folder: str) -> DataFrame:
+    """The first fact table, built after the dimensions from the first load."""
+    mart = _mart(spark, folder, upto=1)
+    return mart.fact(_entry(mart, 1)).select(*FACT_COLUMNS)
+
+
+def mart_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the second accepted run."""
+    mart = _mart(spark, folder, upto=2)
+    return mart.fact(_entry(mart, min(2, len(mart.fact_store.accepted())))).select(*FACT_COLUMNS)
+
+
+def mart_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the whole daily chain."""
+    return _mart(spark, folder).fact().select(*FACT_COLUMNS)
+
+
+def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _mart(spark, folder).customers().select("entity_id", "email")
+
+
+def customer_dimension_upsert_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    from versionmart.config import NULL_SENTINEL
+
+    return _mart(spark, folder, sentinel=NULL_SENTINEL).customers().select("entity_id", "email")
+
+
+def email_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _mart(spark, folder).changes()
+
+
+def fact_build_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """The first fact with NULL lookup values matching the NULL members."""
+    mart = _mart(spark, folder, upto=1)
+    versions = mart.history.store.rows([mart.history.accepted_runs()[0].attempt], H.OPEN_CHANGES)
+    return build_fact(versions, mart.dims(), null_safe=True)
+
+
+def extend_lookup_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup dimensions extended with values first seen in later runs."""
+    mart = _mart(spark, folder)
+    return R.extended_dimensions(mart)
+
+
+def dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return R.dimension_coverage(_mart(spark, folder))
+
+
+def fact_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return R.fact_history_reconcile(_mart(spark, folder))
+
+
+def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder)
+    tables = {
+        "dim_customer": (mart.customers(), ["entity_id"]),
+        "dim_phone": (mart.dim("phone"), ["phone_id"]),
+        "dim_route": (mart.dim("route"), ["route_id"]),
+        "dim_address": (mart.dim("address"), ["address_id"]),
+        "dim_ping": (mart.dim("ping"), ["ping_id"]),
+        "dim_date": (mart.dim("date"), ["date_id"]),
+        "fact": (mart.fact(), ["entity_id", "valid_from"]),
+    }
+    return C.primary_key_violations(tables)
+
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _mart(spark, folder)
+    date = mart.dim("date")
+    refs = {
+        "address_id": (mart.dim("address"), "address_id"),
+        "phone_id": (mart.dim("phone"), "phone_id"),
+        "route_id": (mart.dim("route"), "route_id"),
+        "ping_id": (mart.dim("ping"), "ping_id"),
+        "entity_id": (mart.customers(), "entity_id"),
+        "valid_from_id": (date, "date_id"),
+        "valid_to_id": (date, "date_id"),
+    }
+    return C.foreign_key_violations(mart.fact(), refs)
+
+
+def fact_hash_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    fact = _mart(spark, folder).fact()
+    return fact.groupBy("hash_key").agg(
+        F.first("entity_id").alias("entity_id"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("valid_from").alias("first_valid_from"),
+        F.max("valid_from").alias("last_valid_from"),
+    ).where(F.col("row_count") > 1)
+
+
+def marketable_contacts_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.marketable_per_day(_mart(spark, folder), *MARKETABLE_DAYS)
+
+
+def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return R.fact_as_of(_mart(spark, folder), FACT_AS_OF_INSTANT)

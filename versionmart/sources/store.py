@@ -70,6 +70,10 @@ class LogEntry:
     bound_to: dt.datetime | None
 
 
+def new_attempt(seq: int) -> str:
+    return f"{seq:06d}-{uuid.uuid4().hex[:12]}"
+
+
 class VersionStore:
     """A versioned table kept as run-partitioned Parquet plus a commit log."""
 
@@ -111,10 +115,10 @@ class VersionStore:
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
 
     # -- data ------------------------------------------------------------
-    def write(self, seq: int, rows: DataFrame) -> str:
+    def write(self, seq: int, rows: DataFrame, attempt: str | None = None) -> str:
         """Writes a run's output (rows with a `change` column) into a fresh
         attempt partition and returns the attempt's name."""
-        attempt = f"{seq:06d}-{uuid.uuid4().hex[:12]}"
+        attempt = attempt or new_attempt(seq)
         cols = [f.name for f in self.schema.fields]
         (
             rows.select(*cols, "change")
