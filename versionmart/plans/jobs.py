@@ -139,9 +139,13 @@ def _first_snapshot(f: DataFolder) -> DataFrame:
 
 
 def change_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each key classified for the first run against the stored open versions."""
+    """Each key classified for the first run against the stored open
+    versions; a refused snapshot classifies nothing."""
     f = data_folder(spark, folder)
-    return I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
+    out = I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
+    if S.rejection_reason(f.validation.get(f.runs[0].run_id)) is not None:
+        return out.limit(0)
+    return out
 
 
 # -- history runs ------------------------------------------------------------
@@ -312,7 +316,9 @@ def _mart(spark, folder, upto: int | None = None, sentinel: str | None = None) -
 
 
 def _entry(mart: Mart, n: int):
-    return mart.fact_store.accepted()[n - 1]
+    """The n-th committed mart run, or the last one when fewer exist."""
+    accepted = mart.fact_store.accepted()
+    return accepted[min(n, len(accepted)) - 1] if accepted else None
 
 
 def build_lookup_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +349,7 @@ def mart_init(spark: SparkSession, folder: str) -> DataFrame:
 def mart_run(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after the second accepted run."""
     mart = _mart(spark, folder, upto=2)
-    return mart.fact(_entry(mart, min(2, len(mart.fact_store.accepted())))).select(*FACT_COLUMNS)
+    return mart.fact(_entry(mart, 2)).select(*FACT_COLUMNS)
 
 
 def mart_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,7 +374,8 @@ def email_changes(spark: SparkSession, folder: str) -> DataFrame:
 def fact_build_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The first fact with NULL lookup values matching the NULL members."""
     mart = _mart(spark, folder, upto=1)
-    versions = mart.history.store.rows([mart.history.accepted_runs()[0].attempt], H.OPEN_CHANGES)
+    first = mart.history.accepted_runs()[:1]
+    versions = mart.history.store.rows([e.attempt for e in first], H.OPEN_CHANGES)
     return build_fact(versions, mart.dims(), null_safe=True)
 
 

@@ -23,6 +23,14 @@ from versionmart.plans.replay import HistoryReplay
 from versionmart.sources.schemas import FACT_SCHEMA
 from versionmart.sources.store import ACCEPTED, LogEntry, StoreState, VersionStore, new_attempt
 
+DIM_SCHEMAS = {
+    "date": "date date, date_id int, year int, month int, day int, weekday_name string, is_weekend string",
+    "phone": "phone_id bigint, phone_type string",
+    "route": "route_id bigint, route_category string",
+    "address": "address_id bigint, address_class string",
+    "ping": "ping_id bigint, ping_result double, ping_ts timestamp_ntz",
+}
+CUSTOMER_SCHEMA = "entity_id bigint, email string"
 CALENDAR_START = dt.date(2025, 1, 1)
 CALENDAR_END = dt.date(2045, 12, 31)
 
@@ -37,28 +45,35 @@ class Mart:
 
     # -- tables ----------------------------------------------------------
     def dim(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/dims/{name}")
+        """A dimension as first built (empty before the first load)."""
+        if not self.fact_store.accepted():
+            return self.spark.createDataFrame([], DIM_SCHEMAS[name])
+        return self.spark.read.schema(DIM_SCHEMAS[name]).parquet(f"{self.root}/dims/{name}")
 
     def dims(self) -> dict[str, DataFrame]:
         return {n: self.dim(n) for n in (*D.LOOKUPS, "ping")}
 
     def customers(self, entry: LogEntry | None = None) -> DataFrame:
-        entry = entry or self.fact_store.accepted()[-1]
-        return self.spark.read.parquet(f"{self.root}/customer/attempt={entry.attempt}")
+        """The customer dimension after a committed run (the latest by
+        default; empty before the first load)."""
+        accepted = self.fact_store.accepted()
+        if not accepted:
+            return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
+        entry = entry or accepted[-1]
+        return self.spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{self.root}/customer/attempt={entry.attempt}")
 
     def changes(self) -> DataFrame:
         """Email change sets of all committed runs, with run_id."""
         entries = [e for e in self.fact_store.accepted()[1:]]
         runs = F.broadcast(self.spark.createDataFrame([(e.attempt, e.run_id) for e in entries], "attempt string, run_id bigint"))
-        try:
-            frame = self.spark.read.parquet(f"{self.root}/changes")
-        except Exception:
+        if not entries:
             return self.spark.createDataFrame([], "run_id bigint, entity_id bigint, old_email string, new_email string")
+        frame = self.spark.read.schema("entity_id bigint, old_email string, new_email string, attempt string").parquet(f"{self.root}/changes")
         return frame.join(runs, "attempt").select("run_id", "entity_id", "old_email", "new_email")
 
     def fact(self, entry: LogEntry | None = None) -> DataFrame:
-        state = self.fact_store.state(entry)
-        return state.frame()
+        """The fact after a committed run (the latest by default)."""
+        return self.fact_store.state(entry).frame()
 
     # -- loads -----------------------------------------------------------
     def sync(self, upto: int | None = None) -> list[LogEntry]:
