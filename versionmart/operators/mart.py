@@ -15,15 +15,18 @@ from versionmart.operators.dimensions import BROADCAST_ROWS, LOOKUPS, PING_COLUM
 from versionmart.sources.schemas import FACT_COLUMNS
 
 
-def _sized(dim: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """Broadcast hint only for a dimension whose row count is checked to be
-    within `limit`; otherwise the planner shuffles both sides."""
-    small = dim.limit(limit + 1).count() <= limit
+def _sized(dim: DataFrame, limit: int, rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Broadcast hint only for a dimension whose row count (given, or
+    counted here) is checked to be within `limit`; otherwise the planner
+    shuffles both sides."""
+    if rows is None:
+        rows = dim.limit(limit + 1).count()
+    small = rows <= limit
     return (F.broadcast(dim) if small else dim), small
 
 
 def lookup(df: DataFrame, dim: DataFrame, cols: list[str], id_col: str, null_safe: bool = False,
-           broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+           broadcast_rows: int = BROADCAST_ROWS, dim_rows: int | None = None) -> DataFrame:
     """Adds `id_col` from the dimension member equal on `cols`.
 
     By default a NULL part matches nothing (id NULL).  With `null_safe` a
@@ -33,7 +36,7 @@ def lookup(df: DataFrame, dim: DataFrame, cols: list[str], id_col: str, null_saf
     task that NULL keys would hash to.
     """
     members = dim.select(*cols, id_col)
-    side, small = _sized(members.select(*[F.col(c).alias(f"_dim_{c}") for c in cols], id_col), broadcast_rows)
+    side, small = _sized(members.select(*[F.col(c).alias(f"_dim_{c}") for c in cols], id_col), broadcast_rows, dim_rows)
     if small:
         cond = functools.reduce(
             lambda a, b: a & b,
@@ -63,13 +66,15 @@ def lookup(df: DataFrame, dim: DataFrame, cols: list[str], id_col: str, null_saf
 
 
 def build_fact(versions: DataFrame, dims: dict[str, DataFrame], null_safe: bool = False,
-               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+               broadcast_rows: int = BROADCAST_ROWS, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """One fact row per version: descriptive values replaced by surrogate
-    ids, the flags as stored, and yyyymmdd keys of both validity ends."""
+    ids, the flags as stored, and yyyymmdd keys of both validity ends.
+    `dim_rows` gives known dimension sizes, sparing a count per lookup."""
+    sizes = dim_rows or {}
     out = versions
     for name, column in LOOKUPS.items():
-        out = lookup(out, dims[name], [column], f"{name}_id", null_safe, broadcast_rows)
-    out = lookup(out, dims["ping"], list(PING_COLUMNS), "ping_id", null_safe, broadcast_rows)
+        out = lookup(out, dims[name], [column], f"{name}_id", null_safe, broadcast_rows, sizes.get(name))
+    out = lookup(out, dims["ping"], list(PING_COLUMNS), "ping_id", null_safe, broadcast_rows, sizes.get("ping"))
     out = out.withColumns({
         "valid_from_id": date_key(F.col("valid_from")),
         "valid_to_id": date_key(F.col("valid_to")),

@@ -23,11 +23,11 @@ def legacy_chain(folder: DataFolder, gap_minutes: int = 1, runs: int | None = No
     return replay
 
 
-def initial_chain(folder: DataFolder, runs: int | None = None) -> HistoryReplay:
+def initial_chain(folder: DataFolder, runs: int | None = None, accepted: int | None = None) -> HistoryReplay:
     replay = HistoryReplay(folder.spark, folder.state_root("initial"), folder.spec)
     replay.start(None)
     planned = folder.runs if runs is None else folder.runs[:runs]
-    replay.replay(planned, folder.delivered, folder.validation)
+    replay.replay(planned, folder.delivered, folder.validation, accepted)
     return replay
 
 

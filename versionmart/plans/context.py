@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,11 @@ class DataFolder:
     """Lazily read inputs of one folder holding the snapshot, the stored
     history and the load-run manifest."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: HistorySpec = CONTACT_SPEC):
+    def __init__(self, spark: SparkSession, folder: str, spec: HistorySpec = CONTACT_SPEC, tag: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.spec = spec
+        self.tag = tag or spark.sparkContext.applicationId
 
     @cached_property
     def delivered(self) -> DataFrame:
@@ -61,13 +63,20 @@ class DataFolder:
         """A state folder for one job over this data folder, under the
         session's checkpoint folder and private to this application."""
         digest = hashlib.sha1(self.folder.encode()).hexdigest()[:12]
-        app = self.spark.sparkContext.applicationId
-        return f"{work_root(self.spark)}/versionmart/{app}/{name}-{digest}"
+        return f"{work_root(self.spark)}/versionmart/{self.tag}/{name}-{digest}"
 
 
 _FOLDERS: dict[tuple[str, str], DataFolder] = {}
 
 
+def fresh_folder(spark: SparkSession, folder: str) -> DataFolder:
+    """Starts the jobs over a folder from scratch in this session: new state
+    folders (the old ones are left as they are) and a new plan of the runs."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    _FOLDERS[key] = DataFolder(spark, folder, tag=f"{key[0]}-{uuid.uuid4().hex[:8]}")
+    return _FOLDERS[key]
+
+
 def data_folder(spark: SparkSession, folder: str) -> DataFolder:
     """One DataFolder per application and folder, so that jobs run in one
     session share the planned manifest and the run validation."""

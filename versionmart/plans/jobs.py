@@ -308,7 +308,7 @@ def returning_keys(spark: SparkSession, folder: str) -> DataFrame:
 # -- the mart ----------------------------------------------------------------
 def _mart(spark, folder, upto: int | None = None, sentinel: str | None = None) -> Mart:
     f = data_folder(spark, folder)
-    replay = chains.initial_chain(f)
+    replay = chains.initial_chain(f, accepted=upto)
     name = "mart" if sentinel is None else "mart-sentinel"
     mart = Mart(spark, f.state_root(name), replay, sentinel)
     mart.sync(upto)

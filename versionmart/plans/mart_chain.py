@@ -31,6 +31,7 @@ DIM_SCHEMAS = {
     "ping": "ping_id bigint, ping_result double, ping_ts timestamp_ntz",
 }
 CUSTOMER_SCHEMA = "entity_id bigint, email string"
+_DIM_ROWS: dict[str, dict[str, int]] = {}
 CALENDAR_START = dt.date(2025, 1, 1)
 CALENDAR_END = dt.date(2045, 12, 31)
 
@@ -53,6 +54,13 @@ class Mart:
     def dims(self) -> dict[str, DataFrame]:
         return {n: self.dim(n) for n in (*D.LOOKUPS, "ping")}
 
+    def dim_rows(self) -> dict[str, int]:
+        """Row counts of the lookup dimensions, which never change after the
+        first load; counted once per process."""
+        if self.root not in _DIM_ROWS:
+            _DIM_ROWS[self.root] = {n: d.count() for n, d in self.dims().items()}
+        return _DIM_ROWS[self.root]
+
     def customers(self, entry: LogEntry | None = None) -> DataFrame:
         """The customer dimension after a committed run (the latest by
         default; empty before the first load)."""
@@ -112,9 +120,9 @@ class Mart:
         if self.sentinel is not None:
             customers = customers.withColumn("email", F.when(F.col("email") == self.sentinel, None).otherwise(F.col("email")))
         customers.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
-        fact = build_fact(versions, self.dims()).withColumn("change", F.lit(H.INSERTED))
-        self.fact_store.write(entry.seq, fact, attempt)
-        self._commit(entry, attempt, self.fact_store.change_counts(attempt))
+        fact = build_fact(versions, self.dims(), dim_rows=self.dim_rows()).withColumn("change", F.lit(H.INSERTED))
+        _, counts = self.fact_store.write(entry.seq, fact, attempt)
+        self._commit(entry, attempt, counts)
 
     def _run(self, entry: LogEntry) -> None:
         from versionmart.functions.temporal import run_clock
@@ -129,6 +137,6 @@ class Mart:
         dim.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
         changes.write.mode("overwrite").parquet(f"{self.root}/changes/attempt={attempt}")
         open_fact = StoreState(self.fact_store, self.fact_store.accepted()).open_rows()
-        new_facts = build_fact(opened, self.dims())
-        self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
-        self._commit(entry, attempt, self.fact_store.change_counts(attempt))
+        new_facts = build_fact(opened, self.dims(), dim_rows=self.dim_rows())
+        _, counts = self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
+        self._commit(entry, attempt, counts)

@@ -51,25 +51,24 @@ class HistoryReplay:
         rows = H.distinct_versions(base, spec).withColumn(
             "change", F.when(F.col(spec.valid_to).isNull(), F.lit(H.KEPT)).otherwise(F.lit(H.CLOSED))
         )
-        attempt = self.store.write(0, rows)
+        attempt, counts = self.store.write(0, rows)
         written = self.store.rows([attempt], H.OPEN_CHANGES + H.CLOSED_CHANGES)
-        stats = written.agg(
-            F.max(spec.valid_from).alias("vf"),
-            F.max(spec.valid_to).alias("vt"),
-            F.count(F.when(F.col("change") == H.KEPT, 1)).alias("open"),
-        ).first()
+        latest_from, latest_to = H.bounds(written, spec)
         self.store.commit(LogEntry(0, None, attempt, BASE, None, None, None, None, 0, 0, 0, 0,
-                                   int(stats["open"]), stats["vf"], stats["vt"]))
+                                   counts.get(H.KEPT, 0), latest_from, latest_to))
 
     # -- runs ------------------------------------------------------------
-    def replay(self, runs: list[Run], delivered: DataFrame, validation: dict) -> list[LogEntry]:
-        """Judges and applies every run not yet judged, in the given order."""
+    def replay(self, runs: list[Run], delivered: DataFrame, validation: dict, accepted: int | None = None) -> list[LogEntry]:
+        """Judges and applies every run not yet judged, in the given order;
+        with `accepted`, stops once that many runs have been accepted."""
         entries = self.store.entries()
         if not entries:
             raise RuntimeError("start the history before replaying runs")
         judged = {e.run_id for e in entries if e.run_id is not None}
         seq = max(e.seq for e in entries) + 1
         for run in runs:
+            if accepted is not None and len(self.accepted_runs()) >= accepted:
+                break
             if run.run_id in judged:
                 continue
             self.apply(run, delivered, validation.get(run.run_id), seq)
@@ -97,14 +96,8 @@ class HistoryReplay:
         snapshot = prepare(run_snapshot(delivered, run.run_id, run.run_ts, spec), spec)
         previous_open = state.open_rows().select(*spec.history_columns)
         changed = H.advance(previous_open, snapshot, clock, spec)
-        attempt = self.store.write(seq, changed)
-        counts = self.store.change_counts(attempt)
-
-        vt = F.col(spec.valid_to)
-        purge_range = vt <= F.lit(clock.purge_cutoff).cast("timestamp_ntz")
-        if last.purge_cutoff is not None:
-            purge_range &= vt > F.lit(last.purge_cutoff).cast("timestamp_ntz")
-        purged = state.closed_rows().where(purge_range).count()
+        attempt, counts = self.store.write(seq, changed)
+        purged = self._purged(state.entries, clock.purge_cutoff)
 
         inserted = counts.get(H.INSERTED, 0)
         closed = counts.get(H.SUPERSEDED, 0) + counts.get(H.DELETED, 0)
@@ -118,6 +111,25 @@ class HistoryReplay:
         self.store.commit(entry)
         return entry
 
+    def _purged(self, entries: list[LogEntry], cutoff) -> int:
+        """Rows the purge at `cutoff` removes from the state of `entries`.
+        Rows closed by a run all end at its close time, so their share comes
+        from the log; only the imported rows are counted, and only while some
+        of them can still be purged."""
+        previous = entries[-1].purge_cutoff
+        total = 0
+        for e in entries:
+            if e.status == ACCEPTED and e.close_ts <= cutoff and (previous is None or e.close_ts > previous):
+                total += e.superseded + e.deleted
+        base = entries[0]
+        if base.attempt is not None and base.bound_to is not None and (previous is None or base.bound_to > previous):
+            vt = F.col(self.spec.valid_to)
+            cond = vt <= F.lit(cutoff).cast("timestamp_ntz")
+            if previous is not None:
+                cond &= vt > F.lit(previous).cast("timestamp_ntz")
+            total += self.store.rows([base.attempt], (H.CLOSED,)).where(cond).count()
+        return total
+
     # -- reading ---------------------------------------------------------
     def history(self) -> DataFrame:
         return self.store.state().frame()

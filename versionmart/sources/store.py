@@ -22,12 +22,16 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from versionmart.operators.history import CLOSED as CLOSED_
 from versionmart.operators.history import CLOSED_CHANGES, OPEN_CHANGES
+from versionmart.operators.history import DELETED as DELETED_
+from versionmart.operators.history import INSERTED as INSERTED_
+from versionmart.operators.history import KEPT as KEPT_
+from versionmart.operators.history import SUPERSEDED as SUPERSEDED_
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.IntegerType()),
@@ -50,6 +54,10 @@ LOG_SCHEMA = T.StructType([
 
 ACCEPTED, REJECTED, BASE = "accepted", "rejected", "base"
 
+# Committed log records per store root, as read or written by this process.
+# A store has one writer; records are immutable once committed.
+_LOG_CACHE: dict[str, list] = {}
+
 
 @dataclass(frozen=True)
 class LogEntry:
@@ -91,10 +99,12 @@ class VersionStore:
     # -- the log ---------------------------------------------------------
     def entries(self) -> list[LogEntry]:
         """Committed records in order; a record appended twice counts once."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
+        if self.root in _LOG_CACHE:
+            return list(_LOG_CACHE[self.root])
+        # Appending nothing creates the log folder when it is missing, so
+        # that reading it never fails on a new store.
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
+        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
         seen: dict[int, LogEntry] = {}
         for r in sorted(rows, key=lambda r: (r.seq, r.committed_at or dt.datetime.min)):
             if r.seq in seen:
@@ -104,7 +114,9 @@ class VersionStore:
             for k in ("inserted", "superseded", "deleted", "purged", "open_after"):
                 d[k] = d[k] or 0
             seen[r.seq] = LogEntry(**d)
-        return [seen[k] for k in sorted(seen)]
+        out = [seen[k] for k in sorted(seen)]
+        _LOG_CACHE[self.root] = out
+        return list(out)
 
     def accepted(self) -> list[LogEntry]:
         return [e for e in self.entries() if e.status in (ACCEPTED, BASE)]
@@ -113,21 +125,29 @@ class VersionStore:
         record = dict(entry.__dict__, committed_at=dt.datetime.now())
         row = tuple(record[f.name] for f in LOG_SCHEMA.fields)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        known = self.entries()
+        if all(e.seq != entry.seq for e in known):
+            _LOG_CACHE[self.root] = sorted(known + [entry], key=lambda e: e.seq)
 
     # -- data ------------------------------------------------------------
-    def write(self, seq: int, rows: DataFrame, attempt: str | None = None) -> str:
+    def write(self, seq: int, rows: DataFrame, attempt: str | None = None) -> tuple[str, dict[str, int]]:
         """Writes a run's output (rows with a `change` column) into a fresh
-        attempt partition and returns the attempt's name."""
+        attempt partition.  Returns the attempt's name and the rows per
+        change, counted while writing (no second pass over the output)."""
         attempt = attempt or new_attempt(seq)
         cols = [f.name for f in self.schema.fields]
+        changes = (KEPT_, INSERTED_, SUPERSEDED_, DELETED_, CLOSED_)
+        seen = Observation(f"counts-{attempt}")
+        counted = rows.select(*cols, "change").observe(
+            seen, *[F.count(F.when(F.col("change") == c, 1)).alias(c) for c in changes]
+        )
         (
-            rows.select(*cols, "change")
-            .withColumn("attempt", F.lit(attempt))
+            counted.withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("attempt", "change")
             .parquet(self.data_path)
         )
-        return attempt
+        return attempt, {k: int(v) for k, v in seen.get.items()}
 
     def stored(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(self.data_path)
