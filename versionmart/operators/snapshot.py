@@ -138,3 +138,16 @@ def prepare(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     columns (hash first, so '1' and '1.0' stay different versions)."""
     hashed = rows.withColumn(spec.hash_key, row_hash(rows, spec.tracked))
     return hashed.withColumns({c: parse_decimal(F.col(c)) for c in spec.numeric})
+
+
+def judge_rows(rows: DataFrame, spec: HistorySpec) -> dict:
+    """Validation counts of one run's snapshot rows (run id and tracked
+    values): snapshot_rows, null_key_rows and conflicting_keys, for
+    rejection_reason.  One aggregation over the distinct rows."""
+    per_key = rows.select(*spec.tracked).distinct().groupBy(spec.key).agg(F.count(F.lit(1)).alias("_rows"))
+    row = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("snapshot_rows"),
+        F.coalesce(F.sum(F.when(F.col(spec.key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.count(F.when(F.col(spec.key).isNotNull() & (F.col("_rows") > 1), 1)).alias("conflicting_keys"),
+    ).first()
+    return {k: int(row[k]) for k in ("snapshot_rows", "null_key_rows", "conflicting_keys")}

@@ -438,3 +438,38 @@ def marketable_contacts_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return R.fact_as_of(_mart(spark, folder), FACT_AS_OF_INSTANT)
+
+
+# -- streams -----------------------------------------------------------------
+def _stream_source(f: DataFolder):
+    from versionmart.plans.context import SNAPSHOT_TABLE
+    from versionmart.sources.tables import read_snapshot
+    from versionmart.streaming.ingest import snapshot_stream
+
+    read_snapshot(f.spark, f"{f.folder}/{SNAPSHOT_TABLE}")
+    # The file stream source lists a folder or a glob; a one-character class
+    # makes a glob that matches exactly the delivered file.
+    pattern = f"{f.folder}/{SNAPSHOT_TABLE[:-1]}[{SNAPSHOT_TABLE[-1]}]"
+    return snapshot_stream(f.spark, pattern)
+
+
+def snapshot_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table after streaming every delivered row."""
+    from versionmart.streaming.ingest import Landing
+
+    f = data_folder(spark, folder)
+    root = f.state_root("ingest-stream")
+    landing = Landing(spark, root, f.manifest, f.spec)
+    landing.run(_stream_source(f), f"{root}/checkpoint")
+    return landing.snapshot_rows()
+
+
+def history_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The history kept current from the streamed snapshot rows."""
+    from versionmart.streaming.history_stream import StreamingHistory
+
+    f = data_folder(spark, folder)
+    root = f.state_root("history-stream")
+    job = StreamingHistory(spark, root, f.manifest, f.runs, f.stored_history, f.spec)
+    job.run(_stream_source(f), f"{root}/checkpoint")
+    return job.history.history().select(*HISTORY_COLUMNS)

@@ -58,9 +58,12 @@ class HistoryReplay:
                                    counts.get(H.KEPT, 0), latest_from, latest_to))
 
     # -- runs ------------------------------------------------------------
-    def replay(self, runs: list[Run], delivered: DataFrame, validation: dict, accepted: int | None = None) -> list[LogEntry]:
+    def replay(self, runs: list[Run], delivered, validation: dict, accepted: int | None = None) -> list[LogEntry]:
         """Judges and applies every run not yet judged, in the given order;
-        with `accepted`, stops once that many runs have been accepted."""
+        with `accepted`, stops once that many runs have been accepted.
+
+        `delivered` is the delivered snapshot table, or a function from a
+        run to its snapshot rows (run id and tracked values as delivered)."""
         entries = self.store.entries()
         if not entries:
             raise RuntimeError("start the history before replaying runs")
@@ -93,7 +96,8 @@ class HistoryReplay:
             self.store.commit(entry)
             return entry
 
-        snapshot = prepare(run_snapshot(delivered, run.run_id, run.run_ts, spec), spec)
+        rows = delivered(run) if callable(delivered) else run_snapshot(delivered, run.run_id, run.run_ts, spec)
+        snapshot = prepare(rows, spec)
         previous_open = state.open_rows().select(*spec.history_columns)
         changed = H.advance(previous_open, snapshot, clock, spec)
         attempt, counts = self.store.write(seq, changed)
