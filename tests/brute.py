@@ -114,3 +114,65 @@ def replay(folder: str, start_empty: bool = False, gap: int = 1):
         history = apply_run(history, rows, run["run_ts"], gap)
         statuses.append((run["run_id"], "accepted"))
     return history, statuses
+
+
+def replay_steps(folder: str):
+    """Like replay(), also returning per accepted run the history before it,
+    its snapshot rows and the history after it."""
+    snap, hist, runs = load(folder)
+    seen = {}
+    for v in hist:
+        seen[(v["entity_id"], v["hash_key"], v["valid_from"])] = v
+    history = list(seen.values())
+    steps = []
+    for run in runs:
+        rows = snapshot_of(snap, run)
+        if not valid(rows):
+            continue
+        close = run["run_ts"] - dt.timedelta(minutes=1)
+        vfs = [v["valid_from"] for v in history]
+        vts = [v["valid_to"] for v in history if v["valid_to"] is not None]
+        if (vfs and close < max(vfs)) or (vfs + vts and run["run_ts"] <= max(vfs + vts)):
+            continue
+        after = apply_run(history, rows, run["run_ts"])
+        steps.append((run, history, rows, after))
+        history = after
+    return steps
+
+
+def change_summary(folder: str):
+    out = {}
+    for run, before, rows, after in replay_steps(folder):
+        cutoff = run["run_ts"] - dt.timedelta(days=365)
+        close = run["run_ts"] - dt.timedelta(minutes=1)
+        bkeys = {(v["entity_id"], v["valid_from"], v["hash_key"]) for v in before}
+        inserted = [v for v in after if (v["entity_id"], v["valid_from"], v["hash_key"]) not in bkeys]
+        keys_before = {v["entity_id"] for v in before}
+        closed_before = {(v["entity_id"], v["hash_key"]) for v in before if v["valid_to"] is not None}
+        snap_keys = {r["entity_id"] for r in rows}
+        newly_closed = [v for v in before if v["valid_to"] is None and any(
+            a["entity_id"] == v["entity_id"] and a["valid_from"] == v["valid_from"] and a["hash_key"] == v["hash_key"]
+            and a["valid_to"] == close for a in after)]
+        purged = [v for v in before if v["valid_to"] is not None and v["valid_to"] <= cutoff]
+        out[run["run_id"]] = (
+            len(inserted),
+            sum(1 for v in inserted if v["entity_id"] not in keys_before),
+            sum(1 for v in inserted if (v["entity_id"], v["hash_key"]) in closed_before),
+            sum(1 for v in newly_closed if v["entity_id"] in snap_keys),
+            sum(1 for v in newly_closed if v["entity_id"] not in snap_keys),
+            len(purged),
+            sum(1 for v in after if v["valid_to"] is None),
+        )
+    return out
+
+
+def single_open_pairs(folder: str):
+    for run, before, rows, _ in replay_steps(folder):
+        opened = {}
+        for v in before:
+            if v["valid_to"] is None:
+                opened.setdefault(v["entity_id"], []).append(v)
+        for r in rows:
+            versions = opened.get(r["entity_id"], [])
+            if len(versions) == 1:
+                yield run["run_id"], versions[0], dict(r, ping_result=parse(r["ping_result"]))

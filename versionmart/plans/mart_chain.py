@@ -49,10 +49,13 @@ class Mart:
         """A dimension as first built (empty before the first load)."""
         if not self.fact_store.accepted():
             return self.spark.createDataFrame([], DIM_SCHEMAS[name])
+        return self._written_dim(name)
+
+    def _written_dim(self, name: str) -> DataFrame:
         return self.spark.read.schema(DIM_SCHEMAS[name]).parquet(f"{self.root}/dims/{name}")
 
     def dims(self) -> dict[str, DataFrame]:
-        return {n: self.dim(n) for n in (*D.LOOKUPS, "ping")}
+        return {n: self._written_dim(n) for n in (*D.LOOKUPS, "ping")}
 
     def dim_rows(self) -> dict[str, int]:
         """Row counts of the lookup dimensions, which never change after the
