@@ -55,13 +55,17 @@ class Mart:
         return self.spark.read.schema(DIM_SCHEMAS[name]).parquet(f"{self.root}/dims/{name}")
 
     def dims(self) -> dict[str, DataFrame]:
+        """The four lookup dimensions (empty before the first load)."""
+        return {n: self.dim(n) for n in (*D.LOOKUPS, "ping")}
+
+    def _written_dims(self) -> dict[str, DataFrame]:
         return {n: self._written_dim(n) for n in (*D.LOOKUPS, "ping")}
 
     def dim_rows(self) -> dict[str, int]:
         """Row counts of the lookup dimensions, which never change after the
         first load; counted once per process."""
         if self.root not in _DIM_ROWS:
-            _DIM_ROWS[self.root] = {n: d.count() for n, d in self.dims().items()}
+            _DIM_ROWS[self.root] = {n: d.count() for n, d in self._written_dims().items()}
         return _DIM_ROWS[self.root]
 
     def customers(self, entry: LogEntry | None = None) -> DataFrame:
@@ -123,7 +127,7 @@ class Mart:
         if self.sentinel is not None:
             customers = customers.withColumn("email", F.when(F.col("email") == self.sentinel, None).otherwise(F.col("email")))
         customers.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
-        fact = build_fact(versions, self.dims(), dim_rows=self.dim_rows()).withColumn("change", F.lit(H.INSERTED))
+        fact = build_fact(versions, self._written_dims(), dim_rows=self.dim_rows()).withColumn("change", F.lit(H.INSERTED))
         _, counts = self.fact_store.write(entry.seq, fact, attempt)
         self._commit(entry, attempt, counts)
 
@@ -140,6 +144,6 @@ class Mart:
         dim.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
         changes.write.mode("overwrite").parquet(f"{self.root}/changes/attempt={attempt}")
         open_fact = StoreState(self.fact_store, self.fact_store.accepted()).open_rows()
-        new_facts = build_fact(opened, self.dims(), dim_rows=self.dim_rows())
+        new_facts = build_fact(opened, self._written_dims(), dim_rows=self.dim_rows())
         _, counts = self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
         self._commit(entry, attempt, counts)
