@@ -9,6 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz(value: dt.datetime | None) -> Column:
+    """A timestamp literal without zone.  Built from text, because a Python
+    datetime literal is taken as a zoned instant and would shift with the
+    session time zone when cast."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def date_key(c: Column) -> Column:
     """Integer yyyymmdd of a timestamp or date; NULL stays NULL.  Built from
     the calendar fields, so the session time zone plays no part."""

@@ -29,7 +29,10 @@ def dense_ids(values: DataFrame, order: list[Column], id_col: str, offset: int =
     plus the row's position inside it.  Ids depend only on the order, never
     on how the input was partitioned.
     """
+    from versionmart.sources.workdir import work_root
+
     spark = values.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = values.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionmart.config import HistorySpec
-from versionmart.functions.temporal import RunClock
+from versionmart.functions.temporal import ntz, RunClock
 
 # Disposition of a row in a run's output.
 KEPT, INSERTED, SUPERSEDED, DELETED, CLOSED = "kept", "inserted", "superseded", "deleted", "closed"
@@ -22,7 +22,7 @@ CLOSED_CHANGES = (SUPERSEDED, DELETED, CLOSED)
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def open_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -7,12 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from versionmart.functions.temporal import ntz
+
 from versionmart.config import HistorySpec
 from versionmart.operators.history import distinct_versions
 
 
 def _ts(v):
-    return F.lit(v).cast("timestamp_ntz")
+    return ntz(v)
 
 
 def current_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionmart.config import HistorySpec
-from versionmart.functions import parse_decimal, row_hash, row_hash_safe
+from versionmart.functions import ntz, parse_decimal, row_hash, row_hash_safe
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 from versionmart.sources.tables import bounded_broadcast
 
@@ -42,7 +42,7 @@ def run_snapshot(delivered: DataFrame, run_id: int, run_ts, spec: HistorySpec) -
     """Snapshot rows of one run (not yet deduplicated): the run filter and
     the clock are literals, so both reach the Parquet scan."""
     return delivered.where(
-        (F.col(spec.run_id) == F.lit(run_id)) & (F.col("delivered_at") <= F.lit(run_ts))
+        (F.col(spec.run_id) == F.lit(run_id)) & (F.col("delivered_at") <= ntz(run_ts))
     ).select(spec.run_id, *spec.tracked)
 
 

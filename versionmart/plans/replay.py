@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
-from versionmart.functions.temporal import run_clock
+from versionmart.functions.temporal import ntz, run_clock
 from versionmart.operators import history as H
 from versionmart.operators.snapshot import prepare, rejection_reason, run_snapshot
 from versionmart.sources.schemas import HISTORY_SCHEMA
@@ -128,9 +128,9 @@ class HistoryReplay:
         base = entries[0]
         if base.attempt is not None and base.bound_to is not None and (previous is None or base.bound_to > previous):
             vt = F.col(self.spec.valid_to)
-            cond = vt <= F.lit(cutoff).cast("timestamp_ntz")
+            cond = vt <= ntz(cutoff)
             if previous is not None:
-                cond &= vt > F.lit(previous).cast("timestamp_ntz")
+                cond &= vt > ntz(previous)
             total += self.store.rows([base.attempt], (H.CLOSED,)).where(cond).count()
         return total
 

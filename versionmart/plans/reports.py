@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versionmart.config import HistorySpec
-from versionmart.functions.temporal import covered_day_bounds, run_clock
+from versionmart.functions.temporal import ntz, covered_day_bounds, run_clock
 from versionmart.operators import history as H
 from versionmart.operators.history import clock_refusal
 from versionmart.operators.inspect import as_of
@@ -29,7 +29,7 @@ _NEVER = 1 << 30
 
 
 def _ts(v) -> Column:
-    return F.lit(v).cast("timestamp_ntz")
+    return ntz(v)
 
 
 def accepted_frame(spark, entries: list[LogEntry]) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from versionmart.functions.temporal import ntz
 from versionmart.operators.history import CLOSED as CLOSED_
 from versionmart.operators.history import CLOSED_CHANGES, OPEN_CHANGES
 from versionmart.operators.history import DELETED as DELETED_
@@ -197,7 +198,7 @@ class StoreState:
         if last is None or last.purge_cutoff is None:
             return both
         vt = F.col(self.store.valid_to)
-        return both.where(vt.isNull() | (vt > F.lit(last.purge_cutoff).cast("timestamp_ntz")))
+        return both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))
 
     def frame_with_change(self) -> DataFrame:
         cols = [f.name for f in self.store.schema.fields]
@@ -206,4 +207,4 @@ class StoreState:
         if last is None or last.purge_cutoff is None:
             return both
         vt = F.col(self.store.valid_to)
-        return both.where(vt.isNull() | (vt > F.lit(last.purge_cutoff).cast("timestamp_ntz")))
+        return both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))
