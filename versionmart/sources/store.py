@@ -22,6 +22,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,12 +155,18 @@ class VersionStore:
         return self.spark.read.schema(self._stored_schema).parquet(self.data_path)
 
     def rows(self, attempts: list[str], changes: tuple[str, ...]) -> DataFrame:
-        """Rows of the given attempts and dispositions (partition pruning on
-        both)."""
-        attempts = [a for a in attempts if a is not None]
+        """Rows of the given attempts and dispositions.  The folders are named
+        by one glob, so a read lists only the partitions it needs rather than
+        every attempt the store has ever written."""
+        attempts = sorted({a for a in attempts if a is not None})
         if not attempts:
             return self.spark.createDataFrame([], self._stored_schema)
-        return self.stored().where(F.col("attempt").isin(attempts) & F.col("change").isin(list(changes)))
+        pattern = f"{self.data_path}/attempt={{{','.join(attempts)}}}/change={{{','.join(changes)}}}"
+        try:
+            found = self.spark.read.schema(self._stored_schema).option("basePath", self.data_path).parquet(pattern)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._stored_schema)
+        return found.where(F.col("attempt").isin(attempts) & F.col("change").isin(list(changes)))
 
     def change_counts(self, attempt: str) -> dict[str, int]:
         rows = self.rows([attempt], OPEN_CHANGES + CLOSED_CHANGES).groupBy("change").count().collect()
