@@ -121,3 +121,21 @@ def test_deleted_sets_match_close_events(spark, folder):
     summary = {r.run_id: r.closed_deleted for r in jobs.run_change_summary(spark, folder).collect()}
     counts = {r.run_id: r["count"] for r in deleted.groupBy("run_id").count().collect()}
     assert all(counts.get(k, 0) == v for k, v in summary.items())
+
+
+def test_fused_run_equals_separate_steps(spark, folder):
+    from versionmart.functions.temporal import run_clock
+    from versionmart.operators import history as H
+    from versionmart.operators.snapshot import prepare, run_snapshot
+    from versionmart.plans.context import data_folder
+
+    f = data_folder(spark, folder)
+    stored = H.distinct_versions(f.stored_history, f.spec)
+    opened = H.open_versions(stored, f.spec).select(*HISTORY_COLUMNS)
+    run = f.runs[0]
+    snap = prepare(run_snapshot(f.delivered, run.run_id, run.run_ts, f.spec), f.spec)
+    clock = run_clock(run.run_ts)
+    cols = ["entity_id", "valid_from", "hash_key", "valid_to", "change"]
+    fused = sorted(tuple(r) for r in H.advance(opened, snap, clock, f.spec).select(*cols).collect())
+    steps = sorted(tuple(r) for r in H.apply_run_stepwise(opened, snap, clock, f.spec).select(*cols).collect())
+    assert fused == steps

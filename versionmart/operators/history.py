@@ -189,3 +189,39 @@ def backfill(snapshots: DataFrame, runs: DataFrame, last_seq: int, cutoff: dt.da
         key, *[F.col(f"_v.{c}").alias(c) for c in values], spec.valid_from, spec.valid_to, h
     )
     return purge(out.select(*spec.history_columns), cutoff, spec)
+
+
+def detect_new_or_changed(snapshot: DataFrame, open_rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Snapshot rows whose key has no open version with the same hash: the
+    rows a run inserts.  The hash includes the key, so this is an anti join
+    on the key and the hash."""
+    return snapshot.join(open_rows.select(spec.key, spec.hash_key), [spec.key, spec.hash_key], "left_anti")
+
+
+def detect_deleted(open_rows: DataFrame, snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Open versions whose key has left the snapshot."""
+    return open_rows.join(snapshot.select(spec.key), spec.key, "left_anti")
+
+
+def apply_run_stepwise(open_rows: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> DataFrame:
+    """The same result as `advance`, as separate steps (insert, close the
+    versions of keys that left, close the superseded ones), each its own
+    join.  Kept to check the fused single-shuffle form and for readers who
+    want one step at a time; `advance` is the one to run at scale."""
+    key, h, vf, vt = spec.key, spec.hash_key, spec.valid_from, spec.valid_to
+    cols = spec.history_columns
+    snap = snapshot.dropDuplicates(list(spec.tracked))
+    inserted = new_versions(detect_new_or_changed(snap, open_rows, spec), clock, spec).withColumn("change", F.lit(INSERTED))
+    deleted = detect_deleted(open_rows, snap, spec).select(*cols).withColumn(vt, _ts(clock.close_ts)).withColumn(
+        "change", F.lit(DELETED)
+    )
+    present = open_rows.join(snap.select(key, F.col(h).alias("_snap_hash")), key)
+    keeper = present.where(F.col(h) == F.col("_snap_hash")).groupBy(key).agg(F.max(vf).alias("_keep_from"))
+    judged = present.join(keeper, key, "left").withColumn(
+        "change",
+        F.when((F.col(h) == F.col("_snap_hash")) & (F.col(vf) == F.col("_keep_from")), F.lit(KEPT)).otherwise(F.lit(SUPERSEDED)),
+    )
+    closed_or_kept = judged.withColumn(
+        vt, F.when(F.col("change") == SUPERSEDED, _ts(clock.close_ts)).otherwise(F.col(vt))
+    ).select(*cols, "change")
+    return inserted.select(*cols, "change").unionByName(deleted.select(*cols, "change")).unionByName(closed_or_kept)
