@@ -139,3 +139,17 @@ def test_quarantine_reasons(spark, tmp_path):
     got = sorted((r.remarks, r.reason) for r in quarantine(delivered, manifest, CONTACT_SPEC).collect())
     assert got == [("conflict a", "conflicting"), ("conflict b", "conflicting"), ("keyless", "keyless"),
                    ("late", "late"), ("orphan", "orphan")]
+
+
+@pytest.mark.parametrize("sentinel,want", [
+    (None, {1: "-777", 2: "-777", 3: "-777", 4: "b", 5: "c"}),
+    ("-777", {1: None, 2: None, 3: None, 4: "b", 5: "c"}),
+])
+def test_customer_upsert_sentinel(spark, sentinel, want):
+    # Made-up emails; '-777' is the stand-in for NULL in the sentinel mode.
+    dim = spark.createDataFrame([(1, None), (2, "a"), (5, "c")], "entity_id bigint, email string")
+    new = spark.createDataFrame([(1, "-777"), (2, "-777"), (3, "-777"), (4, "b")], "entity_id bigint, email string")
+    out, changes = D.upsert_customers(dim, new, sentinel=sentinel)
+    assert {r.entity_id: r.email for r in out.collect()} == want
+    changed = {r.entity_id for r in changes.collect()}
+    assert changed == ({1, 2} if sentinel is None else {2})

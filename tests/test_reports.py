@@ -161,3 +161,19 @@ def test_mart_replay_ids_follow_first_dimensions(spark, folder):
     coverage = {r.id_column: r for r in jobs.dimension_coverage(spark, folder).collect()}
     for r in coverage.values():
         assert r.null_id_rows == r.null_value_rows + r.unseen_value_rows and r.fact_rows == len(fact)
+
+
+@pytest.mark.parametrize("sentinel", [None, "-777"])
+def test_customer_upsert_equals_one_pass(spark, folder, sentinel):
+    from versionmart.operators import dimensions as D
+    from versionmart.operators import history as H
+    from versionmart.plans.jobs import _mart
+
+    mart = _mart(spark, folder, sentinel=sentinel)
+    incremental = sorted(tuple(r) for r in mart.customers().select("entity_id", "email").collect())
+    opened = mart.history.store.rows([e.attempt for e in mart.history.accepted_runs()], (H.INSERTED,))
+    one_pass = sorted(tuple(r) for r in D.customers_after_runs(opened, sentinel=sentinel).collect())
+    assert incremental == one_pass
+    if sentinel is not None:
+        got = sorted(tuple(r) for r in jobs.customer_dimension_upsert_sentinel(spark, folder).collect())
+        assert got == one_pass

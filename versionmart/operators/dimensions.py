@@ -117,5 +117,19 @@ def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity
     return out, changes
 
 
+def customers_after_runs(opened: DataFrame, key: str = "entity_id", email: str = "email", valid_from: str = "valid_from",
+                         sentinel: str | None = None) -> DataFrame:
+    """The customer dimension after upserting every run's new versions in
+    order, computed in one aggregation.  Each upsert leaves a key holding
+    the (sentinel-cleaned) email of its newest opened version: an update
+    writes exactly that, and a skipped update means the stored value already
+    equals it.  So the end state is the newest opened version's email per
+    key, with partial aggregation before the shuffle."""
+    latest = opened.groupBy(key).agg(F.max_by(F.col(email), F.col(valid_from)).alias(email))
+    if sentinel is None:
+        return latest
+    return latest.withColumn(email, F.when(F.col(email) == F.lit(sentinel), F.lit(None).cast("string")).otherwise(F.col(email)))
+
+
 def upsert_customers_sentinel(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email") -> tuple[DataFrame, DataFrame]:
     return upsert_customers(dim, new_versions, key, email, sentinel=NULL_SENTINEL)

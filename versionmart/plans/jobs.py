@@ -362,9 +362,13 @@ def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dimension_upsert_sentinel(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with '-777' standing in for NULL, from every
+    version the daily chain opened, in one aggregation."""
     from versionmart.config import NULL_SENTINEL
 
-    return _mart(spark, folder, sentinel=NULL_SENTINEL).customers().select("entity_id", "email")
+    replay = chains.initial_chain(data_folder(spark, folder))
+    opened = replay.store.rows([e.attempt for e in replay.accepted_runs()], (H.INSERTED,))
+    return D.customers_after_runs(opened, sentinel=NULL_SENTINEL).select("entity_id", "email")
 
 
 def email_changes(spark: SparkSession, folder: str) -> DataFrame:
