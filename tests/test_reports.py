@@ -177,3 +177,101 @@ def test_customer_upsert_equals_one_pass(spark, folder, sentinel):
     if sentinel is not None:
         got = sorted(tuple(r) for r in jobs.customer_dimension_upsert_sentinel(spark, folder).collect())
         assert got == one_pass
+
+
+def _consecutive(folder):
+    steps = brute.replay_steps(folder)
+    for (prev, _, prev_rows, _), (run, _, rows, _) in zip(steps, steps[1:]):
+        yield prev["run_id"], {r["entity_id"]: r for r in prev_rows}, run["run_id"], {r["entity_id"]: r for r in rows}
+
+
+def test_snapshot_diff(spark, folder):
+    want = set()
+    for p_id, old, r_id, new in _consecutive(folder):
+        for key in set(old) | set(new):
+            if key not in old:
+                want.add((r_id, p_id, key, "added", ()))
+            elif key not in new:
+                want.add((r_id, p_id, key, "removed", ()))
+            elif brute.fingerprint(old[key]) != brute.fingerprint(new[key]):
+                cols = tuple(c for c in brute.TRACKED[1:] if old[key][c] != new[key][c])
+                want.add((r_id, p_id, key, "changed", cols))
+            else:
+                want.add((r_id, p_id, key, "unchanged", ()))
+    got = {(r.run_id, r.prev_run_id, r.entity_id, r.change, tuple(r.changed_columns)) for r in jobs.snapshot_diff(spark, folder).collect()}
+    assert got == want
+
+
+def test_email_normalization_audit(spark, folder):
+    import unicodedata
+
+    def fold(s):
+        return unicodedata.normalize("NFC", s).strip().lower()
+
+    want = set()
+    for _, old, r_id, new in _consecutive(folder):
+        for key in set(old) & set(new):
+            a, b = old[key]["email"], new[key]["email"]
+            if a != b:
+                want.add((r_id, key, a, b, a is not None and b is not None and fold(a) == fold(b)))
+    got = {(r.run_id, r.entity_id, r.old_email, r.new_email, r.cosmetic) for r in jobs.email_normalization_audit(spark, folder).collect()}
+    assert got == want
+
+
+def test_reverted_states_and_status_transitions(spark, folder):
+    history, _ = brute.replay(folder)
+    by_hash, by_key = {}, {}
+    for v in history:
+        by_hash.setdefault((v["entity_id"], v["hash_key"]), []).append(v)
+        by_key.setdefault(v["entity_id"], []).append(v)
+    want = set()
+    for (key, h), versions in by_hash.items():
+        versions.sort(key=lambda v: v["valid_from"])
+        for i, v in enumerate(versions[1:], start=2):
+            want.add((key, v["valid_from"], h, versions[0]["valid_from"], i))
+    got = {(r.entity_id, r.valid_from, r.hash_key, r.first_valid_from, r.times_seen) for r in jobs.reverted_states(spark, folder).collect()}
+    assert got == want
+    pairs = {}
+    for versions in by_key.values():
+        versions.sort(key=lambda v: (v["valid_from"], v["hash_key"]))
+        for a, b in zip(versions, versions[1:]):
+            if a["status"] != b["status"]:
+                pairs[(a["status"], b["status"])] = pairs.get((a["status"], b["status"]), 0) + 1
+    got_pairs = {(r.from_status, r.to_status): r.transitions for r in jobs.status_transitions(spark, folder).collect()}
+    assert got_pairs == pairs
+
+
+def test_marketable_contacts_per_day(spark, folder):
+    fact = jobs.mart_replay(spark, folder).collect()
+    phones = {r.value: r.member_id for r in jobs.build_lookup_dimensions(spark, folder).collect() if r.dimension == "phone"}
+    names = {v: k for k, v in phones.items()}
+    want = {}
+    day = dt.date(2025, 3, 1)
+    while day <= dt.date(2026, 3, 3):
+        noon = dt.datetime.combine(day, dt.time(12))
+        for r in fact:
+            if r.valid_from <= noon and (r.valid_to is None or r.valid_to >= noon):
+                k = (int(day.strftime("%Y%m%d")), names.get(r.phone_id) if r.phone_id is not None else None)
+                a, m = want.get(k, (0, 0))
+                want[k] = (a + 1, m + (1 if r.is_marketable == 1 else 0))
+        day += dt.timedelta(days=1)
+    got = {(r.date_id, r.phone_type): (r.active, r.marketable) for r in jobs.marketable_contacts_per_day(spark, folder).collect()}
+    assert got == want
+
+
+def test_fact_as_of(spark, folder):
+    t = dt.datetime(2025, 3, 6, 12, 0)
+    fact = [r for r in jobs.mart_replay(spark, folder).collect() if r.valid_from <= t and (r.valid_to is None or r.valid_to >= t)]
+    members = {}
+    for r in jobs.build_lookup_dimensions(spark, folder).collect():
+        members[(r.dimension, r.member_id)] = r.value
+    pings = {r.ping_id: (r.ping_result, r.ping_ts) for r in jobs.build_ping_dimension(spark, folder).collect()}
+    emails = {r.entity_id: r.email for r in jobs.customer_dimension_upsert(spark, folder).collect()}
+    want = set()
+    for r in fact:
+        ping = pings.get(r.ping_id, (None, None))
+        want.add((r.entity_id, emails.get(r.entity_id), r.status, members.get(("phone", r.phone_id)),
+                  members.get(("route", r.route_id)), members.get(("address", r.address_id)), ping[0], ping[1],
+                  r.is_marketable, r.is_existing_customer, r.is_blacklisted, r.is_public))
+    got = {tuple(r) for r in jobs.fact_as_of(spark, folder).collect()}
+    assert got == want
