@@ -120,3 +120,10 @@ def test_hash_matching_faults(spark, folder):
         mine = [r for r in rows if r[0] == key]
         assert (key, A, X, T[2], C[2]) in mine and (key, A, X, T[3], C[3]) in mine
         assert all(r[4] is not None for r in mine)
+
+
+def test_hash_matching_replay_job(spark, folder):
+    rows = versions(jobs.history_replay_hash_match(spark, folder))
+    assert len(rows) == 16 and sum(1 for r in rows if r[4] is None) == 5
+    for key in (5, 6):
+        assert (key, A, X, T[2], C[2]) in rows and (key, A, X, T[3], C[3]) in rows

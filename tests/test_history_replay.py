@@ -139,3 +139,16 @@ def test_fused_run_equals_separate_steps(spark, folder):
     fused = sorted(tuple(r) for r in H.advance(opened, snap, clock, f.spec).select(*cols).collect())
     steps = sorted(tuple(r) for r in H.apply_run_stepwise(opened, snap, clock, f.spec).select(*cols).collect())
     assert fused == steps
+
+
+def test_hash_matching_replay_first_run(spark, folder):
+    """After the first run, the hash-matching replay equals the one-run job."""
+    from versionmart.plans.context import data_folder
+    from versionmart.plans.replay import HashMatchReplay
+
+    f = data_folder(spark, folder)
+    replay = HashMatchReplay(spark, f.state_root("hash-match-first"), f.spec)
+    replay.start(f.stored_history)
+    replay.replay(f.runs[:1], f.delivered, f.validation)
+    assert spark_keyed(replay.history()) == spark_keyed(jobs.history_run_hash_match(spark, folder))
+    assert jobs.history_replay_hash_match(spark, folder).count() > 0

@@ -180,6 +180,19 @@ def history_run_hash_match(spark: SparkSession, folder: str) -> DataFrame:
     return H.hash_match_run(f.stored_history, _first_snapshot(f), clock, f.spec).select(*HISTORY_COLUMNS)
 
 
+def history_replay_hash_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manifest run applied to the stored history with the older
+    process's literal hash matching, to reproduce the history it would
+    have written."""
+    from versionmart.plans.replay import HashMatchReplay
+
+    f = data_folder(spark, folder)
+    replay = HashMatchReplay(spark, f.state_root("hash-match"), f.spec)
+    replay.start(f.stored_history)
+    replay.replay(f.runs, f.delivered, f.validation)
+    return replay.history()
+
+
 def match_mode_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that literal hash matching and version matching disagree on."""
     diff = I.row_differences(

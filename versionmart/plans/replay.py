@@ -140,3 +140,57 @@ class HistoryReplay:
 
     def accepted_runs(self) -> list[LogEntry]:
         return [e for e in self.store.entries() if e.status == ACCEPTED]
+
+
+class HashMatchReplay:
+    """Runs applied one after another with the older process's literal hash
+    matching (`history.hash_match_run`).  That matching can change closed
+    rows, so each accepted run writes the whole next history into its own
+    attempt partition, read back by the next run; the log and the
+    acceptance rules are those of HistoryReplay."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec = CONTACT_SPEC):
+        self.spark = spark
+        self.spec = spec
+        self.store = VersionStore(spark, root, HISTORY_SCHEMA, spec.valid_to)
+
+    def _write(self, seq: int, rows: DataFrame) -> tuple[str, dict]:
+        marked = rows.withColumn(
+            "change", F.when(F.col(self.spec.valid_to).isNull(), F.lit(H.KEPT)).otherwise(F.lit(H.CLOSED))
+        )
+        return self.store.write(seq, marked)
+
+    def history(self) -> DataFrame:
+        last = self.store.accepted()[-1]
+        return self.store.rows([last.attempt], (H.KEPT, H.CLOSED)).select(*self.spec.history_columns)
+
+    def start(self, base: DataFrame) -> None:
+        if self.store.entries():
+            return
+        attempt, counts = self._write(0, H.distinct_versions(base, self.spec).select(*self.spec.history_columns))
+        self.store.commit(LogEntry(0, None, attempt, BASE, None, None, None, None, 0, 0, 0, 0,
+                                   counts.get(H.KEPT, 0), None, None))
+
+    def replay(self, runs: list[Run], delivered: DataFrame, validation: dict) -> list[LogEntry]:
+        spec = self.spec
+        entries = self.store.entries()
+        judged = {e.run_id for e in entries if e.run_id is not None}
+        seq = max(e.seq for e in entries) + 1
+        for run in runs:
+            if run.run_id in judged:
+                continue
+            clock = run_clock(run.run_ts, spec.gap_minutes, spec.retention_days)
+            current = self.history()
+            reason = rejection_reason(validation.get(run.run_id))
+            if reason is None and H.clock_refusal(*H.bounds(current, spec), clock):
+                reason = "clock"
+            if reason is not None:
+                self.store.commit(LogEntry(seq, run.run_id, None, REJECTED, reason, clock.run_ts, clock.close_ts,
+                                           clock.purge_cutoff, 0, 0, 0, 0, 0, None, None))
+            else:
+                snapshot = prepare(run_snapshot(delivered, run.run_id, run.run_ts, spec), spec)
+                attempt, counts = self._write(seq, H.hash_match_run(current, snapshot, clock, spec))
+                self.store.commit(LogEntry(seq, run.run_id, attempt, ACCEPTED, None, clock.run_ts, clock.close_ts,
+                                           clock.purge_cutoff, 0, 0, 0, 0, counts.get(H.KEPT, 0), None, None))
+            seq += 1
+        return self.store.entries()
