@@ -19,7 +19,7 @@ def legacy_chain(folder: DataFolder, gap_minutes: int = 1, runs: int | None = No
     replay = HistoryReplay(folder.spark, folder.state_root(f"legacy-gap{gap_minutes}"), spec)
     replay.start(folder.stored_history)
     planned = folder.runs if runs is None else folder.runs[:runs]
-    replay.replay(planned, folder.delivered, folder.validation)
+    replay.replay(planned, folder.delivered, folder.validation_of)
     return replay
 
 
@@ -27,7 +27,7 @@ def initial_chain(folder: DataFolder, runs: int | None = None, accepted: int | N
     replay = HistoryReplay(folder.spark, folder.state_root("initial"), folder.spec)
     replay.start(None)
     planned = folder.runs if runs is None else folder.runs[:runs]
-    replay.replay(planned, folder.delivered, folder.validation, accepted)
+    replay.replay(planned, folder.delivered, folder.validation_of, accepted)
     return replay
 
 

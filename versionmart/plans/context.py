@@ -7,6 +7,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
 from versionmart.operators.snapshot import snapshot_rows, validate
@@ -59,6 +60,22 @@ class DataFolder:
     def validation(self) -> dict:
         return {r["run_id"]: r for r in self.validation_frame.collect()}
 
+    def validation_of(self, run_ids: list[int]) -> dict:
+        """Validation of the given runs only, in one job filtered on run_id
+        (partition pruning when the delivered table is partitioned by run),
+        so a daily replay validates the new run rather than every snapshot
+        ever delivered.  Results are kept for the session."""
+        if "validation" in self.__dict__:
+            return {k: v for k, v in self.validation.items() if k in set(run_ids)}
+        known = self.__dict__.setdefault("_validated", {})
+        missing = [r for r in run_ids if r not in known]
+        if missing:
+            delivered = self.delivered.where(F.col("run_id").isin(missing))
+            manifest = self.manifest.where(F.col("run_id").isin(missing))
+            for row in validate(delivered, manifest, self.spec).collect():
+                known[row["run_id"]] = row
+        return {r: known[r] for r in run_ids if r in known}
+
     def state_root(self, name: str) -> str:
         """A state folder for one job over this data folder, under the
         session's checkpoint folder and private to this application."""

@@ -143,7 +143,7 @@ def change_detection(spark: SparkSession, folder: str) -> DataFrame:
     versions; a refused snapshot classifies nothing."""
     f = data_folder(spark, folder)
     out = I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
-    if S.rejection_reason(f.validation.get(f.runs[0].run_id)) is not None:
+    if S.rejection_reason(f.validation_of([f.runs[0].run_id]).get(f.runs[0].run_id)) is not None:
         return out.limit(0)
     return out
 
@@ -172,7 +172,7 @@ def history_run_hash_match(spark: SparkSession, folder: str) -> DataFrame:
     f = data_folder(spark, folder)
     run = f.runs[0]
     clock = run_clock(run.run_ts, f.spec.gap_minutes, f.spec.retention_days)
-    if S.rejection_reason(f.validation.get(run.run_id)) is not None:
+    if S.rejection_reason(f.validation_of([run.run_id]).get(run.run_id)) is not None:
         return H.distinct_versions(f.stored_history, f.spec).select(*HISTORY_COLUMNS)
     vf, vt = H.bounds(f.stored_history, f.spec)
     if H.clock_refusal(vf, vt, clock):
@@ -189,7 +189,7 @@ def history_replay_hash_match(spark: SparkSession, folder: str) -> DataFrame:
     f = data_folder(spark, folder)
     replay = HashMatchReplay(spark, f.state_root("hash-match"), f.spec)
     replay.start(f.stored_history)
-    replay.replay(f.runs, f.delivered, f.validation)
+    replay.replay(f.runs, f.delivered, f.validation_of)
     return replay.history()
 
 

@@ -63,12 +63,20 @@ class HistoryReplay:
         with `accepted`, stops once that many runs have been accepted.
 
         `delivered` is the delivered snapshot table, or a function from a
-        run to its snapshot rows (run id and tracked values as delivered)."""
+        run to its snapshot rows (run id and tracked values as delivered).
+        `validation` maps run ids to their validation rows, or is a function
+        giving them for a list of run ids (called once, for the runs not yet
+        judged)."""
         entries = self.store.entries()
         if not entries:
             raise RuntimeError("start the history before replaying runs")
         judged = {e.run_id for e in entries if e.run_id is not None}
         seq = max(e.seq for e in entries) + 1
+        if callable(validation):
+            pending = [r.run_id for r in runs if r.run_id not in judged]
+            if accepted is not None and len(self.accepted_runs()) >= accepted:
+                pending = []
+            validation = validation(pending) if pending else {}
         for run in runs:
             if accepted is not None and len(self.accepted_runs()) >= accepted:
                 break
@@ -171,11 +179,14 @@ class HashMatchReplay:
         self.store.commit(LogEntry(0, None, attempt, BASE, None, None, None, None, 0, 0, 0, 0,
                                    counts.get(H.KEPT, 0), None, None))
 
-    def replay(self, runs: list[Run], delivered: DataFrame, validation: dict) -> list[LogEntry]:
+    def replay(self, runs: list[Run], delivered: DataFrame, validation) -> list[LogEntry]:
         spec = self.spec
         entries = self.store.entries()
         judged = {e.run_id for e in entries if e.run_id is not None}
         seq = max(e.seq for e in entries) + 1
+        if callable(validation):
+            pending = [r.run_id for r in runs if r.run_id not in judged]
+            validation = validation(pending) if pending else {}
         for run in runs:
             if run.run_id in judged:
                 continue
