@@ -90,11 +90,13 @@ def calendar(start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email", sentinel: str | None = None) -> tuple[DataFrame, DataFrame]:
+def upsert_customers_marked(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",
+                            sentinel: str | None = None) -> DataFrame:
     """Overwrite-in-place update: unseen keys are inserted, present keys take
-    the new email when it differs, keys that left stay.  Returns (dimension,
-    change set).  One full outer join on the key with a presence marker,
-    because NULL is a legal new email.
+    the new email when it differs, keys that left stay.  One full outer join
+    on the key with a presence marker, because NULL is a legal new email.
+    Returns the next dimension with the previous email and a `changed` flag,
+    so that the dimension and its change set come from one pass.
 
     With `sentinel`, emails are compared after NULL is replaced by it, and a
     new email equal to it is stored as NULL.
@@ -110,11 +112,21 @@ def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity
         differs = F.coalesce(F.col("_new"), s) != F.coalesce(F.col("_old"), s)
         stored = F.when(F.col("_new") == s, F.lit(None).cast("string")).otherwise(F.col("_new"))
     take_new = F.col("_arrived") & (F.col("_present").isNull() | differs)
-    out = both.select(key, F.when(take_new, stored).otherwise(F.col("_old")).alias(email))
-    changes = both.where(F.col("_arrived") & F.col("_present") & differs).select(
-        key, F.col("_old").alias("old_email"), stored.alias("new_email")
+    changed = F.coalesce(F.col("_arrived") & F.col("_present") & differs, F.lit(False))
+    return both.select(
+        key,
+        F.when(take_new, stored).otherwise(F.col("_old")).alias(email),
+        F.col("_old").alias("old_email"),
+        changed.alias("changed"),
     )
-    return out, changes
+
+
+def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",
+                     sentinel: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The upsert as (dimension, change set of key, old_email, new_email)."""
+    marked = upsert_customers_marked(dim, new_versions, key, email, sentinel)
+    changes = marked.where(F.col("changed")).select(key, "old_email", F.col(email).alias("new_email"))
+    return marked.select(key, email), changes
 
 
 def customers_after_runs(opened: DataFrame, key: str = "entity_id", email: str = "email", valid_from: str = "valid_from",

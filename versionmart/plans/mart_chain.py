@@ -4,15 +4,16 @@ The mart follows a history replay that started empty: its first accepted run
 builds the dimensions and the first fact table; every later accepted run
 upserts the customer dimension and advances the fact from that run's history
 output (versions opened, closed as superseded, closed as deleted).  The fact
-is a VersionStore like the history, and the customer dimension and its change
-set are written per run under the same attempt name, so one log record
-commits all three.  Lookup dimensions are written once.
+is a VersionStore like the history, and the customer dimension (with its
+change set as the `changed=true` part) is written per run under the same
+attempt name, so one log record commits both.  Lookup dimensions are written once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ DIM_SCHEMAS = {
     "ping": "ping_id bigint, ping_result double, ping_ts timestamp_ntz",
 }
 CUSTOMER_SCHEMA = "entity_id bigint, email string"
+MARKED_CUSTOMER_SCHEMA = "entity_id bigint, email string, old_email string, changed boolean"
 _DIM_ROWS: dict[str, dict[str, int]] = {}
 CALENDAR_START = dt.date(2025, 1, 1)
 CALENDAR_END = dt.date(2045, 12, 31)
@@ -75,16 +77,26 @@ class Mart:
         if not accepted:
             return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
         entry = entry or accepted[-1]
-        return self.spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{self.root}/customer/attempt={entry.attempt}")
+        folder = f"{self.root}/customer/attempt={entry.attempt}"
+        return self.spark.read.schema(MARKED_CUSTOMER_SCHEMA).parquet(folder).select("entity_id", "email")
 
     def changes(self) -> DataFrame:
-        """Email change sets of all committed runs, with run_id."""
-        entries = [e for e in self.fact_store.accepted()[1:]]
-        runs = F.broadcast(self.spark.createDataFrame([(e.attempt, e.run_id) for e in entries], "attempt string, run_id bigint"))
+        """Email change sets of all committed runs, with run_id: the
+        `changed=true` part of each run's customer dimension."""
+        empty = self.spark.createDataFrame([], "run_id bigint, entity_id bigint, old_email string, new_email string")
+        entries = self.fact_store.accepted()[1:]
         if not entries:
-            return self.spark.createDataFrame([], "run_id bigint, entity_id bigint, old_email string, new_email string")
-        frame = self.spark.read.schema("entity_id bigint, old_email string, new_email string, attempt string").parquet(f"{self.root}/changes")
-        return frame.join(runs, "attempt").select("run_id", "entity_id", "old_email", "new_email")
+            return empty
+        runs = F.broadcast(self.spark.createDataFrame([(e.attempt, e.run_id) for e in entries], "attempt string, run_id bigint"))
+        pattern = f"{self.root}/customer/attempt={{{','.join(e.attempt for e in entries)}}}/changed=true"
+        try:
+            frame = (
+                self.spark.read.schema(f"{MARKED_CUSTOMER_SCHEMA}, attempt string")
+                .option("basePath", f"{self.root}/customer").parquet(pattern)
+            )
+        except AnalysisException:
+            return empty
+        return frame.join(runs, "attempt").select("run_id", "entity_id", "old_email", F.col("email").alias("new_email"))
 
     def fact(self, entry: LogEntry | None = None) -> DataFrame:
         """The fact after a committed run (the latest by default)."""
@@ -126,7 +138,8 @@ class Mart:
         customers = D.customer_dimension(versions)
         if self.sentinel is not None:
             customers = customers.withColumn("email", F.when(F.col("email") == self.sentinel, None).otherwise(F.col("email")))
-        customers.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
+        marked = customers.select("entity_id", "email", F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
+        marked.write.mode("overwrite").partitionBy("changed").parquet(f"{self.root}/customer/attempt={attempt}")
         fact = build_fact(versions, self._written_dims(), dim_rows=self.dim_rows()).withColumn("change", F.lit(H.INSERTED))
         _, counts = self.fact_store.write(entry.seq, fact, attempt)
         self._commit(entry, attempt, counts)
@@ -140,9 +153,8 @@ class Mart:
         closed = self._versions(entry, (H.SUPERSEDED, H.DELETED)).select("entity_id", "valid_from", "valid_to", "change")
         previous = self.fact_store.accepted()[-1]
         attempt = new_attempt(entry.seq)
-        dim, changes = D.upsert_customers(self.customers(previous), opened, sentinel=self.sentinel)
-        dim.write.mode("overwrite").parquet(f"{self.root}/customer/attempt={attempt}")
-        changes.write.mode("overwrite").parquet(f"{self.root}/changes/attempt={attempt}")
+        marked = D.upsert_customers_marked(self.customers(previous), opened, sentinel=self.sentinel)
+        marked.write.mode("overwrite").partitionBy("changed").parquet(f"{self.root}/customer/attempt={attempt}")
         open_fact = StoreState(self.fact_store, self.fact_store.accepted()).open_rows()
         new_facts = build_fact(opened, self._written_dims(), dim_rows=self.dim_rows())
         _, counts = self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
