@@ -14,7 +14,7 @@ from llm.conftest import prose
 from versionmart.llm.packing import balance, fill_windows, pack_documents
 from versionmart.llm.token_files import Codebook, code_lengths, read_tokens, write_tokens
 from versionmart.llm.tokens import WordwiseEncoder, tokenizer_file
-from versionmart.llm.warc import register_warc, write_pages
+from versionmart.llm.warc import read_records, register_warc, write_pages
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -155,9 +155,8 @@ def test_archive_round_trip(spark, tmp_path):
         else:
             assert (row["record_type"], row["refers_to"], row["payload"]) == ("response", None, raw)
     assert sum(r["record_type"] == "revisit" for r in rows) == 3
-    some = records.where("record_type = 'revisit' and refers_to in ('urn:page:1')")
-    assert some.count() == 3 and "= revisit" not in some._jdf.queryExecution().executedPlan().toString()
-    bare = spark.read.format("warc").option("payload", "false").load(folder)
+    assert read_records(spark, folder, record_type=["revisit"], refers_to=["urn:page:1"]).count() == 3
+    bare = read_records(spark, folder, payload=False)
     assert bare.where("payload is not null").count() == 0 and bare.count() == records.count()
     empty = str(tmp_path / "none")
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), empty)

@@ -94,9 +94,9 @@ def repeated_runs(text: str, seen: np.ndarray | None, least_words: int = LEAST_W
     return [(int(ends[a]), int(ends[b])) for a, b in edge.reshape(-1, 2) if total[b] - total[a] >= least_words]
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and a column
-    ``removed`` with their byte spans in the old text and the passages' texts.
+    (named by ``removed``) with their byte spans in the old text and the passages' texts.
 
     A passage stays in the document with the smallest doc_id that holds it.
     Every row stays, even when nothing is left of its text.  A NULL text stays
@@ -135,15 +135,15 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
                     gone.append([])
             yield pd.DataFrame({"text": left, "removed": gone})
 
-    kept = [c for c in docs.columns if c not in ("removed", "_seen")]
+    kept = [c for c in docs.columns if c not in (removed, "_seen")]
     joined = docs.select(*kept).join(seen, "doc_id", "left").withColumn("_clean", clean("text", "_seen"))
-    return joined.withColumns({"text": F.col("_clean.text"), "removed": F.col("_clean.removed")}).select(*kept, "removed")
+    return joined.withColumns({"text": F.col("_clean.text"), removed: F.col("_clean.removed")}).select(*kept, removed)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` in its own columns, with cleaned texts and their lengths in
     characters in n_chars."""
-    cleaned = drop_repeated_passages(docs)
+    cleaned = drop_repeated_passages(docs, removed="_removed")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

@@ -140,8 +140,8 @@ def _identify(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"lang_pred": lang, "score": score, "languages": mixed})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with a column ``language`` of lang_pred (the main language),
+def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+    """``docs`` with a new ``column`` of lang_pred (the main language),
     score (its share of the text times the certainty, 0 to 1) and languages (the
     share of every language in the chosen set).
 
@@ -155,13 +155,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield _identify(model, texts)
 
-    return docs.withColumn("language", of("text"))
+    return docs.withColumn(column, of("text"))
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with ``lang`` set to
     it.  Texts without letters go, and texts in which no known language has a
     share of ``least_score``."""
-    found = identify_languages(docs, fit_languages(docs))
-    kept = found.where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= least_score))
-    return kept.withColumn("lang", F.col("language.lang_pred")).select(*docs.columns)
+    found = identify_languages(docs, fit_languages(docs), "_language")
+    kept = found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
+    return kept.withColumn("lang", F.col("_language.lang_pred")).select(*docs.columns)

@@ -92,7 +92,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     from these; a response's length and digest are those of the payload read."""
     archive = f"{work_root(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_pages(_table(spark, folder, "pages"), archive)
-    records = spark.read.format("warc").load(archive).where(F.col("record_type").isin("response", "revisit"))
+    records = warc.read_records(spark, archive, record_type=["response", "revisit"])
     page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return records.select(
         page("record_id").alias("page_id"),

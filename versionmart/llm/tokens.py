@@ -8,14 +8,14 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Latin letters, without the one (U+0130) whose lower case has a combining dot.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
 #: Pieces that the tokenizers below never merge across: both of their split
 #: patterns cut before white space, and after letters that white space or plain
 #: punctuation follows.
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)])|\s*\S+|\s+")
-#: Python and the tokenizers disagree on whether these are white space, and a
-#: combining mark after white space is read together with what surrounds it.
-_UNSURE = re.compile("[\x1c-\x1f\x85]|\\s[\u0300-\u036f]")
+#: Python and the tokenizers disagree on whether these are white space.
+_UNSURE = re.compile("[\x1c-\x1f\x85]")
 #: Words kept in memory; the table is emptied when it is full.
 _MOST_WORDS = 1_000_000
 

@@ -4,7 +4,7 @@
 record is a gzip member of its own; its extra field "sl" holds the member's
 packed and unpacked lengths, so the reader passes over a record without
 unpacking it.  The reader unpacks a record's headers first, and its payload only
-if the record passes the pushed-down filters and payloads are wanted.
+if the record passes the predicates given to it and payloads are wanted.
 
 Writing goes through any file system that pyarrow knows by its address.  Tasks
 write files of their own, and the folder's list of files is written last, so
@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
-    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage,
+    DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage,
 )
 
 from versionmart.operators.skew import lookup_join
@@ -129,18 +129,8 @@ class _Files(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, payload: bool):
-        self.path, self.payload = path.rstrip("/"), payload
-        self.wanted: dict[str, set] = {}
-
-    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
-        for f in filters:
-            column = f.attribute[0] if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 else None
-            if column in _HEADERS:
-                values = {f.value} if isinstance(f, EqualTo) else set(f.value)
-                self.wanted[column] = self.wanted.get(column, values) & values
-            else:
-                yield f
+    def __init__(self, path: str, payload: bool, wanted: dict[str, set[str]]):
+        self.path, self.payload, self.wanted = path.rstrip("/"), payload, wanted
 
     def partitions(self) -> Sequence[InputPartition]:
         system, root = _open(self.path)
@@ -241,7 +231,11 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcSource(DataSource):
-    """Options: path, and payload (default true; false leaves payloads packed)."""
+    """Options: path; payload (default true; false leaves payloads packed); and for
+    each header column the values to read, as a JSON list.
+
+    Predicates come as options because Spark's own pushdown for Python sources
+    keeps one query's filters for the next query on the same DataFrame."""
 
     @classmethod
     def name(cls) -> str:
@@ -251,7 +245,8 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true")
+        wanted = {c: set(json.loads(self.options[c])) for c in _HEADERS if c in self.options}
+        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true", wanted)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         return WarcWriter(self.options["path"])
@@ -262,11 +257,17 @@ ARROW = pa.schema([(c.split()[0], _ARROW_TYPES[c.split()[1]]) for c in SCHEMA.sp
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Makes the format known to the session and lets filters reach its reader."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
+def read_records(spark: SparkSession, folder: str, payload: bool = True, **headers: Sequence[str]) -> DataFrame:
+    """The records of an archive folder whose header columns have one of the given
+    values, as in ``record_type=["response"]``.  Only their payloads are unpacked."""
+    register_warc(spark)
+    picked = {column: json.dumps(list(values)) for column, values in headers.items()}
+    return spark.read.format("warc").options(payload=str(payload).lower(), **picked).load(folder)
+
+
 def write_pages(pages: DataFrame, folder: str, warc_date: str = "1970-01-01T00:00:00Z") -> None:
     """Archives page_id, url and html in a new ``folder``, a record for each row.
 
