@@ -23,16 +23,18 @@ CELLS = 1 << 16
 UNKNOWN = "und"
 #: Neighbouring trigrams share letters, so a text counts as a third as many draws.
 OVERLAP = 3
-STEPS = 12
+STEPS = 20
 MOST_LANGUAGES = 3
+#: A language with a smaller part of a text is not looked for.
+LEAST_SHARE = 0.05
 _OTHER = re.compile(r"[\W\d_]+")
-_BATCH_LETTERS = 2_000_000
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    cells: np.ndarray  # (CELLS, languages): probability of a trigram cell
+    cells: np.ndarray  # (languages, CELLS): probability of a trigram cell
+    logs: np.ndarray
 
 
 def trigram_cells(text: str | None) -> np.ndarray:
@@ -71,73 +73,51 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     cells = np.full((CELLS, len(languages)), 0.5)
     at = {lang: k for k, lang in enumerate(languages)}
     np.add.at(cells, (rows["cell"].to_numpy(np.int64), rows["lang"].map(at).to_numpy(np.int64)), rows["n"])
-    return LanguageModel(languages, (cells / cells.sum(axis=0)).astype(np.float32))
-
-
-def _mixtures(model: LanguageModel, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Language shares of each text (given as its trigram cells, not empty), and
-    the probability that the chosen set explains it better than any other language."""
-    size = np.array([len(t) for t in texts])
-    key, n = np.unique(np.repeat(np.arange(len(texts)), size) * CELLS + np.concatenate(texts), return_counts=True)
-    doc, p = key // CELLS, model.cells[key % CELLS].astype(np.float64)
-    first = np.searchsorted(doc, np.arange(len(texts)))
-    n = n.astype(np.float64)
-    total = lambda x: np.add.reduceat(x, first, axis=0)
-    single = total(np.log(p) * n[:, None])
-
-    def fit(shares: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(steps):
-            part = shares[doc] * p
-            part *= (n / part.sum(axis=1))[:, None]
-            shares = total(part) / size[:, None]
-        return shares, total(np.log((shares[doc] * p).sum(axis=1)) * n)
-
-    k = len(model.languages)
-    shares, _ = fit(np.full((len(texts), k), 1 / k), STEPS)
-    shares[np.arange(len(texts)), single.argmax(axis=1)] += 1  # the best single language is in every set
-    rank = (-shares).argsort(axis=1).argsort(axis=1)
-    best = (rank == 0).astype(np.float64)
-    reached = single.max(axis=1)
-    score = reached / OVERLAP
-    for languages in range(2, min(k, MOST_LANGUAGES) + 1):
-        start = (rank < languages) / languages
-        found, likely = fit(start, STEPS)
-        now = likely / OVERLAP - (languages - 1) * np.log(np.maximum(size, 2))
-        better = now > score
-        best[better], reached[better], score[better] = found[better], likely[better], now[better]
-    rival = np.where(best > 0, -np.inf, single).max(axis=1) if k > 1 else np.full(len(texts), -np.inf)
-    return best, 1 / (1 + np.exp(np.clip((rival - reached) / OVERLAP, -700, 700)))
-
-
-def _identify(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
-    lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-    mixed = np.full(len(texts), None, object)
-    at: list[int] = []
-    cells: list[np.ndarray] = []
-
-    def flush() -> None:
-        if at:
-            shares, sure = _mixtures(model, cells)
-            main = shares.argmax(axis=1)
-            lang[at] = np.array(model.languages, object)[main]
-            score[at] = shares[np.arange(len(at)), main] * sure
-            for i, row in zip(at, shares):
-                mixed[i] = {model.languages[k]: float(row[k]) for k in np.flatnonzero(row > 0.001)}
-        at.clear()
-        cells.clear()
-
-    letters = 0
-    for i, text in enumerate(texts):
-        found = trigram_cells(text)
-        if len(found) and model.languages:
-            at.append(i)
-            cells.append(found)
-            letters += len(found)
-            if letters > _BATCH_LETTERS:
-                flush()
-                letters = 0
-    flush()
-    return pd.DataFrame({"lang_pred": lang, "score": score, "languages": mixed})
+    cells = np.ascontiguousarray((cells / cells.sum(axis=0)).T)
+    return LanguageModel(languages, cells.astype(np.float32), np.log(cells).astype(np.float32))
+
+
+def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]:
+    """Language shares of a text, given as its trigram cells, and the probability
+    that the chosen set explains it better than any other language.
+
+    The likelihood is concave in the shares.  So if giving LEAST_SHARE of the text
+    to another language gains too little, no larger share can pay for it either,
+    and the text has one language.
+    """
+    p = model.cells[:, cells]
+    single = model.logs[:, cells].sum(axis=1, dtype=np.float64)
+    main = int(single.argmax())
+    best, reached = np.eye(len(single))[main], single[main]
+    cost = OVERLAP * np.log(max(len(cells), 2))
+    gain = np.log1p(LEAST_SHARE * (p / p[main] - 1)).sum(axis=1, dtype=np.float64)
+    if gain.max() * 0.5 / LEAST_SHARE > cost:
+        found, n = np.unique(cells, return_counts=True)
+        p = model.cells[:, found].astype(np.float64)
+        gain[main] = np.inf
+        score = reached
+        for languages in range(2, min(len(single), MOST_LANGUAGES) + 1):
+            chosen = np.argsort(-gain, kind="stable")[:languages]
+            shares = np.full(languages, 1 / languages)
+            for _ in range(STEPS):
+                parts = shares[:, None] * p[chosen]
+                shares = (parts * (n / parts.sum(axis=0))).sum(axis=1) / len(cells)
+            likely = float((np.log(shares @ p[chosen]) * n).sum())
+            if likely - (languages - 1) * cost > score:
+                best, reached, score = np.zeros(len(single)), likely, likely - (languages - 1) * cost
+                best[chosen] = shares
+    rival = single[best == 0].max(initial=-np.inf)
+    return best, float(1 / (1 + np.exp(np.clip((rival - reached) / OVERLAP, -700, 700))))
+
+
+def _identify(model: LanguageModel, text: str | None) -> tuple[str, float, dict[str, float] | None]:
+    cells = trigram_cells(text)
+    if not len(cells) or not model.languages:
+        return UNKNOWN, 0.0, None
+    shares, sure = mixture(model, cells)
+    main = int(shares.argmax())
+    mixed = {model.languages[k]: float(shares[k]) for k in np.flatnonzero(shares)}
+    return model.languages[main], float(shares[main]) * sure, mixed
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
@@ -153,7 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "lan
     @F.pandas_udf("lang_pred string, score double, languages map<string, double>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield _identify(model, texts)
+            yield pd.DataFrame([_identify(model, t) for t in texts], columns=["lang_pred", "score", "languages"])
 
     return docs.withColumn(column, of("text"))
 

@@ -36,7 +36,7 @@ _SAYING = frozenset(
     "said says called quote quoted wrote sagte sagt nannte zitat dit disait appelé citation dijo dice llamó cita".split()
 )
 _QUOTES = frozenset("\"'“”„«»‘’")
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 400_000
 
 
 class FuzzyLexicon:
