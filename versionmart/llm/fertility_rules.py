@@ -27,9 +27,9 @@ from versionmart.operators.skew import lookup_join
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 #: Band half-widths in spreads (the distance between the quartiles).
-WIDTH = 4.0
+WIDTH = 3.0
 #: The least spread taken for each measure, so that uniform groups keep some room.
-LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.004, "entropy": 0.02}
+LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.004, "entropy": 0.02}
 #: Groups with fewer texts than this use the band of their whole language.
 LEAST_TEXTS = 50
 _SYMBOLS = re.compile(r"[#*$%&|<>]")

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,25 +98,44 @@ class Codebook:
         return ids.reshape(-1)[:count]
 
 
-def count_tokens(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+def _pack(ids: bytes) -> bytes:
+    """Ids by byte rank, compressed: the upper bytes take next to no room."""
+    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.ascontiguousarray(data.reshape(4, -1).T).view("<u4").ravel()
+
+
+def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """Every text's packed ids and end id, checkpointed, so that each is encoded once."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        end = end_id.to_bytes(4, "little")
+        for batch in batches:
+            packed = [_pack(encoder(path).encode(text) + end) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "packed": packed})
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInPandas(encode, "doc_id long, text_hash long, packed binary").checkpoint()
+
+
+def count_tokens(encoded: DataFrame) -> DataFrame:
     """How often each id occurs over all documents, end ids included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, sums, texts = encoder(path).encode, np.zeros(0, np.int64), 0
+        sums = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                ids = np.frombuffer(encode(text), "<u4")
-                texts += 1
-                if len(ids):
-                    found = np.bincount(ids, minlength=len(sums))
-                    found[: len(sums)] += sums
-                    sums = found
-        if texts:
-            sums = np.pad(sums, (0, max(0, end_id + 1 - len(sums))))
-            sums[end_id] += texts
+            for at in range(0, len(batch), 256):
+                ids = np.concatenate([_unpack(x) for x in batch["packed"].iloc[at : at + 256]])
+                found = np.bincount(ids, minlength=len(sums))
+                found[: len(sums)] += sums
+                sums = found
+        if len(sums):
             yield pd.DataFrame({"token": np.flatnonzero(sums), "n": sums[np.flatnonzero(sums)]})
 
-    return docs.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return encoded.select("packed").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
@@ -123,36 +143,34 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
 
     Rows come in ascending order of doc_id, those without one first, and repeated
     ids in the order of their texts' hashes.  A NULL or empty text is the end id
-    alone.  An empty table gives an empty store.  The texts are encoded twice, for
-    the counts and for the blocks: storing ids in between would take more disk
-    than the store itself.
+    alone.  An empty table gives an empty store.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    counts = count_tokens(docs, path, end_id).toPandas()  # a row for each id of the vocabulary at most
+    encoded = encode_texts(docs, path, end_id)
+    counts = count_tokens(encoded).toPandas()  # a row for each id of the vocabulary at most
     numbers = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
     numbers[counts["token"].to_numpy(np.int64)] = counts["n"]
     bits = code_lengths(numbers)
     used = np.flatnonzero(bits)
     book = pd.DataFrame({"token": used, "bits": bits[used]}).astype("int64")
     docs.sparkSession.createDataFrame(book, "token long, bits long").coalesce(1).write.parquet(f"{folder}/codebook")
-    end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, codes, part = encoder(path).encode, Codebook(bits), TaskContext.get().partitionId()
+        codes, part = Codebook(bits), TaskContext.get().partitionId()
         first, doc_ids, held, size = 0, [], [], 0
 
         def block() -> pd.DataFrame:
-            marks, payload = codes.encode(np.frombuffer(b"".join(held), "<u4"))
+            marks, payload = codes.encode(np.concatenate(held))
             return pd.DataFrame({
                 "part": [part], "first": [first], "doc_ids": [list(doc_ids)],
-                "doc_tokens": [[len(x) // 4 for x in held]], "marks": [marks], "payload": [payload],
+                "doc_tokens": [[len(x) for x in held]], "marks": [marks], "payload": [payload],
             })
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, packed in zip(batch["doc_id"].astype("Int64"), batch["packed"]):
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
-                held.append(encode(text) + end)
-                size += len(held[-1]) // 4
+                held.append(_unpack(packed))
+                size += len(held[-1])
                 if size >= BLOCK:
                     yield block()
                     first += size
@@ -161,8 +179,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
             yield block()
 
     (
-        docs.select(F.col("doc_id").cast("long"), "text").withColumn("_text", F.xxhash64("text"))
-        .repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text").select("doc_id", "text")
+        encoded.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
+        .select("doc_id", "packed")
         .mapInPandas(write, BLOCKS).write.parquet(f"{folder}/blocks")
     )
 

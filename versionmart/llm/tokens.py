@@ -17,7 +17,7 @@ _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)])|\s*\S+|\s+")
 #: Python and the tokenizers disagree on whether these are white space.
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
 #: Words kept in memory; the table is emptied when it is full.
-_MOST_WORDS = 400_000
+_MOST_WORDS = 800_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

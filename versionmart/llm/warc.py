@@ -36,7 +36,7 @@ SCHEMA = (
 #: Records whose payload is shorter are written whole even if it is known.
 LEAST_REVISIT = 100
 #: Files are read together up to this size.
-READ_BYTES = 64 << 20
+READ_BYTES = 16 << 20
 FILES = "_files.json"
 _HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
