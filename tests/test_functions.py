@@ -103,7 +103,7 @@ def test_lookup_paths_agree(spark, null_safe):
         "k bigint, ping_result double, ping_ts timestamp_ntz",
     )
     small = lookup(facts, dim, ["ping_result", "ping_ts"], "ping_id", null_safe)
-    large = lookup(facts, dim, ["ping_result", "ping_ts"], "ping_id", null_safe, broadcast_rows=0)
+    large = lookup(facts, dim, ["ping_result", "ping_ts"], "ping_id", null_safe, common_rows=2)
     a = sorted((r.k, r.ping_id) for r in small.collect())
     b = sorted((r.k, r.ping_id) for r in large.collect())
     assert a == b

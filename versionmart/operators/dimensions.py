@@ -15,8 +15,6 @@ from versionmart.functions import date_key
 LOOKUPS = {"phone": "phone_type", "route": "route_category", "address": "address_class"}
 PING_COLUMNS = ("ping_result", "ping_ts")
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
-# Dimensions up to this many rows are broadcast to the lookups.
-BROADCAST_ROWS = 1_000_000
 
 
 def dense_ids(values: DataFrame, order: list[Column], id_col: str, offset: int = 0, partitions: int | None = None) -> DataFrame:

@@ -94,16 +94,6 @@ def purge(history: DataFrame, cutoff: dt.datetime, spec: HistorySpec) -> DataFra
     return history.where(vt.isNull() | (vt > _ts(cutoff)))
 
 
-def apply_run(history: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
-    """One run on a whole history: (next history, run output with `change`).
-    Closed rows pass through unchanged; the purge runs last."""
-    stored = distinct_versions(history, spec)
-    changed = advance(open_versions(stored, spec), snapshot, clock, spec)
-    closed = stored.where(F.col(spec.valid_to).isNotNull()).select(*spec.history_columns)
-    nxt = closed.unionByName(changed.select(*spec.history_columns))
-    return purge(nxt, clock.purge_cutoff, spec), changed
-
-
 def bounds(history: DataFrame, spec: HistorySpec) -> tuple[dt.datetime | None, dt.datetime | None]:
     """Latest valid_from and latest valid_to of a history (one aggregate,
     only the two columns are read)."""

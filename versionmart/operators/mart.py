@@ -3,78 +3,52 @@ per-run update."""
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versionmart.functions import date_key
 from versionmart.functions.temporal import RunClock
 from versionmart.operators import history as H
-from versionmart.operators.dimensions import BROADCAST_ROWS, LOOKUPS, PING_COLUMNS
+from versionmart.operators.dimensions import LOOKUPS, PING_COLUMNS
+from versionmart.operators.skew import COMMON_ROWS, lookup_join
 from versionmart.sources.schemas import FACT_COLUMNS
 
 
-def _sized(dim: DataFrame, limit: int, rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Broadcast hint only for a dimension whose row count (given, or
-    counted here) is checked to be within `limit`; otherwise the planner
-    shuffles both sides."""
-    if rows is None:
-        rows = dim.limit(limit + 1).count()
-    small = rows <= limit
-    return (F.broadcast(dim) if small else dim), small
-
-
 def lookup(df: DataFrame, dim: DataFrame, cols: list[str], id_col: str, null_safe: bool = False,
-           broadcast_rows: int = BROADCAST_ROWS, dim_rows: int | None = None) -> DataFrame:
+           common_rows: int | None = None) -> DataFrame:
     """Adds `id_col` from the dimension member equal on `cols`.
 
     By default a NULL part matches nothing (id NULL).  With `null_safe` a
-    NULL part matches a member holding NULL there.  A broadcast dimension is
-    joined once.  For a dimension too large to broadcast, rows with a NULL
-    part are split off before the shuffle, so they never pile up in the one
-    task that NULL keys would hash to.
+    NULL part matches a member holding NULL there.  With `common_rows`, keys
+    that at least so many rows share are kept out of the shuffle.
     """
     members = dim.select(*cols, id_col)
-    side, small = _sized(members.select(*[F.col(c).alias(f"_dim_{c}") for c in cols], id_col), broadcast_rows, dim_rows)
-    if small:
-        cond = functools.reduce(
-            lambda a, b: a & b,
-            [(F.col(c).eqNullSafe(F.col(f"_dim_{c}")) if null_safe else F.col(c) == F.col(f"_dim_{c}")) for c in cols],
-        )
-        return df.join(side, cond, "left").drop(*[f"_dim_{c}" for c in cols])
-    any_null = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    complete = df.where(~any_null).join(members.where(~any_null), cols, "left")
-    partial = df.where(any_null)
-    if not null_safe:
-        return complete.unionByName(partial.withColumn(id_col, F.lit(None).cast("bigint")))
-    parts = [complete]
-    for mask in range(1, 1 << len(cols)):
-        nulls = [c for i, c in enumerate(cols) if mask >> i & 1]
-        present = [c for c in cols if c not in nulls]
-        pattern = functools.reduce(
-            lambda a, b: a & b, [F.col(c).isNull() for c in nulls] + [F.col(c).isNotNull() for c in present]
-        )
-        rows = partial.where(pattern)
-        found = members.where(pattern)
-        if present:
-            parts.append(rows.join(found.drop(*nulls), present, "left"))
-        else:
-            only = found.select(id_col).limit(1).collect()
-            parts.append(rows.withColumn(id_col, F.lit(only[0][id_col] if only else None).cast("bigint")))
-    return functools.reduce(lambda a, b: a.unionByName(b), parts)
+    keys = cols
+    if null_safe:
+        # NULL becomes a value of its own: a stand-in and a flag.
+        kinds = {f.name: f.dataType for f in dim.schema}
+        stand_in = {c: F.lit({"string": ""}.get(kinds[c].typeName())).cast(kinds[c]) for c in cols}
+        for c in cols:
+            if kinds[c].typeName() != "string":
+                stand_in[c] = F.lit("1970-01-01" if "timestamp" in kinds[c].typeName() else "0").cast(kinds[c])
+        whole = {f"_key_{c}": F.coalesce(F.col(c), stand_in[c]) for c in cols} | {f"_null_{c}": F.col(c).isNull() for c in cols}
+        df, members, keys = df.withColumns(whole), members.withColumns(whole).drop(*cols), list(whole)
+    if common_rows is None:
+        joined = df.join(members, keys, "left")
+    else:
+        joined = lookup_join(df, members, keys, common_rows=common_rows)
+    return joined.drop(*(k for k in keys if k not in cols))
 
 
-def build_fact(versions: DataFrame, dims: dict[str, DataFrame], null_safe: bool = False,
-               broadcast_rows: int = BROADCAST_ROWS, dim_rows: dict[str, int] | None = None) -> DataFrame:
+def build_fact(versions: DataFrame, dims: dict[str, DataFrame], null_safe: bool = False) -> DataFrame:
     """One fact row per version: descriptive values replaced by surrogate
-    ids, the flags as stored, and yyyymmdd keys of both validity ends.
-    `dim_rows` gives known dimension sizes, sparing a count per lookup."""
-    sizes = dim_rows or {}
+    ids, the flags as stored, and yyyymmdd keys of both validity ends.  The
+    ping dimension grows with the data and one test ping can hold a large part
+    of the versions, so its common pairs are joined apart."""
     out = versions
     for name, column in LOOKUPS.items():
-        out = lookup(out, dims[name], [column], f"{name}_id", null_safe, broadcast_rows, sizes.get(name))
-    out = lookup(out, dims["ping"], list(PING_COLUMNS), "ping_id", null_safe, broadcast_rows, sizes.get("ping"))
+        out = lookup(out, dims[name], [column], f"{name}_id", null_safe)
+    out = lookup(out, dims["ping"], list(PING_COLUMNS), "ping_id", null_safe, COMMON_ROWS)
     out = out.withColumns({
         "valid_from_id": date_key(F.col("valid_from")),
         "valid_to_id": date_key(F.col("valid_to")),

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from versionmart.config import HistorySpec
 from versionmart.functions import ntz, parse_decimal, row_hash, row_hash_safe
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
-from versionmart.sources.tables import bounded_broadcast
 
 
 def _manifest_times(manifest: DataFrame) -> DataFrame:
-    return bounded_broadcast(manifest.select("run_id", "run_ts").dropDuplicates(["run_id"]))
+    return manifest.select("run_id", "run_ts").dropDuplicates(["run_id"])
 
 
 def with_run_clock(delivered: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from functools import cached_property
 
@@ -23,11 +24,11 @@ class DataFolder:
     """Lazily read inputs of one folder holding the snapshot, the stored
     history and the load-run manifest."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: HistorySpec = CONTACT_SPEC, tag: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, spec: HistorySpec = CONTACT_SPEC, tag: str = ""):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.spec = spec
-        self.tag = tag or spark.sparkContext.applicationId
+        self.tag = tag or f"fresh-{uuid.uuid4().hex}"
 
     @cached_property
     def delivered(self) -> DataFrame:
@@ -77,27 +78,71 @@ class DataFolder:
         return {r: known[r] for r in run_ids if r in known}
 
     def state_root(self, name: str) -> str:
-        """A state folder for one job over this data folder, under the
-        session's checkpoint folder and private to this application."""
-        digest = hashlib.sha1(self.folder.encode()).hexdigest()[:12]
-        return f"{work_root(self.spark)}/versionmart/{self.tag}/{name}-{digest}"
+        """The state folder of one job over this data folder, under the
+        session's checkpoint folder."""
+        return f"{_state_home(self.spark, self.folder, self.spec)}/{self.tag}/{name}"
 
 
-_FOLDERS: dict[tuple[str, str], DataFolder] = {}
+#: Part of every state folder's name; raise it when the stored layout changes.
+STATE_LAYOUT = 2
+
+_FOLDERS: dict[tuple[str, str], tuple[set, DataFolder]] = {}
+
+
+def _state_home(spark: SparkSession, folder: str, spec: HistorySpec) -> str:
+    digest = hashlib.sha1(json.dumps([STATE_LAYOUT, folder, repr(spec)]).encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/versionmart/{digest}"
+
+
+def _inputs(spark: SparkSession, folder: str) -> set[tuple[str, ...]]:
+    """What the state is built from: the files of the snapshots and of the
+    stored history, and the listed runs."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .load([f"{folder}/{SNAPSHOT_TABLE}", f"{folder}/{HISTORY_TABLE}"])
+        .select("path", F.col("length").cast("string"), F.col("modificationTime").cast("string"))
+    )
+    runs = read_manifest(spark, f"{folder}/{MANIFEST_TABLE}")
+    return {tuple(r) for r in files.collect()} | {("run", str(r.run_id), str(r.run_ts)) for r in runs}
 
 
 def fresh_folder(spark: SparkSession, folder: str) -> DataFolder:
     """Starts the jobs over a folder from scratch in this session: new state
     folders (the old ones are left as they are) and a new plan of the runs."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    _FOLDERS[key] = DataFolder(spark, folder, tag=f"{key[0]}-{uuid.uuid4().hex[:8]}")
-    return _FOLDERS[key]
+    folder = folder.rstrip("/")
+    made = DataFolder(spark, folder)
+    _FOLDERS[spark.sparkContext.applicationId, folder] = (_inputs(spark, folder), made)
+    return made
 
 
 def data_folder(spark: SparkSession, folder: str) -> DataFolder:
-    """One DataFolder per application and folder, so that jobs run in one
-    session share the planned manifest and the run validation."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _FOLDERS:
-        _FOLDERS[key] = DataFolder(spark, folder)
-    return _FOLDERS[key]
+    """The inputs of a folder as they are now, with the jobs' earlier state.
+
+    The inputs that a state was built from are recorded beside it.  While files
+    and runs are only added, later calls and later processes go on from that
+    state; when one has changed or vanished, the jobs start afresh."""
+    folder = folder.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder)
+    now = _inputs(spark, folder)
+    if key in _FOLDERS:
+        seen, known = _FOLDERS[key]
+        if seen == now:
+            return known
+        tag = known.tag if seen <= now else ""
+    else:
+        tag = ""
+    home = f"{_state_home(spark, folder, CONTACT_SPEC)}/inputs"
+    schema = "tag string, at long, item array<string>"
+    spark.createDataFrame([], schema).write.mode("append").parquet(home)
+    records = spark.read.schema(schema).parquet(home)
+    if not tag and key not in _FOLDERS:
+        built: dict[tuple[int, str], set] = {}
+        for r in records.collect():
+            built.setdefault((r["at"], r["tag"]), set()).add(tuple(r["item"]))
+        if built and built[max(built)] <= now:
+            tag = max(built)[1]
+    made = DataFolder(spark, folder, tag=tag)
+    at = (records.agg(F.max("at")).first()[0] or 0) + 1
+    spark.createDataFrame([(made.tag, at, list(i)) for i in sorted(now)], schema).coalesce(1).write.mode("append").parquet(home)
+    _FOLDERS[key] = (now, made)
+    return made

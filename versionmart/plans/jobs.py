@@ -488,5 +488,5 @@ def history_stream(spark: SparkSession, folder: str) -> DataFrame:
     f = data_folder(spark, folder)
     root = f.state_root("history-stream")
     job = StreamingHistory(spark, root, f.manifest, f.runs, f.stored_history, f.spec)
-    job.run(_stream_source(f), f"{root}/checkpoint")
+    job.run(_stream_source(f), f"{root}/checkpoint", whole_runs=True)
     return job.history.history().select(*HISTORY_COLUMNS)

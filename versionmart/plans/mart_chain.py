@@ -33,7 +33,6 @@ DIM_SCHEMAS = {
 }
 CUSTOMER_SCHEMA = "entity_id bigint, email string"
 MARKED_CUSTOMER_SCHEMA = "entity_id bigint, email string, old_email string, changed boolean"
-_DIM_ROWS: dict[str, dict[str, int]] = {}
 CALENDAR_START = dt.date(2025, 1, 1)
 CALENDAR_END = dt.date(2045, 12, 31)
 
@@ -63,13 +62,6 @@ class Mart:
     def _written_dims(self) -> dict[str, DataFrame]:
         return {n: self._written_dim(n) for n in (*D.LOOKUPS, "ping")}
 
-    def dim_rows(self) -> dict[str, int]:
-        """Row counts of the lookup dimensions, which never change after the
-        first load; counted once per process."""
-        if self.root not in _DIM_ROWS:
-            _DIM_ROWS[self.root] = {n: d.count() for n, d in self._written_dims().items()}
-        return _DIM_ROWS[self.root]
-
     def customers(self, entry: LogEntry | None = None) -> DataFrame:
         """The customer dimension after a committed run (the latest by
         default; empty before the first load)."""
@@ -140,7 +132,7 @@ class Mart:
             customers = customers.withColumn("email", F.when(F.col("email") == self.sentinel, None).otherwise(F.col("email")))
         marked = customers.select("entity_id", "email", F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
         marked.write.mode("overwrite").partitionBy("changed").parquet(f"{self.root}/customer/attempt={attempt}")
-        fact = build_fact(versions, self._written_dims(), dim_rows=self.dim_rows()).withColumn("change", F.lit(H.INSERTED))
+        fact = build_fact(versions, self._written_dims()).withColumn("change", F.lit(H.INSERTED))
         _, counts = self.fact_store.write(entry.seq, fact, attempt)
         self._commit(entry, attempt, counts)
 
@@ -156,6 +148,6 @@ class Mart:
         marked = D.upsert_customers_marked(self.customers(previous), opened, sentinel=self.sentinel)
         marked.write.mode("overwrite").partitionBy("changed").parquet(f"{self.root}/customer/attempt={attempt}")
         open_fact = StoreState(self.fact_store, self.fact_store.accepted()).open_rows()
-        new_facts = build_fact(opened, self._written_dims(), dim_rows=self.dim_rows())
+        new_facts = build_fact(opened, self._written_dims())
         _, counts = self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
         self._commit(entry, attempt, counts)

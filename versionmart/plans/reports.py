@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from versionmart.operators.skew import lookup_join
 from versionmart.config import HistorySpec
 from versionmart.functions.temporal import ntz, covered_day_bounds, run_clock
 from versionmart.operators import history as H
@@ -595,7 +596,6 @@ def marketable_per_day(mart, first_key: int, last_key: int) -> DataFrame:
     work grows with the fact rows plus the output, never with rows times
     days.
     """
-    from versionmart.operators.mart import _sized
     from versionmart.functions import date_key
 
     lo, hi = F.lit(_date_of(first_key)), F.lit(_date_of(last_key))
@@ -621,7 +621,7 @@ def marketable_per_day(mart, first_key: int, last_key: int) -> DataFrame:
     days = stretches.select(
         "phone_id", F.explode(F.sequence("day", "_until")).alias("day"), "active", "marketable"
     )
-    phones, _ = _sized(mart.dim("phone").select("phone_id", "phone_type"), 1_000_000)
+    phones = mart.dim("phone").select("phone_id", "phone_type")
     calendar = F.broadcast(mart.dim("date").select("date_id"))
     out = days.join(phones, "phone_id", "left").select(
         date_key(F.col("day")).alias("date_id"), "phone_type", "active", "marketable"
@@ -634,16 +634,12 @@ def marketable_per_day(mart, first_key: int, last_key: int) -> DataFrame:
 def fact_as_of(mart, instant: dt.datetime) -> DataFrame:
     """Fact rows valid at `instant`, read back through the dimensions (the
     email is the customer dimension's current one)."""
-    from versionmart.operators.mart import _sized
-
     t = _ts(instant)
     fact = mart.fact().where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") >= t)))
     out = fact
     for name, col in (("phone", "phone_type"), ("route", "route_category"), ("address", "address_class")):
-        dim, _ = _sized(mart.dim(name).select(f"{name}_id", col), 1_000_000)
-        out = out.join(dim, f"{name}_id", "left")
-    ping, _ = _sized(mart.dim("ping").select("ping_id", "ping_result", "ping_ts"), 1_000_000)
-    out = out.join(ping, "ping_id", "left")
+        out = out.join(mart.dim(name).select(f"{name}_id", col), f"{name}_id", "left")
+    out = lookup_join(out, mart.dim("ping").select("ping_id", "ping_result", "ping_ts"), ["ping_id"])
     out = out.join(mart.customers().select("entity_id", "email"), "entity_id", "left")
     return out.select(
         "entity_id", "email", "status", "phone_type", "route_category", "address_class", "ping_result", "ping_ts",

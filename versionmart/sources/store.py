@@ -22,7 +22,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +53,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
+# Timestamps with all six fraction digits: the purge cutoff is compared exactly.
+LOG_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 ACCEPTED, REJECTED, BASE = "accepted", "rejected", "base"
 
 # Committed log records per store root, as read or written by this process.
@@ -106,7 +108,7 @@ class VersionStore:
         # Appending nothing creates the log folder when it is missing, so
         # that reading it never fails on a new store.
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
-        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+        rows = self.spark.read.schema(LOG_SCHEMA).options(**LOG_FORMAT).json(self.log_path).collect()
         seen: dict[int, LogEntry] = {}
         for r in sorted(rows, key=lambda r: (r.seq, r.committed_at or dt.datetime.min)):
             if r.seq in seen:
@@ -126,7 +128,7 @@ class VersionStore:
     def commit(self, entry: LogEntry) -> None:
         record = dict(entry.__dict__, committed_at=dt.datetime.now())
         row = tuple(record[f.name] for f in LOG_SCHEMA.fields)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").options(**LOG_FORMAT).json(self.log_path)
         known = self.entries()
         if all(e.seq != entry.seq for e in known):
             _LOG_CACHE[self.root] = sorted(known + [entry], key=lambda e: e.seq)
@@ -149,29 +151,23 @@ class VersionStore:
             .partitionBy("attempt", "change")
             .parquet(self.data_path)
         )
-        return attempt, {k: int(v) for k, v in seen.get.items()}
-
-    def stored(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self.data_path)
+        counts = {k: int(v) for k, v in seen.get.items()}
+        if not any(counts.values()):
+            # An attempt without rows has a folder too, so a missing one is an error.
+            empty = self.spark.createDataFrame([], self.schema)
+            empty.write.mode("append").parquet(f"{self.data_path}/attempt={attempt}/change={KEPT_}")
+        return attempt, counts
 
     def rows(self, attempts: list[str], changes: tuple[str, ...]) -> DataFrame:
-        """Rows of the given attempts and dispositions.  The folders are named
-        by one glob, so a read lists only the partitions it needs rather than
-        every attempt the store has ever written."""
+        """Rows of the given attempts and dispositions.  A read lists only the
+        folders of these attempts, and fails if one of them is missing."""
         attempts = sorted({a for a in attempts if a is not None})
         if not attempts:
             return self.spark.createDataFrame([], self._stored_schema)
-        pattern = f"{self.data_path}/attempt={{{','.join(attempts)}}}/change={{{','.join(changes)}}}"
-        try:
-            found = self.spark.read.schema(self._stored_schema).option("basePath", self.data_path).parquet(pattern)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self._stored_schema)
+        folders = [f"{self.data_path}/attempt={a}" for a in attempts]
+        found = self.spark.read.schema(self._stored_schema).option("basePath", self.data_path).parquet(*folders)
         return found.where(F.col("attempt").isin(attempts) & F.col("change").isin(list(changes)))
 
-    def change_counts(self, attempt: str) -> dict[str, int]:
-        rows = self.rows([attempt], OPEN_CHANGES + CLOSED_CHANGES).groupBy("change").count().collect()
-        return {r["change"]: int(r["count"]) for r in rows}
-
     def state(self, upto: LogEntry | None = None) -> "StoreState":
         entries = self.accepted()
         if upto is not None:
@@ -195,7 +191,12 @@ class StoreState:
         return self.store.rows([last.attempt] if last else [], OPEN_CHANGES)
 
     def closed_rows(self) -> DataFrame:
-        return self.store.rows([e.attempt for e in self.entries], CLOSED_CHANGES)
+        """Closed rows that can still be in the table.  A run closes rows at one
+        time, so runs that closed theirs before the purge cutoff are not read;
+        the imported rows ended at many times."""
+        cutoff = self.last.purge_cutoff if self.last else None
+        live = [e.attempt for e in self.entries if not (cutoff and e.close_ts and e.close_ts <= cutoff)]
+        return self.store.rows(live, CLOSED_CHANGES)
 
     def frame(self) -> DataFrame:
         """All rows as of this run, purged with its cutoff."""
@@ -206,12 +207,3 @@ class StoreState:
             return both
         vt = F.col(self.store.valid_to)
         return both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))
-
-    def frame_with_change(self) -> DataFrame:
-        cols = [f.name for f in self.store.schema.fields]
-        last = self.last
-        both = self.open_rows().unionByName(self.closed_rows()).select(*cols, "attempt", "change")
-        if last is None or last.purge_cutoff is None:
-            return both
-        vt = F.col(self.store.valid_to)
-        return both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))

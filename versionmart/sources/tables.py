@@ -5,26 +5,29 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versionmart.sources.schemas import HISTORY_SCHEMA, LOAD_RUN_SCHEMA, SNAPSHOT_SCHEMA
 
-# The manifest holds one row per load run; it is collected to plan the runs,
-# so refuse one that is far beyond any daily schedule.
-MAX_MANIFEST_RUNS = 100_000
-
 
 class SchemaMismatchError(ValueError):
     """A file's own schema differs from the declared one."""
 
 
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads Parquet at `path` with the declared schema.  The files' own schema
-    must carry every declared column with the declared type; a file that does
-    not is refused instead of being coerced or filled with NULLs."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Reads Parquet at `path` with the declared schema.  The files' schemas are
+    merged, so a column must have the declared type in every file that carries
+    it; a mismatch is refused instead of being coerced or filled with NULLs."""
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error).upper():
+            raise
+        raise SchemaMismatchError(f"{path}: its files differ in the type of a column") from error
+    found = {f.name: f.dataType for f in merged.fields}
     problems = []
     for f in schema.fields:
         if f.name not in found:
@@ -60,10 +63,7 @@ def read_manifest(spark: SparkSession, path: str) -> list[Run]:
     row per run and does not grow with the data, so it is planned on the
     driver."""
     frame = manifest_frame(spark, path).select("run_id", "run_ts")
-    rows = frame.orderBy("run_ts", "run_id").limit(MAX_MANIFEST_RUNS + 1).collect()
-    if len(rows) > MAX_MANIFEST_RUNS:
-        raise ValueError(f"{path}: more than {MAX_MANIFEST_RUNS} load runs")
-    return [Run(int(r.run_id), r.run_ts) for r in rows]
+    return [Run(int(r.run_id), r.run_ts) for r in frame.orderBy("run_ts", "run_id").collect()]
 
 
 def runs_frame(spark: SparkSession, runs: list[Run], extra: dict[str, list] | None = None) -> DataFrame:
@@ -91,9 +91,3 @@ def runs_frame(spark: SparkSession, runs: list[Run], extra: dict[str, list] | No
         else:
             fields.append(T.StructField(k, T.StringType()))
     return spark.createDataFrame(data, T.StructType(fields)).select(*names)
-
-
-def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a frame built from the manifest (bounded by
-    MAX_MANIFEST_RUNS rows)."""
-    return F.broadcast(df)

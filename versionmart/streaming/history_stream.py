@@ -5,11 +5,15 @@ delivered a row after its clock: rows arrive in delivery order, so no
 on-time row of that run can still come.  Ready runs are applied in run_ts
 order with the replay's rules (validation, clock check, all or nothing, a
 log record per judged run), so a restart neither loses nor repeats a run.
-When the input is exhausted, the remaining runs are applied.
+A run that nothing has been delivered for yet waits, so rows that come with a
+later call are never refused.  A caller whose deliveries hold whole runs says so,
+and the newest delivered run is then applied without waiting for the next one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +35,10 @@ class StreamingHistory(Landing):
     def _rows(self, run: Run) -> DataFrame:
         return self.snapshot_rows().where(F.col("run_id") == F.lit(run.run_id))
 
-    def apply_ready(self, upto=None) -> None:
+    def apply_ready(self, upto: dt.datetime) -> None:
         """Applies, in order, every run not yet judged whose clock lies
-        before `upto` (every run when `upto` is None)."""
-        ready = [r for r in self.runs if upto is None or r.run_ts < upto]
+        before `upto`."""
+        ready = [r for r in self.runs if r.run_ts < upto]
         validation = {r.run_id: judge_rows(self._rows(r), self.spec) for r in ready if not self._judged(r)}
         self.history.replay(ready, self._rows, validation)
 
@@ -45,6 +49,10 @@ class StreamingHistory(Landing):
         if self.latest_delivery is not None:
             self.apply_ready(self.latest_delivery)
 
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
+    def run(self, stream: DataFrame, checkpoint: str, whole_runs: bool = False) -> None:
         super().run(stream, checkpoint)
-        self.apply_ready(None)
+        if whole_runs:
+            landed = {r["run_id"] for r in self.landed().select("run_id").distinct().collect()}
+            newest = max((r.run_ts for r in self.runs if r.run_id in landed), default=None)
+            if newest is not None:
+                self.apply_ready(newest + dt.timedelta(microseconds=1))

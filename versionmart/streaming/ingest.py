@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from versionmart.config import CONTACT_SPEC, HistorySpec
 from versionmart.functions import row_hash_safe
 from versionmart.sources.schemas import SNAPSHOT_ROW_COLUMNS, SNAPSHOT_SCHEMA
-from versionmart.sources.tables import bounded_broadcast
 
 LANDING_SCHEMA = "run_id bigint, entity_id bigint, email string, status string, route_category string, " \
     "phone_type string, ping_result string, ping_ts timestamp_ntz, is_marketable int, " \
@@ -60,7 +59,7 @@ class Landing:
         self.spark.createDataFrame([], LANDING_SCHEMA).write.mode("append").partitionBy("run_id").parquet(self.landing_path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.join(bounded_broadcast(self.manifest), "run_id", "left")
+        timed = batch.join(self.manifest, "run_id", "left")
         reason = F.when(F.col("run_ts").isNull(), F.lit("orphan")).when(F.col("delivered_at") > F.col("run_ts"), F.lit("late"))
         marked = timed.withColumn("reason", reason).cache()
         cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
