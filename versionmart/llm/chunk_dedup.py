@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from versionmart.operators.skew import lookup_join
 
@@ -26,6 +27,9 @@ CHUNK_WORDS = 5
 MOST_WORDS = 64
 #: Words that a repeated run of chunks must have to be removed.
 LEAST_WORDS = 16
+#: Texts that a task cleans before it hands them on.
+SLICE = 256
+PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("passage", pa.string())]))
 _GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -62,20 +66,24 @@ def _chunks(text: str) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": np.repeat(ids, [len(x) for x in found]), "digest": np.concatenate(found)})
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids.append(doc_id)
-                found.append(np.unique(_chunks(text)[2]))
+                found.append(np.unique(_chunks(text.as_py())[2]))
                 size += len(found[-1])
-                if size > 500_000:
-                    yield pd.DataFrame({"doc_id": np.repeat(ids, [len(x) for x in found]), "digest": np.concatenate(found)})
+                if size > 100_000:
+                    yield rows(ids, found)
                     ids, found, size = [], [], 0
             if ids:
-                yield pd.DataFrame({"doc_id": np.repeat(ids, [len(x) for x in found]), "digest": np.concatenate(found)})
+                yield rows(ids, found)
 
-    return docs.where("doc_id is not null and text != ''").select("doc_id", "text").mapInPandas(of, "doc_id long, digest long")
+    texts = docs.where("doc_id is not null and text != ''").select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(of, "doc_id long, digest long")
 
 
 def repeated_runs(text: str, seen: np.ndarray | None, least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
@@ -94,6 +102,19 @@ def repeated_runs(text: str, seen: np.ndarray | None, least_words: int = LEAST_W
     return [(int(ends[a]), int(ends[b])) for a, b in edge.reshape(-1, 2) if total[b] - total[a] >= least_words]
 
 
+def cut_passages(text: str | None, seen: np.ndarray | None, least_words: int = LEAST_WORDS) -> tuple[str | None, list[dict]]:
+    """The text without its repeated runs, and these with their byte spans."""
+    runs = repeated_runs(text, seen, least_words)
+    if not runs:
+        return text, []
+    raw, at, parts = text.encode("utf-8", "replace"), 0, []
+    for a, b in runs:
+        parts.append(raw[at:a])
+        at = b
+    gone = [{"start": a, "end": b, "passage": raw[a:b].decode("utf-8")} for a, b in runs]
+    return b"".join([*parts, raw[at:]]).decode("utf-8"), gone
+
+
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and a column
     (named by ``removed``) with their byte spans in the old text and the passages' texts.
@@ -105,7 +126,6 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, remo
     repeats within their own text only.  Columns named like the added one are
     replaced.
     """
-    spans = "array<struct<start: long, end: long, passage: string>>"
     chunks = _digests(docs)
     shared = (
         chunks.groupBy("digest")
@@ -117,27 +137,26 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, remo
         .groupBy("doc_id").agg(F.collect_set("digest").alias("_seen"))
     )
 
-    @F.pandas_udf(f"text string, removed {spans}")
-    def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, known in batches:
-            left, gone = [], []
-            for text, digests in zip(texts, known):
-                runs = repeated_runs(text, digests, least_words)
-                if runs:
-                    raw, at, parts = text.encode("utf-8", "replace"), 0, []
-                    for a, b in runs:
-                        parts.append(raw[at:a])
-                        at = b
-                    left.append(b"".join([*parts, raw[at:]]).decode("utf-8"))
-                    gone.append([{"start": a, "end": b, "passage": raw[a:b].decode("utf-8")} for a, b in runs])
-                else:
-                    left.append(text)
-                    gone.append([])
-            yield pd.DataFrame({"text": left, "removed": gone})
-
     kept = [c for c in docs.columns if c not in (removed, "_seen")]
-    joined = docs.select(*kept).join(seen, "doc_id", "left").withColumn("_clean", clean("text", "_seen"))
-    return joined.withColumns({"text": F.col("_clean.text"), removed: F.col("_clean.removed")}).select(*kept, removed)
+    place = kept.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(at, SLICE)
+                left, gone = [], []
+                for text, known in zip(batch["text"], batch["_seen"]):
+                    digests = np.asarray(known.values) if known.is_valid else None
+                    rest, spans = cut_passages(text.as_py(), digests, least_words)
+                    left.append(rest)
+                    gone.append(spans)
+                columns = batch.columns[: len(kept)]
+                columns[place] = pa.array(left, batch.schema.field("text").type)
+                yield pa.record_batch([*columns, pa.array(gone, PASSAGES)], [*kept, removed])
+
+    spans = T.DataType.fromDDL("array<struct<start: long, end: long, passage: string>>")
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField(removed, spans)])
+    return docs.select(*kept).join(seen, "doc_id", "left").select(*kept, "_seen").mapInArrow(clean, schema)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

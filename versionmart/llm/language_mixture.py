@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +53,20 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     its own counts, so what is shuffled is at most a row for each task, language
     and cell, and the model has a fixed size for each language."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 if lang not in sums:
                     sums[lang] = np.zeros(CELLS, np.int64)
-                sums[lang] += np.bincount(trigram_cells(text), minlength=CELLS)
+                sums[lang] += np.bincount(trigram_cells(text.as_py()), minlength=CELLS)
         for lang, n in sums.items():
             cell = np.flatnonzero(n)
-            yield pd.DataFrame({"lang": lang, "cell": cell, "n": n[cell]})
+            yield pa.record_batch({"lang": [lang] * len(cell), "cell": cell, "n": n[cell]})
 
     rows = (
         docs.where("lang is not null and text is not null").select("lang", "text")
-        .mapInPandas(count, "lang string, cell long, n long")
+        .mapInArrow(count, "lang string, cell long, n long")
         .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(rows["lang"].unique())
@@ -90,7 +90,7 @@ def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]
     main = int(single.argmax())
     best, reached = np.eye(len(single))[main], single[main]
     cost = OVERLAP * np.log(max(len(cells), 2))
-    gain = np.log1p(LEAST_SHARE * (p / p[main] - 1)).sum(axis=1, dtype=np.float64)
+    gain = np.log(p * (LEAST_SHARE / p[main]) + np.float32(1 - LEAST_SHARE)).sum(axis=1, dtype=np.float64)
     if gain.max() * 0.5 / LEAST_SHARE > cost:
         found, n = np.unique(cells, return_counts=True)
         p = model.cells[:, found].astype(np.float64)
@@ -110,13 +110,13 @@ def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]
     return best, float(1 / (1 + np.exp(np.clip((rival - reached) / OVERLAP, -700, 700))))
 
 
-def _identify(model: LanguageModel, text: str | None) -> tuple[str, float, dict[str, float] | None]:
+def _identify(model: LanguageModel, text: str | None) -> tuple[str, float, list[tuple[str, float]] | None]:
     cells = trigram_cells(text)
     if not len(cells) or not model.languages:
         return UNKNOWN, 0.0, None
     shares, sure = mixture(model, cells)
     main = int(shares.argmax())
-    mixed = {model.languages[k]: float(shares[k]) for k in np.flatnonzero(shares)}
+    mixed = [(model.languages[k], float(shares[k])) for k in np.flatnonzero(shares)]
     return model.languages[main], float(shares[main]) * sure, mixed
 
 
@@ -130,10 +130,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "lan
     Repeated rows and other columns pass through; an empty table stays empty.
     """
 
-    @F.pandas_udf("lang_pred string, score double, languages map<string, double>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    names = ("lang_pred", "score", "languages")
+
+    @F.arrow_udf("lang_pred string, score double, languages map<string, double>")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kinds = (pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64()))
         for texts in batches:
-            yield pd.DataFrame([_identify(model, t) for t in texts], columns=["lang_pred", "score", "languages"])
+            found = [dict(zip(names, _identify(model, t.as_py()))) for t in texts]
+            yield pa.array(found, pa.struct(list(zip(names, kinds))))
 
     return docs.withColumn(column, of("text"))
 

@@ -15,7 +15,7 @@ import heapq
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +108,9 @@ def pack_documents(
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
     end = end_id.to_bytes(4, "little")
+    names = [c.split()[0] for c in PIECES.split(", ")]
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path).encode
         sequence = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
@@ -126,14 +127,15 @@ def pack_documents(
                 sequence += 1
             rest.clear()
 
-        def table() -> pd.DataFrame:
-            made = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+        def table() -> pa.RecordBatch:
+            kinds = [pa.binary() if c == "ids" else pa.int64() for c in names]
+            made = pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
             rows.clear()
-            return made.astype({"doc_id": "Int64"})
+            return made
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text) + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encode(text.as_py()) + end
                 tokens = len(ids) // 4
                 full = tokens - tokens % window
                 for at in range(0, full, window):
@@ -143,10 +145,10 @@ def pack_documents(
                     rest.append((doc_id, full, ids[4 * full :], tokens))
                 if len(rest) == group:
                     close_group()
-                if len(rows) >= 4096:
+                if len(rows) >= 1024:
                     yield table()
         close_group()
         if rows:
             yield table()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)

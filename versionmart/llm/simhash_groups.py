@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,10 +68,11 @@ def text_fingerprint(text: str | None, shingle: int = 4) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """(doc_id, fp) of every row; fp holds the 64 bits as a signed long."""
 
-    @F.pandas_udf("long")
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(np.array([text_fingerprint(t, shingle) for t in batch], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = (text_fingerprint(t.as_py(), shingle) for t in texts)
+            yield pa.array(np.fromiter(found, np.uint64, len(texts)).view(np.int64))
 
     return docs.select("doc_id", of("text").alias("fp"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -16,8 +17,8 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)])|\s*\S+|\s+")
 #: Python and the tokenizers disagree on whether these are white space.
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
-#: Words kept in memory; the table is emptied when it is full.
-_MOST_WORDS = 800_000
+#: Words kept in memory; a full table loses the half that came last.
+_MOST_WORDS = 300_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,8 +53,9 @@ class WordwiseEncoder:
         new = list({p for p in pieces if p not in known})
         if new:
             if len(known) + len(new) > _MOST_WORDS:
-                known.clear()
-                new = list(set(pieces))
+                # Common words turn up early, so the first half is worth the most.
+                known = self.known = dict(islice(known.items(), _MOST_WORDS // 2))
+                new = list({p for p in pieces if p not in known})
             # Very long words would fill the memory and don't come again.
             known.update(zip(new, self._ids(new)))
         ids = b"".join([known[p] for p in pieces])
