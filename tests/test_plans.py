@@ -12,7 +12,7 @@ import pytest
 from compare import spark_rows
 from versionmart.functions.temporal import run_clock
 from versionmart.operators import history as H
-from versionmart.operators.snapshot import prepare, run_snapshot
+from versionmart.operators.snapshot import prepare, quarantine, run_snapshot
 from versionmart.plans import jobs
 from versionmart.plans.context import data_folder, fresh_folder
 from versionmart.sources.schemas import HISTORY_COLUMNS
@@ -47,10 +47,11 @@ def test_history_run_shuffles_once_on_the_key(spark, folder):
 @pytest.mark.parametrize("name", [
     "history_replay", "history_backfill", "mart_replay", "run_change_summary", "snapshot_diff",
     "active_keys_per_day", "marketable_contacts_per_day", "history_integrity_audit", "history_run_hash_match",
-    "foreign_key_audit", "fact_as_of", "returning_keys", "column_change_counts", "snapshot_quarantine",
+    "foreign_key_audit", "fact_as_of", "returning_keys", "column_change_counts", "quarantine",
 ])
 def test_no_pairing_or_python_rows(spark, folder, name):
-    text = plan(getattr(jobs, name)(spark, folder))
+    f = data_folder(spark, folder)
+    text = plan(quarantine(f.delivered, f.manifest, f.spec) if name == "quarantine" else getattr(jobs, name)(spark, folder))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, f"{name} plans {bad}"
 

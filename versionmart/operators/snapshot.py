@@ -150,3 +150,12 @@ def judge_rows(rows: DataFrame, spec: HistorySpec) -> dict:
         F.count(F.when(F.col(spec.key).isNotNull() & (F.col("_rows") > 1), 1)).alias("conflicting_keys"),
     ).first()
     return {k: int(row[k]) for k in ("snapshot_rows", "null_key_rows", "conflicting_keys")}
+
+
+def write_snapshots(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec, place: str) -> None:
+    """Writes the snapshots of the runs that may be applied to ``place``/accepted,
+    by run, and the quarantined rows to ``place``/quarantine."""
+    valid = validate(delivered, manifest, spec).where("valid").select("run_id")
+    accepted = snapshot_rows(delivered, manifest, spec).join(valid, "run_id", "left_semi")
+    accepted.write.partitionBy("run_id").parquet(f"{place}/accepted")
+    quarantine(delivered, manifest, spec).write.parquet(f"{place}/quarantine")

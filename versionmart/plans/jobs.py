@@ -9,6 +9,7 @@ session builds them and later jobs read the committed state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from versionmart.functions import date_key, run_clock
 from versionmart.functions import row_hash as _row_hash
 from versionmart.functions import row_hash_safe as _row_hash_safe
-from versionmart.operators import checks as C
 from versionmart.operators import dimensions as D
 from versionmart.operators import history as H
 from versionmart.operators import inspect as I
@@ -52,9 +52,12 @@ def snapshot_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered rows left out of their run's snapshot or making it invalid."""
+    """Delivered rows left out of their run's snapshot or making it invalid, as
+    written to a new folder beside the snapshots of the accepted runs."""
     f = data_folder(spark, folder)
-    return S.quarantine(f.delivered, f.manifest, f.spec)
+    place = f.state_root(f"snapshots-{uuid.uuid4().hex}")
+    S.write_snapshots(f.delivered, f.manifest, f.spec, place)
+    return spark.read.parquet(f"{place}/quarantine")
 
 
 def row_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,32 +414,13 @@ def fact_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
-    tables = {
-        "dim_customer": (mart.customers(), ["entity_id"]),
-        "dim_phone": (mart.dim("phone"), ["phone_id"]),
-        "dim_route": (mart.dim("route"), ["route_id"]),
-        "dim_address": (mart.dim("address"), ["address_id"]),
-        "dim_ping": (mart.dim("ping"), ["ping_id"]),
-        "dim_date": (mart.dim("date"), ["date_id"]),
-        "fact": (mart.fact(), ["entity_id", "valid_from"]),
-    }
-    return C.primary_key_violations(tables)
+    """Keys of the star schema's tables that are repeated or missing."""
+    return _mart(spark, folder).repeated_keys()
 
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _mart(spark, folder)
-    date = mart.dim("date")
-    refs = {
-        "address_id": (mart.dim("address"), "address_id"),
-        "phone_id": (mart.dim("phone"), "phone_id"),
-        "route_id": (mart.dim("route"), "route_id"),
-        "ping_id": (mart.dim("ping"), "ping_id"),
-        "entity_id": (mart.customers(), "entity_id"),
-        "valid_from_id": (date, "date_id"),
-        "valid_to_id": (date, "date_id"),
-    }
-    return C.foreign_key_violations(mart.fact(), refs)
+    """References of the fact table that have no row in their dimension."""
+    return _mart(spark, folder).dangling_references()
 
 
 def fact_hash_repeats(spark: SparkSession, folder: str) -> DataFrame:

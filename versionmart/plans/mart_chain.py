@@ -12,11 +12,12 @@ attempt name, so one log record commits both.  Lookup dimensions are written onc
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versionmart.operators import checks as C
 from versionmart.operators import dimensions as D
 from versionmart.operators import history as H
 from versionmart.operators.mart import advance_fact, build_fact
@@ -37,6 +38,10 @@ CALENDAR_START = dt.date(2025, 1, 1)
 CALENDAR_END = dt.date(2045, 12, 31)
 
 
+class BrokenKeysWarning(UserWarning):
+    """A load left repeated keys, missing keys or references without a target."""
+
+
 class Mart:
     def __init__(self, spark: SparkSession, root: str, history: HistoryReplay, sentinel: str | None = None):
         self.spark = spark
@@ -80,25 +85,46 @@ class Mart:
         if not entries:
             return empty
         runs = F.broadcast(self.spark.createDataFrame([(e.attempt, e.run_id) for e in entries], "attempt string, run_id bigint"))
-        pattern = f"{self.root}/customer/attempt={{{','.join(e.attempt for e in entries)}}}/changed=true"
-        try:
-            frame = (
-                self.spark.read.schema(f"{MARKED_CUSTOMER_SCHEMA}, attempt string")
-                .option("basePath", f"{self.root}/customer").parquet(pattern)
-            )
-        except AnalysisException:
-            return empty
+        folders = [f"{self.root}/customer/attempt={e.attempt}" for e in entries]
+        frame = (
+            self.spark.read.schema(f"{MARKED_CUSTOMER_SCHEMA}, attempt string")
+            .option("basePath", f"{self.root}/customer").parquet(*folders).where("changed")
+        )
         return frame.join(runs, "attempt").select("run_id", "entity_id", "old_email", F.col("email").alias("new_email"))
 
     def fact(self, entry: LogEntry | None = None) -> DataFrame:
         """The fact after a committed run (the latest by default)."""
         return self.fact_store.state(entry).frame()
 
+    # -- audits ----------------------------------------------------------
+    def repeated_keys(self) -> DataFrame:
+        """Primary keys of the mart's tables that are repeated or missing."""
+        dims = {f"dim_{n}": (self.dim(n), [f"{n}_id"]) for n in DIM_SCHEMAS}
+        customers = {"dim_customer": (self.customers(), ["entity_id"])}
+        return C.primary_key_violations(customers | dims | {"fact": (self.fact(), ["entity_id", "valid_from"])})
+
+    def dangling_references(self) -> DataFrame:
+        """References of the fact that have no row in their dimension."""
+        targets = {f"{n}_id": (dim, f"{n}_id") for n, dim in self.dims().items()}
+        date = (self.dim("date"), "date_id")
+        targets |= {"entity_id": (self.customers(), "entity_id"), "valid_from_id": date, "valid_to_id": date}
+        return C.foreign_key_violations(self.fact(), targets)
+
+    def report_broken_keys(self) -> None:
+        """Warns of broken keys, with a few of them as examples."""
+        for fault, found in (("repeated or missing keys", self.repeated_keys()),
+                             ("references without a target", self.dangling_references())):
+            examples = [tuple(r) for r in found.limit(5).collect()]
+            if examples:
+                warnings.warn(f"{self.root} has {fault}, such as {examples}", BrokenKeysWarning, stacklevel=3)
+
     # -- loads -----------------------------------------------------------
     def sync(self, upto: int | None = None) -> list[LogEntry]:
         """Applies every accepted history run not yet in the mart, in order
-        (the first `upto` accepted runs only, when given)."""
+        (the first `upto` accepted runs only, when given), then audits the keys
+        if any was applied."""
         done = {e.seq for e in self.fact_store.accepted()}
+        before = len(done)
         accepted = self.history.accepted_runs()
         for entry in accepted if upto is None else accepted[:upto]:
             if entry.seq in done:
@@ -108,6 +134,8 @@ class Mart:
             else:
                 self._run(entry)
             done.add(entry.seq)
+        if len(done) > before:
+            self.report_broken_keys()
         return self.fact_store.accepted()
 
     def _versions(self, entry: LogEntry, changes: tuple[str, ...]) -> DataFrame:
