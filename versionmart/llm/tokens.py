@@ -7,6 +7,7 @@ import re
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Latin letters, without the one (U+0130) whose lower case has a combining dot.
@@ -19,6 +20,8 @@ _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)])|\s*\S+|\s+")
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
 #: Words kept in memory; a full table loses the half that came last.
 _MOST_WORDS = 300_000
+#: New words that are encoded in one go; bounds what the tokenizer holds for them.
+_AT_ONCE = 1_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,6 +47,19 @@ class WordwiseEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Adds pieces to the known ones.  Those of a space and letters go to the
+        tokenizer as one text, which costs less than a call's overhead for each."""
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        line = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids = np.array(line.ids, "<u4").tobytes()
+        ends = [*(4 * np.flatnonzero(np.diff(line.word_ids)) + 4).tolist(), len(ids)] if ids else []
+        # Every piece is a word at least, so equal numbers mean one word each.
+        if len(ends) == len(words):
+            self.known.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            pieces = [p for p in pieces if p not in self.known]
+        self.known.update(zip(pieces, self._ids(pieces)))
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -56,9 +72,10 @@ class WordwiseEncoder:
                 # Common words turn up early, so the first half is worth the most.
                 known = self.known = dict(islice(known.items(), _MOST_WORDS // 2))
                 new = list({p for p in pieces if p not in known})
-            # Very long words would fill the memory and don't come again.
-            known.update(zip(new, self._ids(new)))
+            for at in range(0, len(new), _AT_ONCE):
+                self._learn(new[at : at + _AT_ONCE])
         ids = b"".join([known[p] for p in pieces])
+        # Very long words would fill the memory and don't come again.
         for p in new:
             if len(p) > 100:
                 del known[p]
