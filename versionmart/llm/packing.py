@@ -134,6 +134,8 @@ def pack_documents(
             return made
 
         for batch in batches:
+            # Arrow keeps the memory of earlier batches, and of the worker's earlier tasks.
+            pa.default_memory_pool().release_unused()
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encode(text.as_py()) + end
                 tokens = len(ids) // 4
