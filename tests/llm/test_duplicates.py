@@ -115,6 +115,16 @@ def test_repeated_passages_are_cut_once(spark):
         assert len(row["text"].split()) == len(text.split()) - cut
 
 
+def test_known_phrases_in_a_new_order_stay(spark):
+    pick = random.Random(21)
+    words = prose(7, 12).split()
+    docs = [(k, " ".join(pick.choices(words, k=100))) for k in range(300)]
+    docs += [(300, " ".join(pick.choices(words, k=5_000))), (301, f"{docs[0][1]} {prose(8, 30)} {docs[0][1]}")]
+    got = {r["doc_id"]: r for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(got[k]["text"] == text and got[k]["removed"] == [] for k, text in docs[:-1])
+    assert sum(len(r["passage"].split()) for r in got[301]["removed"]) > 150
+
+
 def test_passages_of_odd_documents(odd_docs):
     got = drop_repeated_passages(odd_docs)
     assert got.columns == [c for c in odd_docs.columns if c != "removed"] + ["removed"]

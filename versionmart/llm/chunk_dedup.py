@@ -3,9 +3,9 @@
 A gear hash rolls over the bytes of a text.  A chunk ends where a word starts
 and the hash of the bytes just before it falls under a threshold, so the chunks
 of a passage are the same wherever the passage stands: text inserted before it
-moves no boundary beyond the next few words.  Chunks are compared by digest.
-A passage goes where a run of chunks, long enough to be no chance phrase, has
-been seen in an earlier document or earlier in the same one.
+moves no boundary beyond the next few words.  Windows of consecutive chunks, just
+long enough to be no chance phrase, are compared by digest.  A passage goes where
+such windows have been seen whole in an earlier document or earlier in the same one.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ from versionmart.operators.skew import lookup_join
 CHUNK_WORDS = 5
 #: A chunk is cut after so many words anyhow, as in a text that repeats one word.
 MOST_WORDS = 64
-#: Words that a repeated run of chunks must have to be removed.
+#: Words that a window of chunks must have to be compared, and removed if repeated.
 LEAST_WORDS = 16
 #: Texts that a task cleans before it hands them on.
 SLICE = 256
 PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("passage", pa.string())]))
 _GEAR = np.random.default_rng(20240229).integers(0, 1 << 16, 256, dtype=np.uint16)
+#: Odd, so it has an inverse modulo 2**64: a window's digest is a difference of sums.
+_FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -65,7 +67,25 @@ def _chunks(text: str) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     return raw, starts, digests.view(np.int64), np.diff(np.searchsorted(words, [*starts, len(raw)]))
 
 
-def _digests(docs: DataFrame) -> DataFrame:
+def _windows(digests: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First chunk, end and digest of the windows of at least ``least_words`` words.
+
+    There is the shortest such window from each chunk on and the shortest one up to
+    each chunk, so those inside a repeated run cover it from its first chunk to its last.
+    """
+    n, total = len(digests), np.concatenate(([0], np.cumsum(words)))
+    end = np.searchsorted(total, total[:-1] + least_words)
+    first = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    onward, back = np.flatnonzero(end <= n), np.flatnonzero(first >= 0)
+    back = back[end[first[back]] != back + 1]
+    start, end = np.concatenate((onward, first[back])), np.concatenate((end[onward], back + 1))
+    power, inverse = np.full((2, n), 1, np.uint64)
+    power[1:], inverse[1:] = _FACTOR, pow(_FACTOR, -1, 1 << 64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(digests.view(np.uint64) * np.cumprod(power))))
+    return start, end, ((sums[end] - sums[start]) * np.cumprod(inverse)[start]).view(np.int64)
+
+
+def _digests(docs: DataFrame, least_words: int) -> DataFrame:
     def rows(ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": np.repeat(ids, [len(x) for x in found]), "digest": np.concatenate(found)})
 
@@ -74,7 +94,7 @@ def _digests(docs: DataFrame) -> DataFrame:
             ids, found, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids.append(doc_id)
-                found.append(np.unique(_chunks(text.as_py())[2]))
+                found.append(np.unique(_windows(*_chunks(text.as_py())[2:], least_words)[2]))
                 size += len(found[-1])
                 if size > 100_000:
                     yield rows(ids, found)
@@ -87,19 +107,22 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(text: str, seen: np.ndarray | None, least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
-    """Byte spans of the text to remove: runs of at least ``least_words`` words
-    in chunks whose digest is in ``seen`` or came earlier in the text."""
+    """Byte spans of the text to remove: windows of at least ``least_words`` words
+    whose digest is in ``seen`` or that stand whole before themselves in the text."""
     if not text:
         return []
-    raw, starts, digests, words = _chunks(text)
-    _, first = np.unique(digests, return_index=True)
-    again = np.ones(len(digests), bool)
-    again[first] = False
+    raw, starts, chunks, words = _chunks(text)
+    start, end, digests = _windows(chunks, words, least_words)
+    order = np.argsort(start, kind="stable")
+    start, end, digests = start[order], end[order], digests[order]
+    _, first, number = np.unique(digests, return_index=True, return_inverse=True)
+    again = end[first][number] <= start
     if seen is not None and len(seen):
         again |= np.isin(digests, seen)
-    edge = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])).astype(np.int8)))
-    total, ends = np.concatenate(([0], np.cumsum(words))), np.append(starts, len(raw))
-    return [(int(ends[a]), int(ends[b])) for a, b in edge.reshape(-1, 2) if total[b] - total[a] >= least_words]
+    depth = np.bincount(start[again], minlength=len(chunks) + 1) - np.bincount(end[again], minlength=len(chunks) + 1)
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], np.cumsum(depth) > 0)).astype(np.int8)))
+    ends = np.append(starts, len(raw))
+    return [(int(ends[a]), int(ends[b])) for a, b in edge.reshape(-1, 2)]
 
 
 def cut_passages(text: str | None, seen: np.ndarray | None, least_words: int = LEAST_WORDS) -> tuple[str | None, list[dict]]:
@@ -126,14 +149,14 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, remo
     repeats within their own text only.  Columns named like the added one are
     replaced.
     """
-    chunks = _digests(docs)
+    windows = _digests(docs, least_words)
     shared = (
-        chunks.groupBy("digest")
+        windows.groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("documents"))
         .where("first_id < last_id").select("digest", "first_id", "documents").checkpoint()
     )
     seen = (
-        lookup_join(chunks, shared, ["digest"], "inner", count="documents").where("doc_id > first_id")
+        lookup_join(windows, shared, ["digest"], "inner", count="documents").where("doc_id > first_id")
         .groupBy("doc_id").agg(F.collect_set("digest").alias("_seen"))
     )
 
