@@ -67,6 +67,11 @@ def test_quality_bands(spark, odd_docs):
     assert judge_quality(odd_docs).count() == odd_docs.count() and judge_quality(odd_docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_narrow_the_quality_bands(spark):
+    rows = [(k, prose(k, 150), "en") for k in range(80)] + [(100 + k, prose(0, 150), "en") for k in range(300)]
+    assert judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not kept").count() == 0
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -3,8 +3,8 @@
 Ordinary prose of a language gives a steady number of characters for each token,
 few bytes outside the vocabulary and a steady spread of tokens; symbols, markup,
 shouting and repetition do not.  Each measure is held against a band around the
-median of all texts of the same language (or script, where none is given) and
-size, as wide as the middle half of these texts is spread.
+median of all distinct texts of the same language (or script, where none is given)
+and size, as wide as the middle half of these texts is spread.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ MOST_REPEATED = 50  # per cent of the words
 WIDTH = 3.0
 #: The least spread taken for each measure, so that uniform groups keep some room.
 LEAST_SPREAD = {"chars_per_token": 0.02, "byte_share": 0.004, "entropy": 0.02}
-#: Groups with fewer texts than this use the band of their whole language.
+#: Groups with fewer distinct texts than this use the band of their whole language.
 LEAST_TEXTS = 50
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = (
@@ -100,9 +100,9 @@ def judge_quality(docs: DataFrame, language: str | None = "lang", tokenizer: str
 
     Reads doc_id, text and the column that ``language`` names; where that is None
     or NULL, texts are grouped by their main script.  A NULL text is an empty one,
-    which fails the base rules.  Bands are taken from all texts that pass these.
-    Repeated rows and ids count as often as they come.  An empty table gives an
-    empty result.
+    which fails the base rules.  Bands are taken from all texts that pass these, each
+    text once however many rows hold it, so copies don't narrow them.  Repeated rows
+    and ids come back as often as they are there.  An empty table gives an empty result.
     """
     path = tokenizer or tokenizer_file("piece_bpe_32k.model", os.environ.get("TOKENIZER_DIR"))
     columns = [c.split()[0] for c in MEASURES.split(", ")]
@@ -114,13 +114,14 @@ def judge_quality(docs: DataFrame, language: str | None = "lang", tokenizer: str
 
     group = F.col(language).cast("string") if language else F.lit(None).cast("string")
     texts = (
-        docs.select("doc_id", group.alias("_lang"), measured("text").alias("m")).select("doc_id", "_lang", "m.*")
+        docs.select("doc_id", group.alias("_lang"), F.xxhash64("text").alias("_text"), measured("text").alias("m"))
+        .select("doc_id", "_lang", "_text", "m.*")
         .withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED} * n_words"))
         .withColumn("_group", F.coalesce("_lang", "script"))
         .withColumn("_size", F.when(F.col("n_tokens") > 0, F.floor(F.log2("n_tokens"))).cast("int"))
         .drop("_lang").checkpoint()
     )
-    sound = texts.where("not base_failed and n_tokens > 0")
+    sound = texts.where("not base_failed and n_tokens > 0").select("_group", "_size", "_text", *LEAST_SPREAD).distinct()
 
     def bands(name: str) -> list[Column]:
         return [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{name}_{m}") for m in LEAST_SPREAD]
