@@ -37,6 +37,16 @@ def test_languages_of_odd_documents(odd_docs):
     assert keep_identified(odd_docs.limit(0)).count() == 0
 
 
+def test_gibberish_has_no_language(spark):
+    # Random letters, made up as corrupted text.
+    pick = random.Random(4)
+    noise = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)) for n in (12, 60, 400)]
+    rows = [(k, prose(k, 80, lang), lang) for k in range(40) for lang in ("en", "de")]
+    rows += [(100 + k, prose(700 + k, 1 + k % 5, "en"), None) for k in range(30)] + [(200 + k, x, None) for k, x in enumerate(noise)]
+    kept = keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r[0] for r in rows if r[0] < 200)
+
+
 def test_base_measures():
     assert repeated_words(b"a b c d a b c e".split()) == 6
     assert repeated_words(b"a a a a".split()) == 4

@@ -27,6 +27,11 @@ STEPS = 20
 MOST_LANGUAGES = 3
 #: A language with a smaller part of a text is not looked for.
 LEAST_SHARE = 0.05
+#: Of a text in a known language, at least this share of the trigrams is explained by it
+#: rather than by chance, which makes all cells equally likely.
+LEAST_KNOWN = 0.85
+#: Trigrams taken as explained beforehand, so that a rare word alone speaks against no short text.
+TRUSTED = 10
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -110,23 +115,40 @@ def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]
     return best, float(1 / (1 + np.exp(np.clip((rival - reached) / OVERLAP, -700, 700))))
 
 
-def _identify(model: LanguageModel, text: str | None) -> tuple[str, float, list[tuple[str, float]] | None]:
+def explained(model: LanguageModel, cells: np.ndarray, shares: np.ndarray, least: float) -> bool:
+    """Whether languages in these shares explain at least ``least`` of the trigrams, and
+    chance the others.  The likelihood is concave in that part, so its slope at
+    ``least`` tells."""
+    chosen = np.flatnonzero(shares)
+    odds = CELLS * (shares[chosen] @ model.cells[np.ix_(chosen, cells)])
+    return bool(((odds - 1) / (least * odds + 1 - least)).sum() + TRUSTED / least >= 0)
+
+
+def _identify(
+    model: LanguageModel, text: str | None, least_known: float
+) -> tuple[str, float, list[tuple[str, float]] | None]:
     cells = trigram_cells(text)
     if not len(cells) or not model.languages:
         return UNKNOWN, 0.0, None
     shares, sure = mixture(model, cells)
+    if least_known > 0 and not explained(model, cells, shares, least_known):
+        return UNKNOWN, 0.0, None
     main = int(shares.argmax())
     mixed = [(model.languages[k], float(shares[k])) for k in np.flatnonzero(shares)]
     return model.languages[main], float(shares[main]) * sure, mixed
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, column: str = "language", least_known: float = 0.0
+) -> DataFrame:
     """``docs`` with a new ``column`` of lang_pred (the main language),
     score (its share of the text times the certainty, 0 to 1) and languages (the
     share of every language in the chosen set).
 
     Only the text is read.  A NULL text, one without a letter, and every text
-    under a model that has learned no language give "und" with score 0.
+    under a model that has learned no language give "und" with score 0, and so does a
+    text of which the known languages explain less than ``least_known``; with 0, every
+    other text gets the nearest language.
     Repeated rows and other columns pass through; an empty table stays empty.
     """
 
@@ -136,16 +158,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, column: str = "lan
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = (pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64()))
         for texts in batches:
-            found = [dict(zip(names, _identify(model, t.as_py()))) for t in texts]
+            found = [dict(zip(names, _identify(model, t.as_py(), least_known))) for t in texts]
             yield pa.array(found, pa.struct(list(zip(names, kinds))))
 
     return docs.withColumn(column, of("text"))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, least_known: float = LEAST_KNOWN) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, with ``lang`` set to
-    it.  Texts without letters go, and texts in which no known language has a
-    share of ``least_score``."""
-    found = identify_languages(docs, fit_languages(docs), "_language")
-    kept = found.where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
+    it.  Texts without letters go, and texts of which the known languages together
+    explain less than ``least_known``, such as gibberish and other languages."""
+    found = identify_languages(docs, fit_languages(docs), "_language", least_known)
+    kept = found.where(F.col("_language.lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.col("_language.lang_pred")).select(*docs.columns)
