@@ -3,12 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from llm.conftest import prose
 from versionmart.llm.fertility_rules import duplicate_lines, judge_quality, repeated_words
-from versionmart.llm.language_mixture import fit_languages, identify_languages, keep_identified
+from versionmart.llm.language_mixture import (
+    CELLS, LanguageModel, fit_languages, identify_languages, keep_identified, mixture,
+)
 from versionmart.llm.source_mixing import leaf_budgets, mix_documents, mix_sources
 from versionmart.llm.toxicity import FuzzyLexicon, fit_toxicity, score_toxicity
 
@@ -37,6 +40,18 @@ def test_languages_of_odd_documents(odd_docs):
     assert keep_identified(odd_docs.limit(0)).count() == 0
 
 
+def test_every_language_of_a_mixed_text_is_found():
+    pick = np.random.default_rng(3)
+    cells = pick.dirichlet(np.full(CELLS, 0.05), 6).astype(np.float32) + np.float32(1e-9)
+    cells[5] = 0.7 * cells[1] + 0.3 * cells[5]  # a close relative of the second language
+    cells /= cells.sum(axis=1, keepdims=True)
+    model = LanguageModel(list("abcdef"), cells, np.log(cells))
+    for want in ([0.4, 0.3, 0.1, 0.1, 0.1, 0], [0.25, 0.25, 0.25, 0.25, 0, 0], [0.5, 0.4, 0.1, 0, 0, 0], [1, 0, 0, 0, 0, 0]):
+        parts = [pick.choice(CELLS, int(8_000 * w), p=c / c.sum()) for w, c in zip(want, cells.astype(np.float64))]
+        shares, sure = mixture(model, np.concatenate(parts))
+        assert shares == pytest.approx(want, abs=0.03) and sure > 0.99
+
+
 def test_gibberish_has_no_language(spark):
     # Random letters, made up as corrupted text.
     pick = random.Random(4)

@@ -24,7 +24,6 @@ UNKNOWN = "und"
 #: Neighbouring trigrams share letters, so a text counts as a third as many draws.
 OVERLAP = 3
 STEPS = 20
-MOST_LANGUAGES = 3
 #: A language with a smaller part of a text is not looked for.
 LEAST_SHARE = 0.05
 #: Of a text in a known language, at least this share of the trigrams is explained by it
@@ -88,7 +87,8 @@ def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]
 
     The likelihood is concave in the shares.  So if giving LEAST_SHARE of the text
     to another language gains too little, no larger share can pay for it either,
-    and the text has one language.
+    and the text has one language.  Otherwise languages are added one at a time, each the
+    one that gains most over the mixture so far, while the penalised likelihood rises.
     """
     p = model.cells[:, cells]
     single = model.logs[:, cells].sum(axis=1, dtype=np.float64)
@@ -99,18 +99,21 @@ def mixture(model: LanguageModel, cells: np.ndarray) -> tuple[np.ndarray, float]
     if gain.max() * 0.5 / LEAST_SHARE > cost:
         found, n = np.unique(cells, return_counts=True)
         p = model.cells[:, found].astype(np.float64)
-        gain[main] = np.inf
-        score = reached
-        for languages in range(2, min(len(single), MOST_LANGUAGES) + 1):
-            chosen = np.argsort(-gain, kind="stable")[:languages]
-            shares = np.full(languages, 1 / languages)
+        chosen, mixed, score = [main], p[main], reached
+        while len(chosen) < len(single):
+            gain = np.log(p * (LEAST_SHARE / mixed) + (1 - LEAST_SHARE)) @ n
+            gain[chosen] = -np.inf
+            chosen.append(int(gain.argmax()))
+            shares = np.full(len(chosen), 1 / len(chosen))
             for _ in range(STEPS):
                 parts = shares[:, None] * p[chosen]
                 shares = (parts * (n / parts.sum(axis=0))).sum(axis=1) / len(cells)
-            likely = float((np.log(shares @ p[chosen]) * n).sum())
-            if likely - (languages - 1) * cost > score:
-                best, reached, score = np.zeros(len(single)), likely, likely - (languages - 1) * cost
-                best[chosen] = shares
+            mixed = shares @ p[chosen]
+            likely = float((np.log(mixed) * n).sum())
+            if likely - (len(chosen) - 1) * cost <= score:
+                break
+            best, reached, score = np.zeros(len(single)), likely, likely - (len(chosen) - 1) * cost
+            best[chosen] = shares
     rival = single[best == 0].max(initial=-np.inf)
     return best, float(1 / (1 + np.exp(np.clip((rival - reached) / OVERLAP, -700, 700))))
 
