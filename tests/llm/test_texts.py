@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm.conftest import prose
-from versionmart.llm.fertility_rules import duplicate_lines, judge_quality, repeated_words
+from versionmart.llm.fertility_rules import duplicate_lines, judge_quality, main_script, repeated_words
 from versionmart.llm.language_mixture import (
     CELLS, LanguageModel, fit_languages, identify_languages, keep_identified, mixture,
 )
@@ -69,6 +69,12 @@ def test_base_measures():
     assert duplicate_lines(b"x\ny\nx\n\n \n\nx") == 2
 
 
+def test_main_script_counts_all_letters():
+    han = "".join(map(chr, range(0x4E00, 0x4E00 + 600)))
+    assert main_script(han + " the tree" * 40) == "CJK"
+    assert main_script("12 !") == "NONE" and main_script("один two") == "CYRILLIC"
+
+
 def test_repeated_words_match_a_plain_count():
     pick = random.Random(2)
     for _ in range(200):

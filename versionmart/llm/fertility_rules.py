@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,6 +51,15 @@ def _script(letter: str) -> str:
     return unicodedata.name(letter, "NONE").split()[0]
 
 
+def main_script(text: str) -> str:
+    """The script of most of the text's letters, or NONE."""
+    scripts = Counter()
+    for letter, n in Counter(text).items():
+        if letter.isalpha():
+            scripts[_script(letter)] += n
+    return max(sorted(scripts), key=scripts.get, default="NONE")
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that stand in a 3-word window found at least twice."""
     n = len(words)
@@ -85,11 +95,9 @@ def measure(text: str | None, path: str) -> tuple:
         return *base, 0, None, None, None, "NONE"
     share = np.bincount(ids)
     share = share[share > 0] / len(ids)
-    letters = [c for c in text[:: max(1, len(text) // 200)] if c.isalpha()]
-    script = max(sorted(set(letters)), key=letters.count) if letters else ""
     return (
         *base, len(ids), chars / len(ids), float(byte[ids].mean()),
-        float(-(share * np.log2(share)).sum() / np.log2(len(ids) + 1)), _script(script) if script else "NONE",
+        float(-(share * np.log2(share)).sum() / np.log2(len(ids) + 1)), main_script(text),
     )
 
 
