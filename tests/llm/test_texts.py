@@ -146,6 +146,15 @@ def test_toxicity_of_misspelled_terms(spark, odd_docs):
     assert score_toxicity(odd_docs, nothing).where("score between 0 and 1").count() == odd.count()
 
 
+def test_short_words_can_be_toxic(spark):
+    # An invented insult stands for real ones.
+    rows = [(k, prose(k, 60) + " zug" * (k % 3 == 0) + " " + prose(k + 500, 9), int(k % 3 == 0)) for k in range(300)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert "zug" in model.terms
+    new = spark.createDataFrame([(1, prose(901, 40) + " zug " + prose(902, 20)), (2, prose(903, 60))], "doc_id long, text string")
+    assert [r["score"] >= 0.5 for r in score_toxicity(new, model).orderBy("doc_id").collect()] == [True, False]
+
+
 def shares(tree, weights, budget):
     """Deals a budget to {child: supply} by weight, again and again among those
     that still have some."""

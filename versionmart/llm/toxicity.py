@@ -179,7 +179,7 @@ def fit_toxicity(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityMode
         seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[int(toxic)].update({w for w in _WORDS.findall((text or "").lower()) if len(w) > 3} | {""})
+                seen[int(toxic)].update({"", *_WORDS.findall((text or "").lower())})
         words = list(seen[0] | seen[1])
         if words:
             yield pd.DataFrame({"word": words, "t": [seen[1][w] for w in words], "n": [seen[0][w] for w in words]})
