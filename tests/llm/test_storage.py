@@ -175,3 +175,14 @@ def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(data[:-9])
     with pytest.raises(Exception, match="ends inside"):
         spark.read.format("warc").load(str(tmp_path)).collect()
+
+
+def test_archives_grow_by_appending(spark, tmp_path):
+    folder = str(tmp_path / "pages")
+    for k in range(3):
+        write_pages(spark.createDataFrame([(k, f"http://a/{k}", "x")], "page_id long, url string, html string"), folder)
+    read = lambda: sorted(r["record_id"] for r in read_records(spark, folder, record_type=["response"]).collect())
+    assert read() == [f"urn:page:{k}" for k in range(3)]
+    one = read_records(spark, folder, record_id=["urn:page:1"]).localCheckpoint()
+    one.write.format("warc").mode("overwrite").save(folder)
+    assert read() == ["urn:page:1"]

@@ -7,8 +7,9 @@ unpacking it.  The reader unpacks a record's headers first, and its payload only
 if the record passes the predicates given to it and payloads are wanted.
 
 Writing goes through any file system that pyarrow knows by its address.  Tasks
-write files of their own, and the folder's list of files is written last, so
-files of failed attempts are never read.
+write files of their own, and each write's list of files is written last, so files of
+failed attempts are never read.  A folder holds the files of all its lists, save
+those that a later overwrite names as replaced.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ SCHEMA = (
 LEAST_REVISIT = 100
 #: Files are read together up to this size.
 READ_BYTES = 16 << 20
-FILES = "_files.json"
+#: Names of the lists of files start with this.
+FILES = "_files"
 _HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
     "warc_date": "warc-date", "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to",
@@ -51,6 +53,11 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
+def _lists(system: fs.FileSystem, root: str) -> list[str]:
+    found = system.get_file_info(fs.FileSelector(root))
+    return sorted(f.base_name for f in found if f.base_name.startswith(FILES) and f.base_name.endswith(".json"))
+
+
 def _member(record: bytes) -> bytes:
     packer = zlib.compressobj(6, zlib.DEFLATED, -15)
     body = packer.compress(record) + packer.flush() + struct.pack("<LL", zlib.crc32(record), len(record) & 0xFFFFFFFF)
@@ -134,8 +141,15 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> Sequence[InputPartition]:
         system, root = _open(self.path)
-        with system.open_input_stream(f"{root}/{FILES}") as listed:
-            files = json.loads(listed.read())
+        lists = {}
+        for name in _lists(system, root):
+            with system.open_input_stream(f"{root}/{name}") as listed:
+                found = json.loads(listed.read())
+            lists[name] = found if isinstance(found, dict) else {"files": found, "replaces": []}
+        if not lists:
+            raise FileNotFoundError(f"{self.path} has no list of archive files")
+        replaced = {name for x in lists.values() for name in x["replaces"]}
+        files = [f for name, x in lists.items() if name not in replaced for f in x["files"]]
         groups: list[list[str]] = []
         room = 0
         for name, size in sorted(files):
@@ -198,8 +212,8 @@ class _Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, overwrite: bool = False):
+        self.path, self.overwrite = path.rstrip("/"), overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         system, root = _open(self.path)
@@ -220,8 +234,12 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         system, root = _open(self.path)
         system.create_dir(root, recursive=True)
-        with system.open_output_stream(f"{root}/{FILES}", compression=None) as file:
-            file.write(json.dumps([[m.name, m.size] for m in messages if m]).encode())
+        listed = {
+            "files": [[m.name, m.size] for m in messages if m],
+            "replaces": _lists(system, root) if self.overwrite else [],
+        }
+        with system.open_output_stream(f"{root}/{FILES}-{uuid.uuid4().hex}.json", compression=None) as file:
+            file.write(json.dumps(listed).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
         system, root = _open(self.path)
@@ -249,7 +267,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true", wanted)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 _ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
@@ -269,9 +287,10 @@ def read_records(spark: SparkSession, folder: str, payload: bool = True, **heade
 
 
 def write_pages(pages: DataFrame, folder: str, warc_date: str = "1970-01-01T00:00:00Z") -> None:
-    """Archives page_id, url and html in a new ``folder``, a record for each row.
+    """Archives page_id, url and html in ``folder``, a record for each row, beside the
+    records that it has.
 
-    Of pages with the same payload of at least 100 bytes, the one with the
+    Of this call's pages with the same payload of at least 100 bytes, the one with the
     smallest page_id is a response and the others are revisits of it; rows repeated
     with that page_id are responses too.  A NULL html is an empty payload.  A page
     without id is written under a random record id, and revisits another page if
