@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionmart.llm import (
-    chunk_dedup, embedding_links, fertility_rules, language_mixture, packing, simhash_groups, source_mixing,
-    token_files, toxicity, warc,
+    chunk_dedup, embedding_links, fertility_rules, language_mixture, packing, personal_data, phrases,
+    simhash_groups, source_mixing, token_files, toxicity, warc, word_runs,
 )
 from versionmart.sources.workdir import work_root
 
@@ -100,3 +100,43 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the kinds that need no context, and
+    all spans as kind:start:end."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"), "spans")
+    certain = F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN))
+    found = found.select("doc_id", "spans", certain.alias("certain"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.CERTAIN), F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"),
+        F.transform("spans", lambda s: s["score"]).alias("scores"),
+    )
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """How each document repeats itself: the number of its runs, the run with most
+    repeats for its length, and digests of all runs and of the text without them."""
+    found = word_runs.find_repetition(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    # The first of equals stays, which starts first and has the smallest period.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r
+    ).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words go together most."""
+    return phrases.find_collocations(_table(spark, folder, "documents"))
