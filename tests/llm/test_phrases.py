@@ -39,7 +39,7 @@ def test_collocations_equal_plain_counts(spark, odd_docs, monkeypatch):
     rows += [("en", f"The Ing, said {'new york city hall ' * (k % 3)}\x85 É {prose(k % 5, 60)}. New  York\tcity") for k in range(90)]
     rows += [(None, "der die das! der die das ß")] * 12 + [("de", "...,,,"), ("en", "x")]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(4)
-    for words in (500_000, 300):  # one index for each task, and many
+    for words in (200_000, 300):  # one index for each task, and many
         monkeypatch.setattr(phrases, "SHARD_WORDS", words)
         for least, top in ((10, 40), (3, 2_000)):
             got = sorted(tuple(r) for r in find_collocations(docs, least, top).collect())

@@ -1,6 +1,6 @@
 """Collocations: phrases whose words go together more than their parts suggest.
 
-Each task indexes the texts it reads, half a million words at a time, with the
+Each task indexes the texts it reads, 200,000 words at a time, with the
 Burrows-Wheeler transform of the word numbers, once for each direction.  All phrases
 with the same words lie in one interval of the sorted texts.  Extending an interval by
 the words before or after it gives every longer phrase with its count, down to
@@ -32,7 +32,7 @@ ABSORBED = 80
 TOP = 2_000
 UNKNOWN = "und"
 #: Words that are indexed together; bounds a task's memory.
-SHARD_WORDS = 500_000
+SHARD_WORDS = 200_000
 #: Bits of the table of common pairs.
 TABLE_BITS = 1 << 26
 _HASH_SEED = 42
@@ -89,21 +89,35 @@ class PhraseIndex:
         near, far = side.place[at], far[parent] + new - begin[parent]
         words = np.vstack([added, words[:, parent]] if leftwards else [words[:, parent], added])
         found = (words, near, far, size) if leftwards else (words, far, near, size)
-        return _where(found, added != 0)
+        return tuple(x[..., added != 0] for x in found)
 
 
-def _where(phrases: tuple, keep: np.ndarray) -> tuple:
-    return tuple(x[..., keep] for x in phrases)
+def _table_bit(lang: Column, first: Column, second: Column) -> Column:
+    """The table's bit for a pair of words.  _likely_pairs takes the same."""
+    mixed = F.xxhash64(first).bitwiseXOR(F.shiftrightunsigned(F.xxhash64(second), 1))
+    return F.pmod(mixed.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(lang), 2)), F.lit(TABLE_BITS))
 
 
-def _pair_hash(lang: Column, phrase: Column) -> Column:
-    """Spark's hash of a language and a pair; _hashes gives the same."""
-    return F.xxhash64(lang, phrase)
+def _likely_pairs(table: np.ndarray, lang: str, names: list[bytes], text: np.ndarray) -> np.ndarray:
+    """Whether each word and the next may be a common pair."""
+    word = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) for w in names), np.uint64, len(names))
+    language = xxhash.xxh64_intdigest(lang.encode(), _HASH_SEED) >> 2
+    bit = (word[text[:-1]] ^ (word[text[1:]] >> np.uint64(1)) ^ np.uint64(language)) % np.uint64(TABLE_BITS)
+    likely = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+    return np.append(likely & (text[:-1] > 0) & (text[1:] > 0), False)
 
 
-def _hashes(lang: str, phrases: pa.Array) -> np.ndarray:
-    seed, digest = xxhash.xxh64_intdigest(lang.encode(), _HASH_SEED), xxhash.xxh64_intdigest
-    return np.fromiter((digest(p, seed) for p in phrases.to_pylist()), np.uint64, len(phrases))
+def _stretches(text: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The stretches of three words or more in which each is linked to the next, with 0
+    around them."""
+    both = linked & np.append(linked[1:], False)
+    kept = both.copy()
+    kept[1:] |= both[:-1]
+    kept[2:] |= both[:-2]
+    text, linked = text[kept], linked[kept]
+    found = np.zeros(1 + len(text) + int((~linked).sum()), np.int64)
+    found[1 + np.arange(len(text)) + np.cumsum(~linked) - ~linked] = text
+    return found
 
 
 def count_phrases(docs: DataFrame, common: np.ndarray | None = None) -> DataFrame:
@@ -118,44 +132,37 @@ def count_phrases(docs: DataFrame, common: np.ndarray | None = None) -> DataFram
         text = coded.indices.to_numpy().astype(np.int64)  # a full stop comes first, so it is 0
         names = coded.dictionary
 
-        def spelled(phrases: tuple) -> pa.Array:
-            return pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in phrases[0]), b" ")
-
         def rows(phrases: tuple) -> pa.RecordBatch:
             size = len(phrases[3])
+            spelled = pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in phrases[0]), b" ")
             return pa.record_batch({
-                "lang": pa.array([lang] * size, pa.string()), "words": pa.array(np.full(size, len(phrases[0]), np.int32)),
-                "phrase": spelled(phrases).cast(pa.string()), "n": phrases[3],
+                "lang": pa.array([lang] * size, pa.string()),
+                "words": pa.array(np.full(size, len(phrases[0]), np.int32)),
+                "phrase": spelled.cast(pa.string()), "n": phrases[3],
             })
 
+        if shared is not None:
+            text = _stretches(text, _likely_pairs(shared.value, lang, names.to_pylist(), text))
         if not text.any():
             return
         found = PhraseIndex(text, 2 if shared is None else LONGEST)
-        pairs = found.extend(found.words, leftwards=True)
+        phrases = found.extend(found.words, leftwards=True)
         if shared is None:
             total = [[lang], np.zeros(1, np.int32), [""], [int(found.words[3].sum())]]
             yield pa.record_batch([pa.array(x) for x in total], ["lang", "words", "phrase", "n"])
             yield rows(found.words)
-            yield rows(pairs)
+            yield rows(phrases)
             return
-        bit = _hashes(lang, spelled(pairs)) % np.uint64(TABLE_BITS)
-        pairs = _where(pairs, (shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1)
-        likely = np.sort(pairs[0][0] * found.many + pairs[0][1])
-        phrases = pairs
         for size in range(3, LONGEST + 1):
-            leftwards = size % 2 == 0
-            phrases = found.extend(phrases, leftwards)
-            if not len(phrases[3]):
-                return
-            a, b = phrases[0][:2] if leftwards else phrases[0][-2:]
-            pair = a * found.many + b
-            phrases = _where(phrases, likely[np.minimum(np.searchsorted(likely, pair), len(likely) - 1)] == pair)
+            phrases = found.extend(phrases, leftwards=size % 2 == 0)
             yield rows(phrases)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
         size: dict[str, int] = {}
         for batch in batches:
+            # Arrow keeps the memory of earlier batches.
+            pa.default_memory_pool().release_unused()
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 line = text.as_py().encode("utf-8", "replace").translate(_PIECES)
                 held.setdefault(lang, []).append(line)
@@ -172,7 +179,8 @@ def count_phrases(docs: DataFrame, common: np.ndarray | None = None) -> DataFram
 
 def _common_pairs(pairs: DataFrame) -> np.ndarray:
     """A bit table with the bits of all given pairs set."""
-    bit = F.pmod(_pair_hash(F.col("lang"), F.col("phrase")), F.lit(TABLE_BITS))
+    words = F.split("phrase", " ")
+    bit = _table_bit(F.col("lang"), words[0], words[1])
     cells = pairs.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")
     ).toPandas()
