@@ -15,11 +15,13 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
 #: Pieces that the tokenizers below never merge across: both of their split
 #: patterns cut before white space, and after letters that white space or plain
 #: punctuation follows.
-_PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)])|\s*\S+|\s+")
+_PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)&*#$%])|\s*\S+|\s+")
 #: Python and the tokenizers disagree on whether these are white space.
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
-#: Words kept in memory; a full table loses the half that came last.
-_MOST_WORDS = 300_000
+#: Words kept in memory that came up in two texts; a full table loses the half that came last.
+_MOST_WORDS = 150_000
+#: Words kept in memory that came up in one text so far; the oldest half goes first.
+_MOST_NEW = 100_000
 #: New words that are encoded in one go; bounds what the tokenizer holds for them.
 _AT_ONCE = 1_000
 
@@ -41,45 +43,60 @@ class WordwiseEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Half of all words never come again, so they are kept apart.
         self.known: dict[str, bytes] = {}
+        self.once: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+    def _ids(self, text: str) -> bytes:
+        # For one text, and even for a few, this is ten times faster than a batch call.
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Adds pieces to the known ones.  Those of a space and letters go to the
-        tokenizer as one text, which costs less than a call's overhead for each."""
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece.  Those of a space and letters go to the tokenizer as
+        one text, which costs less than a call's overhead for each."""
         words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
         line = self.tokenizer.encode("".join(words), add_special_tokens=False)
         ids = np.array(line.ids, "<u4").tobytes()
         ends = [*(4 * np.flatnonzero(np.diff(line.word_ids)) + 4).tolist(), len(ids)] if ids else []
+        found = {}
         # Every piece is a word at least, so equal numbers mean one word each.
         if len(ends) == len(words):
-            self.known.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
-            pieces = [p for p in pieces if p not in self.known]
-        self.known.update(zip(pieces, self._ids(pieces)))
+            found = dict(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            pieces = [p for p in pieces if p not in found]
+        found.update((p, self._ids(p)) for p in pieces)
+        return found
+
+    def _look_up(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces that are not known yet."""
+        once = self.once
+        found = {p: once.pop(p) for p in pieces & once.keys()}
+        if len(self.known) + len(found) > _MOST_WORDS:
+            # Common words turn up early, so the first half is worth the most.
+            self.known = dict(islice(self.known.items(), _MOST_WORDS // 2))
+        self.known.update(found)
+        new = list(pieces - found.keys())
+        if len(once) + len(new) > _MOST_NEW:
+            self.once = once = dict(islice(once.items(), len(once) // 2, None))
+        for at in range(0, len(new), _AT_ONCE):
+            ids = self._encode_new(new[at : at + _AT_ONCE])
+            found.update(ids)
+            # Very long words would fill the memory and don't come again.
+            once.update((p, x) for p, x in ids.items() if len(p) <= 100)
+        return found
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _UNSURE.search(text):
-            return self._ids([text])[0]
-        pieces, known = _PIECES.findall(text), self.known
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) + len(new) > _MOST_WORDS:
-                # Common words turn up early, so the first half is worth the most.
-                known = self.known = dict(islice(known.items(), _MOST_WORDS // 2))
-                new = list({p for p in pieces if p not in known})
-            for at in range(0, len(new), _AT_ONCE):
-                self._learn(new[at : at + _AT_ONCE])
-        ids = b"".join([known[p] for p in pieces])
-        # Very long words would fill the memory and don't come again.
-        for p in new:
-            if len(p) > 100:
-                del known[p]
-        return ids
+            return self._ids(text)
+        pieces = _PIECES.findall(text)
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            gaps = [i for i, x in enumerate(ids) if x is None]
+            found = self._look_up({pieces[i] for i in gaps})
+            for i in gaps:
+                ids[i] = found[pieces[i]]
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=4)
