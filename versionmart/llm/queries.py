@@ -82,6 +82,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").withColumn("held_out", _held_out(5, 0))
     labels = _table(spark, folder, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # The sample is bounded, so the labels go to the texts and no text is shuffled.
+    labels = F.broadcast(toxicity.sample_labelled(labels.where(~_held_out(5, 0))))
     model = toxicity.fit_toxicity(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
     found = toxicity.score_toxicity(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")

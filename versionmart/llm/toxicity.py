@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that the model learns from: about so many at most.
 MOST_LABELLED = 40_000
-MOST_TERMS = 2_000
 LEAST_DOCUMENTS = 4
 #: How much likelier a term is in toxic documents than in others.
 LEAST_RATIO = 8.0
@@ -164,15 +163,22 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return weights
 
 
+def sample_labelled(rows: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """About ``most`` of the rows, chosen by a hash of doc_id; all of them if there are no
+    more.  Taken from the labels alone, it is small enough to send to every task."""
+    count = rows.count()
+    if count <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * most / count))
+
+
 def fit_toxicity(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel:
     """Learns from doc_id, text and toxic (0 or 1; rows with another value or
     without an id are left out) of about ``most`` rows, chosen by a hash of
     doc_id.  Terms come from half of these and weights from the other half, so
     the weights are not fooled by words that only one group of copies holds."""
     rows = labelled.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "text", "toxic")
-    count = rows.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    rows = rows.where(share < int(1_000_000 * min(1, most / max(1, count)))) if count > most else rows
+    rows = sample_labelled(rows, most)
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +198,7 @@ def fit_toxicity(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityMode
     ratio = ((F.col("t") + 0.5) / (all_toxic + 1)) / ((F.col("n") + 0.5) / (all_other + 1))
     terms = (
         words.where(F.col("word") != "").where(F.col("t") >= LEAST_DOCUMENTS).withColumn("ratio", ratio)
-        .where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc(F.col("t") * F.log("ratio")), "word").limit(MOST_TERMS)
+        .where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc(F.col("t") * F.log("ratio")), "word")
         .toPandas()
     )
     model = ToxicityModel(terms["word"].tolist(), np.log(terms["ratio"].to_numpy(np.float64)))
