@@ -9,8 +9,9 @@ bits.  All pairs of fingerprints within a bit distance are found exactly:
   small a radius vantage points separate well.
 * For each part a vantage-point tree splits the part's 65,536 values by their
   distance from chosen points into shards.  A fingerprint lives in one shard
-  and is also looked up in every shard that the triangle inequality cannot
-  rule out for its radius.
+  and is also looked up in every later shard that holds a value within its
+  radius, so each pair meets once and the lookups of a fingerprint are bounded
+  by the values so near, however many shards there are.
 * Each shard goes on splitting by vantage points in memory, down to small
   blocks whose pairs are compared over all 64 bits.
 
@@ -38,6 +39,8 @@ PART_BITS = 16
 HASH_SEED = 42
 #: Fingerprints that a shard should hold; its lookups come on top.
 SHARD_ROWS = 50_000
+#: Levels of the tree at least, so that small and large tables are treated alike.
+LEAST_LEVELS = 6
 #: Fingerprints looked up by one task at most, whatever the shard's size.
 TASK_ROWS = 400_000
 #: Blocks of so many fingerprints are compared directly.
@@ -81,30 +84,34 @@ def _distance(values: np.ndarray, point: int) -> np.ndarray:
     return np.bitwise_count(values ^ values.dtype.type(point))
 
 
-def shard_tree(levels: int, radius: int, seed: int = 7) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A vantage-point tree over all values of a part.
-
-    Returns each value's own shard, and for each shard all values that must be
-    looked up there because a value within ``radius`` may live in it.
-    """
+def shard_tree(levels: int, seed: int = 7) -> np.ndarray:
+    """The shard of every value of a part, by a vantage-point tree over these."""
     home = np.zeros(1 << PART_BITS, np.int32)
-    lookups: list[np.ndarray] = []
+    shards = 0
     pick = np.random.default_rng(seed)
-    every = np.arange(1 << PART_BITS, dtype=np.uint16)
-    todo = [(every, every, levels)]
+    todo = [(np.arange(1 << PART_BITS, dtype=np.uint16), levels)]
     while todo:
-        own, near, left = todo.pop()
-        point = int(pick.choice(own))
-        far = _distance(own, point)
-        middle = int(np.median(far))
-        if left == 0 or not (far > middle).any():
-            home[own] = len(lookups)
-            lookups.append(near)
+        own, left = todo.pop()
+        far = _distance(own, int(pick.choice(own)))
+        inner = far <= int(np.median(far))
+        if left == 0 or inner.all():
+            home[own] = shards
+            shards += 1
             continue
-        at = _distance(near, point).astype(np.int32)
-        todo.append((own[far <= middle], near[at <= middle + radius], left - 1))
-        todo.append((own[far > middle], near[at > middle - radius], left - 1))
-    return home, lookups
+        todo.append((own[inner], left - 1))
+        todo.append((own[~inner], left - 1))
+    return home
+
+
+def shard_lookups(home: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards in which each value of a part is needed: its own and the later ones that
+    hold a value within ``radius``.  Returns them in the order of the values, and where
+    those of each value begin."""
+    values = np.arange(1 << PART_BITS, dtype=np.uint16)
+    near = values[np.bitwise_count(values) <= radius]
+    shard = np.sort(np.maximum(home[values[:, None] ^ near], home[:, None]), axis=1)
+    kept = np.diff(shard, axis=1, prepend=-1) != 0
+    return shard[kept], np.concatenate([[0], np.cumsum(kept.sum(axis=1))])
 
 
 def _search(stored, queries, stored_part, queries_part, radius: int, max_bits: int, fps: np.ndarray, links: Links):
@@ -141,14 +148,10 @@ def fingerprint_links(fps: DataFrame, max_bits: int) -> DataFrame:
     or through others.  ``fps`` has one long column fp without repeats."""
     radius = max_bits // PARTS
     count = fps.count()
-    levels = max(0, math.ceil(math.log2(max(1, count) / SHARD_ROWS)))
-    home, lookups = shard_tree(levels, radius)
-    shards = len(lookups)
-
-    value = np.concatenate(lookups).astype(np.int64)
-    shard = np.repeat(np.arange(shards), [len(x) for x in lookups])
-    order = np.argsort(value, kind="stable")
-    reach, first = shard[order], np.searchsorted(value[order], np.arange((1 << PART_BITS) + 1))
+    levels = max(LEAST_LEVELS, math.ceil(math.log2(max(1, count) / SHARD_ROWS)))
+    home = shard_tree(levels)
+    shards = int(home.max()) + 1
+    reach, first = shard_lookups(home, radius)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
