@@ -24,7 +24,7 @@ def test_languages_and_mixtures(spark):
     assert model.languages == ["de", "en"]
     texts = [(k, prose(500 + k, 40, lang), lang) for k in range(30) for lang in ("en", "de")]
     texts.append((99, prose(900, 150) + " " + prose(901, 50, "de"), "en"))
-    texts += [(100, None, "und"), (101, "", "und"), (102, "12 !? 7", "und")]
+    texts += [(100, None, "und"), (101, "", "und"), (102, "12 !? 7", "und"), (103, "½ ²", "und")]
     rows = identify_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), model).collect()
     assert all(r["language"]["lang_pred"] == r["lang"] for r in rows)
     mixed = next(r["language"]["languages"] for r in rows if r["doc_id"] == 99)

@@ -45,7 +45,8 @@ def trigram_cells(text: str | None) -> np.ndarray:
     """The cell of every trigram of the text's letters in lower case, words
     apart by one space; nothing for a text without letters."""
     line = _OTHER.sub(" ", (text or "").lower()).strip()
-    if not line:
+    # Signs such as fractions and raised digits count as word characters too.
+    if not any(map(str.isalpha, line)):
         return np.empty(0, np.int64)
     x = np.frombuffer(f" {line} ".encode("utf-32-le", "replace"), np.uint32)
     mixed = x[:-2] * np.uint32(0x9E3779B1) + x[1:-1] * np.uint32(0x85EBCA77) + x[2:] * np.uint32(0xC2B2AE3D)
