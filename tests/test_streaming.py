@@ -53,12 +53,12 @@ def test_arrivals_restart_and_quarantine(spark, folder, arrivals):
     first = StreamingHistory(spark, root, f.manifest, f.runs, f.stored_history, f.spec)
     first.run(snapshot_stream(spark, source, files_per_trigger=2), f"{root}/checkpoint")
     again = StreamingHistory(spark, root, f.manifest, f.runs, f.stored_history, f.spec)
-    again.run(snapshot_stream(spark, source, files_per_trigger=2), f"{root}/checkpoint", whole_runs=True)
+    again.run(snapshot_stream(spark, source, files_per_trigger=2), f"{root}/checkpoint", complete=True)
     want = spark_rows(jobs.history_replay(spark, folder).select(*HISTORY_COLUMNS))
     assert spark_rows(again.history.history().select(*HISTORY_COLUMNS)) == want
     judged = [e.run_id for e in again.history.store.entries() if e.run_id is not None]
-    # The last run delivered no rows: it waits for a later delivery.
-    assert len(judged) == len(set(judged)) == len(f.runs) - 1
+    # The last run delivered no rows, so it is refused once all deliveries are in.
+    assert len(judged) == len(set(judged)) == len(f.runs)
     quarantined = again.quarantined()
     expected = jobs.snapshot_quarantine(spark, folder).where(F.col("reason").isin("late", "orphan"))
     assert spark_rows(quarantined) == spark_rows(expected)

@@ -118,29 +118,28 @@ def integrity_issues(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def classify_changes(history: DataFrame, snapshot: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Per key with an open version or a snapshot row: new, changed,
-    unchanged or deleted, the snapshot row's hash and the number of open
-    versions.  One shuffle: open versions are folded per key and joined to
-    the snapshot keys."""
+    """Per snapshot row (rows equal in key and hash count once): whether its key has no open
+    version (new), one with its hash (unchanged) or only others (changed); and per key with
+    open versions but no snapshot row: deleted.  With the row's hash and the key's number of
+    open versions.
+
+    Open versions are folded per key before they meet the snapshot, in one shuffle on the
+    key.  Rows without a key match nothing and are new."""
     key, h = spec.key, spec.hash_key
-    opened = current_versions(history, spec)
-    snap = snapshot.select(key, F.col(h).alias("_snap_hash")).dropDuplicates([key])
-    per_key = (
-        opened.join(snap, key, "full_outer")
-        .groupBy(key)
-        .agg(
-            F.count(h).alias("open_versions"),
-            F.max(F.when(F.col(h) == F.col("_snap_hash"), 1)).alias("_match"),
-            F.first("_snap_hash", ignorenulls=True).alias("hash_key"),
-        )
+    opened = current_versions(history, spec).groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_open"), F.collect_set(h).alias("_hashes")
     )
+    snap = snapshot.select(key, h).distinct()
+    both = snap.join(opened, F.col(key) == F.col("_key"), "full_outer")
     change = (
-        F.when(F.col("hash_key").isNull(), F.lit("deleted"))
-        .when(F.col("open_versions") == 0, F.lit("new"))
-        .when(F.col("_match") == 1, F.lit("unchanged"))
+        F.when(F.col(h).isNull(), F.lit("deleted"))
+        .when(F.col("_open").isNull(), F.lit("new"))
+        .when(F.array_contains("_hashes", F.col(h)), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    return per_key.select(key, change.alias("change"), "hash_key", "open_versions")
+    return both.select(
+        F.coalesce(key, "_key").alias(key), change.alias("change"), h, F.coalesce("_open", F.lit(0)).alias("open_versions")
+    )
 
 
 def row_differences(left: DataFrame, right: DataFrame, columns: list[str], left_label: str, right_label: str) -> DataFrame:

@@ -83,3 +83,20 @@ def cosmetic_equal(old: pd.Series, new: pd.Series) -> pd.Series:
         for a, b in zip(old.where(old.notna(), None), new.where(new.notna(), None))
     ]
     return pd.Series(out, dtype=bool)
+
+
+@F.pandas_udf(T.StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(_fold)
+
+
+def with_mailbox(rows: DataFrame, email: str = "email") -> DataFrame:
+    """``rows`` with the mailbox their ``email`` names, which case, outer white space and
+    Unicode composition don't change.  Rows whose mailbox is missing or empty are left out.
+    Only texts that are not plain ASCII pass through Python."""
+    ascii_only = F.col(email).rlike(r"^\p{ASCII}*$")
+    plain = F.lower(F.regexp_replace(email, r"^[\x09-\x0D\x1C-\x20]+|[\x09-\x0D\x1C-\x20]+$", ""))
+    both = rows.where(ascii_only).withColumn("mailbox", plain).unionByName(
+        rows.where(~ascii_only).withColumn("mailbox", _folded(email))
+    )
+    return both.where("mailbox != ''")

@@ -37,6 +37,22 @@ def snapshot_rows(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec)
     return on_time.select(*cols).dropDuplicates(cols)
 
 
+def snapshot_rows_with_late(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each run's snapshot, completed by a late row for every key that has none on time:
+    the one delivered last, and of several the one with the smallest hash."""
+    on_time = snapshot_rows(delivered, manifest, spec)
+    late = delivered.join(_manifest_times(manifest), "run_id", "inner").where(
+        (F.col("delivered_at") > F.col("run_ts")) & F.col(spec.key).isNotNull()
+    )
+    last = Window.partitionBy(spec.run_id, spec.key).orderBy(F.desc("delivered_at"), "_hash")
+    chosen = (
+        late.join(on_time.select(spec.run_id, spec.key), [spec.run_id, spec.key], "left_anti")
+        .withColumn("_hash", row_hash(late, spec.tracked)).withColumn("_place", F.row_number().over(last))
+        .where("_place = 1")
+    )
+    return on_time.unionByName(chosen.select(*on_time.columns))
+
+
 def run_snapshot(delivered: DataFrame, run_id: int, run_ts, spec: HistorySpec) -> DataFrame:
     """Snapshot rows of one run (not yet deduplicated): the run filter and
     the clock are literals, so both reach the Parquet scan."""

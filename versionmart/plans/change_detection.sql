@@ -7,20 +7,12 @@ snap AS (
   WHERE s.delivered_at <= r.run_ts
 ),
 hashed AS (SELECT entity_id, sha256(concat_ws('|DM_NULL_SEPERATOR|', coalesce(CAST(entity_id AS VARCHAR), 'NULL'), coalesce(email, 'NULL'), coalesce(status, 'NULL'), coalesce(route_category, 'NULL'), coalesce(phone_type, 'NULL'), coalesce(ping_result, 'NULL'), coalesce(CASE WHEN strftime(ping_ts, '%f') = '000000' THEN strftime(ping_ts, '%Y-%m-%d %H:%M:%S') ELSE strftime(ping_ts, '%Y-%m-%d %H:%M:%S.%f') END, 'NULL'), coalesce(CAST(is_marketable AS VARCHAR), 'NULL'), coalesce(CAST(is_existing_customer AS VARCHAR), 'NULL'), coalesce(CAST(is_blacklisted AS VARCHAR), 'NULL'), coalesce(address_class, 'NULL'), coalesce(CAST(is_public AS VARCHAR), 'NULL'))) AS hash_key FROM snap),
-accepted AS (
-  SELECT count(*) > 0 AND count(*) FILTER (WHERE entity_id IS NULL) = 0
-         AND count(*) = count(DISTINCT entity_id) AS ok
-  FROM snap
-),
-opened AS (SELECT DISTINCT * FROM contact_history WHERE valid_to IS NULL),
-per_key AS (
-  SELECT coalesce(o.entity_id, s.entity_id) AS entity_id, s.hash_key AS snap_hash,
-         count(o.hash_key) AS open_versions, max(CASE WHEN o.hash_key = s.hash_key THEN 1 END) AS matched
-  FROM opened o FULL OUTER JOIN hashed s ON o.entity_id = s.entity_id
-  GROUP BY 1, 2
+opened AS (
+  SELECT entity_id, count(*) AS open_versions, list(hash_key) AS hashes
+  FROM (SELECT DISTINCT entity_id, hash_key, valid_from FROM contact_history WHERE valid_to IS NULL) GROUP BY entity_id
 )
-SELECT entity_id,
-       CASE WHEN snap_hash IS NULL THEN 'deleted' WHEN open_versions = 0 THEN 'new'
-            WHEN matched = 1 THEN 'unchanged' ELSE 'changed' END AS change,
-       snap_hash AS hash_key, CAST(open_versions AS BIGINT) AS open_versions
-FROM per_key WHERE (SELECT ok FROM accepted)
+SELECT coalesce(s.entity_id, o.entity_id) AS entity_id,
+       CASE WHEN s.hash_key IS NULL THEN 'deleted' WHEN o.open_versions IS NULL THEN 'new'
+            WHEN list_contains(o.hashes, s.hash_key) THEN 'unchanged' ELSE 'changed' END AS change,
+       s.hash_key, CAST(coalesce(o.open_versions, 0) AS BIGINT) AS open_versions
+FROM (SELECT DISTINCT entity_id, hash_key FROM hashed) s FULL OUTER JOIN opened o ON s.entity_id = o.entity_id

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
-from versionmart.operators.snapshot import snapshot_rows, validate
+from versionmart.operators.snapshot import snapshot_rows, snapshot_rows_with_late, validate
 from versionmart.sources.tables import manifest_frame, read_history, read_manifest, read_snapshot
 from versionmart.sources.workdir import work_root
 
@@ -83,8 +83,17 @@ class DataFolder:
         return f"{_state_home(self.spark, self.folder, self.spec)}/{self.tag}/{name}"
 
 
+class LateRowsFolder(DataFolder):
+    """The same inputs, with late rows in the snapshots of runs that lack their keys.  Whether a
+    run may be applied is still judged by the rows that came on time."""
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return snapshot_rows_with_late(self.delivered, self.manifest, self.spec)
+
+
 #: Part of every state folder's name; raise it when the stored layout changes.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 _FOLDERS: dict[tuple[str, str], tuple[set, DataFolder]] = {}
 

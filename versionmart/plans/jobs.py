@@ -23,12 +23,14 @@ from versionmart.operators import inspect as I
 from versionmart.operators import profile as P
 from versionmart.operators import snapshot as S
 from versionmart.operators.mart import build_fact
+from versionmart.operators.repair import clean_timelines, split_same_starts
 from versionmart.plans import chains
 from versionmart.plans import reports as R
-from versionmart.plans.context import DataFolder, data_folder
+from versionmart.plans.context import DataFolder, LateRowsFolder, data_folder
 from versionmart.plans.mart_chain import Mart
+from versionmart.plans.replay import HistoryReplay
 from versionmart.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS
-from versionmart.sources.store import ACCEPTED
+from versionmart.sources.store import ACCEPTED, CLOSE_MONTH, compact_into
 
 # Defaults of the point-in-time and calendar reports.
 AS_OF_INSTANT = dt.datetime(2025, 1, 15, 12, 0, 0)
@@ -136,19 +138,30 @@ def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return I.integrity_issues(f.stored_history, f.spec)
 
 
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history with one clean timeline for each key.
+
+    It is written to a store of its own that runs can go on from, all or nothing;
+    versions that lose to another with the same start are set aside beside it."""
+    f = data_folder(spark, folder)
+    place = f.state_root(f"repaired-{uuid.uuid4().hex}")
+    kept, lost = split_same_starts(f.stored_history, f.spec)
+    lost.write.parquet(f"{place}/set_aside")
+    repaired = HistoryReplay(spark, f"{place}/history", f.spec)
+    repaired.start(clean_timelines(kept, f.spec))
+    return repaired.history().select(*HISTORY_COLUMNS)
+
+
 def _first_snapshot(f: DataFolder) -> DataFrame:
     run = f.runs[0]
     return S.prepare(S.run_snapshot(f.delivered, run.run_id, run.run_ts, f.spec), f.spec)
 
 
 def change_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each key classified for the first run against the stored open
-    versions; a refused snapshot classifies nothing."""
+    """Each snapshot row of the first run, and each key that left, classified against the
+    stored open versions.  Whether the run may be applied is not asked here."""
     f = data_folder(spark, folder)
-    out = I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
-    if S.rejection_reason(f.validation_of([f.runs[0].run_id]).get(f.runs[0].run_id)) is not None:
-        return out.limit(0)
-    return out
+    return I.classify_changes(f.stored_history, _first_snapshot(f), f.spec)
 
 
 # -- history runs ------------------------------------------------------------
@@ -219,6 +232,27 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return R.backfill(data_folder(spark, folder)).select(*HISTORY_COLUMNS)
 
 
+def history_late_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of all accepted runs as it would be had late rows come on time.
+
+    A late row counts where its key has no row on time in that run.  The versions that
+    were added, removed or given another end are written beside the history."""
+    f = data_folder(spark, folder)
+    place = f.state_root(f"late-correction-{uuid.uuid4().hex}")
+    R.backfill(LateRowsFolder(spark, folder, f.spec)).write.parquet(f"{place}/history")
+    corrected = spark.read.parquet(f"{place}/history").select(*HISTORY_COLUMNS)
+    R.version_changes(R.backfill(f), corrected, f.spec).write.parquet(f"{place}/changes")
+    return corrected
+
+
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed history in a compacted store of its own: every row in its files, with the
+    month in which it closed."""
+    f, replay = _legacy(spark, folder)
+    store = compact_into(replay.store, f.state_root(f"compacted-{replay.store.entries()[-1].seq}"))
+    return store.rows([store.state().last.attempt], H.OPEN_CHANGES + H.CLOSED_CHANGES).select(*HISTORY_COLUMNS, CLOSE_MONTH)
+
+
 def run_schedule_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's clock values and whether the replay applied it, and why not."""
     replay = chains.legacy_chain(data_folder(spark, folder))
@@ -437,6 +471,11 @@ def marketable_contacts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.marketable_per_day(_mart(spark, folder), *MARKETABLE_DAYS)
 
 
+def campaign_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each mailbox that a campaign may write to."""
+    return R.campaign_contacts(_mart(spark, folder))
+
+
 def fact_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return R.fact_as_of(_mart(spark, folder), FACT_AS_OF_INSTANT)
 
@@ -472,5 +511,5 @@ def history_stream(spark: SparkSession, folder: str) -> DataFrame:
     f = data_folder(spark, folder)
     root = f.state_root("history-stream")
     job = StreamingHistory(spark, root, f.manifest, f.runs, f.stored_history, f.spec)
-    job.run(_stream_source(f), f"{root}/checkpoint", whole_runs=True)
+    job.run(_stream_source(f), f"{root}/checkpoint", complete=True)
     return job.history.history().select(*HISTORY_COLUMNS)

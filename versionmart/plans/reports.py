@@ -21,6 +21,7 @@ from versionmart.functions.temporal import ntz, covered_day_bounds, run_clock
 from versionmart.operators import history as H
 from versionmart.operators.history import clock_refusal
 from versionmart.operators.inspect import as_of
+from versionmart.operators.profile import with_mailbox
 from versionmart.operators.snapshot import prepare, rejection_reason
 from versionmart.plans.context import DataFolder
 from versionmart.plans.replay import HistoryReplay
@@ -472,7 +473,33 @@ def backfill(folder: DataFolder) -> DataFrame:
     return H.backfill(snap, frame, len(runs), clocks[-1].purge_cutoff, spec)
 
 
+def version_changes(before: DataFrame, after: DataFrame, spec: HistorySpec) -> DataFrame:
+    """How one history differs from another: versions that were added, removed or changed (in
+    their end), with the old and the new end."""
+    names = [*spec.version_key, spec.hash_key]
+    old = before.select(*names, F.col(spec.valid_to).alias("old_valid_to"), F.lit(True).alias("_old"))
+    new = after.select(*names, F.col(spec.valid_to).alias("new_valid_to"), F.lit(True).alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+        .when(~F.col("old_valid_to").eqNullSafe(F.col("new_valid_to")), "changed")
+    )
+    both = old.join(new, names, "full_outer").withColumn("change", change)
+    return both.where("change is not null").select(*names, "change", "old_valid_to", "new_valid_to")
+
+
 # -- the mart --------------------------------------------------------------
+def campaign_contacts(mart) -> DataFrame:
+    """Mailboxes with a marketable current record and no blacklisted one, with the number of
+    their current records and the smallest key among the marketable ones."""
+    current = mart.fact().where("valid_to is null").select("entity_id", "is_marketable", "is_blacklisted")
+    reached = current.join(with_mailbox(mart.customers()).select("entity_id", "mailbox"), "entity_id")
+    return reached.groupBy("mailbox").agg(
+        F.min(F.when(F.col("is_marketable") == 1, F.col("entity_id"))).alias("entity_id"),
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("is_blacklisted") == 1, 1)).alias("_barred"),
+    ).where("entity_id is not null and _barred = 0").drop("_barred")
+
+
 def extended_dimensions(mart) -> DataFrame:
     """Lookup and ping members after every accepted run, where values first
     seen in a run's new versions are added after the current maximum id.

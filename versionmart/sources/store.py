@@ -2,7 +2,7 @@
 
 Layout under the store's root:
 
-  data/attempt=<seq>-<id>/change=<kept|inserted|superseded|deleted|closed>/
+  data/attempt=<seq>-<id>/change=<kept|inserted|superseded|deleted|closed>/close_month=<yyyy-mm>/
   _log/   one JSON record per judged run (accepted or rejected)
 
 Each run writes its output once, into a fresh attempt partition, and is
@@ -14,15 +14,19 @@ written by run k plus the closed rows written by runs 0..k, less the rows
 past run k's purge cutoff.  Only open rows are rewritten per run, which is
 what keeps a daily run proportional to the live records rather than to the
 whole history.
+
+After many runs a store has many small partitions and rows that no reader wants any
+more.  ``compact_into`` writes what it holds now to a new store, with one partition for
+each month in which rows closed, that later runs go on from.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +61,11 @@ LOG_SCHEMA = T.StructType([
 LOG_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 ACCEPTED, REJECTED, BASE = "accepted", "rejected", "base"
+#: A run whose rows are part of a compacted store's base.
+MERGED = "merged"
+
+#: Month in which a row closed, as yyyy-mm; NULL for open rows.
+CLOSE_MONTH = "close_month"
 
 # Committed log records per store root, as read or written by this process.
 # A store has one writer; records are immutable once committed.
@@ -82,6 +91,11 @@ class LogEntry:
     bound_to: dt.datetime | None
 
 
+def close_month(valid_to: Column) -> Column:
+    # As text, because formatting a time may shift it with the session time zone.
+    return F.substring(valid_to.cast("string"), 1, 7)
+
+
 def new_attempt(seq: int) -> str:
     return f"{seq:06d}-{uuid.uuid4().hex[:12]}"
 
@@ -97,10 +111,14 @@ class VersionStore:
         self.data_path = f"{self.root}/data"
         self.log_path = f"{self.root}/_log"
         self._stored_schema = T.StructType(
-            schema.fields + [T.StructField("attempt", T.StringType()), T.StructField("change", T.StringType())]
+            schema.fields + [T.StructField(c, T.StringType()) for c in ("attempt", "change", CLOSE_MONTH)]
         )
 
     # -- the log ---------------------------------------------------------
+    def reread(self) -> None:
+        """Forgets what this process knows of the log, as another may have gone on since."""
+        _LOG_CACHE.pop(self.root, None)
+
     def entries(self) -> list[LogEntry]:
         """Committed records in order; a record appended twice counts once."""
         if self.root in _LOG_CACHE:
@@ -125,13 +143,14 @@ class VersionStore:
     def accepted(self) -> list[LogEntry]:
         return [e for e in self.entries() if e.status in (ACCEPTED, BASE)]
 
-    def commit(self, entry: LogEntry) -> None:
-        record = dict(entry.__dict__, committed_at=dt.datetime.now())
-        row = tuple(record[f.name] for f in LOG_SCHEMA.fields)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").options(**LOG_FORMAT).json(self.log_path)
+    def commit(self, *entries: LogEntry) -> None:
+        """Appends records to the log, all or none of them."""
+        records = [dict(e.__dict__, committed_at=dt.datetime.now()) for e in entries]
+        rows = [tuple(r[f.name] for f in LOG_SCHEMA.fields) for r in records]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").options(**LOG_FORMAT).json(self.log_path)
         known = self.entries()
-        if all(e.seq != entry.seq for e in known):
-            _LOG_CACHE[self.root] = sorted(known + [entry], key=lambda e: e.seq)
+        new = [e for e in entries if all(k.seq != e.seq for k in known)]
+        _LOG_CACHE[self.root] = sorted(known + new, key=lambda e: e.seq)
 
     # -- data ------------------------------------------------------------
     def write(self, seq: int, rows: DataFrame, attempt: str | None = None) -> tuple[str, dict[str, int]]:
@@ -146,16 +165,17 @@ class VersionStore:
             seen, *[F.count(F.when(F.col("change") == c, 1)).alias(c) for c in changes]
         )
         (
-            counted.withColumn("attempt", F.lit(attempt))
+            counted.withColumn("attempt", F.lit(attempt)).withColumn(CLOSE_MONTH, close_month(F.col(self.valid_to)))
             .write.mode("append")
-            .partitionBy("attempt", "change")
+            .partitionBy("attempt", "change", CLOSE_MONTH)
             .parquet(self.data_path)
         )
         counts = {k: int(v) for k, v in seen.get.items()}
         if not any(counts.values()):
             # An attempt without rows has a folder too, so a missing one is an error.
             empty = self.spark.createDataFrame([], self.schema)
-            empty.write.mode("append").parquet(f"{self.data_path}/attempt={attempt}/change={KEPT_}")
+            folder = f"{self.data_path}/attempt={attempt}/change={KEPT_}/{CLOSE_MONTH}=__HIVE_DEFAULT_PARTITION__"
+            empty.write.mode("append").parquet(folder)
         return attempt, counts
 
     def rows(self, attempts: list[str], changes: tuple[str, ...]) -> DataFrame:
@@ -201,9 +221,36 @@ class StoreState:
     def frame(self) -> DataFrame:
         """All rows as of this run, purged with its cutoff."""
         cols = [f.name for f in self.store.schema.fields]
-        both = self.open_rows().unionByName(self.closed_rows()).select(*cols)
+        both = self.open_rows().unionByName(self.closed_rows())
         last = self.last
-        if last is None or last.purge_cutoff is None:
-            return both
-        vt = F.col(self.store.valid_to)
-        return both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))
+        if last is not None and last.purge_cutoff is not None:
+            vt, month = F.col(self.store.valid_to), F.col(CLOSE_MONTH)
+            # The month says the same more roughly, and keeps whole partitions from being read.
+            both = both.where(month.isNull() | (month >= f"{last.purge_cutoff:%Y-%m}"))
+            both = both.where(vt.isNull() | (vt > ntz(last.purge_cutoff)))
+        return both.select(*cols)
+
+
+def compact_into(source: VersionStore, root: str) -> VersionStore:
+    """Writes what ``source`` holds now to a store in the new folder ``root``.
+
+    Closed rows lie in one partition for each month and open ones in another, with as
+    many files as their size asks for.  Expired rows and earlier copies of rows are left
+    behind with the old store.  The runs judged so far stay judged, so later runs give the
+    same table as they would have in the old store.  The log is written last and in one
+    go: a store that was stopped half-way is empty, and a finished one is not written again.
+    """
+    made = VersionStore(source.spark, root, source.schema, source.valid_to)
+    if made.entries():
+        return made
+    judged, last = source.entries(), source.state().last
+    vt = F.col(source.valid_to)
+    rows = source.state().frame().withColumn("change", F.when(vt.isNull(), KEPT_).otherwise(CLOSED_))
+    rows = rows.withColumn(CLOSE_MONTH, close_month(vt)).hint("rebalance", "change", CLOSE_MONTH)
+    seq = judged[-1].seq + 1
+    attempt, counts = made.write(seq, rows)
+    merged = [replace(e, attempt=None, status=MERGED if e.status == ACCEPTED else e.status) for e in judged if e.run_id]
+    base = LogEntry(seq, None, attempt, BASE, None, None, None, last.purge_cutoff, 0, 0, 0, 0, counts[KEPT_],
+                    last.bound_from, last.bound_to)
+    made.commit(*merged, base)
+    return made

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -20,7 +21,8 @@ class SchemaMismatchError(ValueError):
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads Parquet at `path` with the declared schema.  The files' schemas are
     merged, so a column must have the declared type in every file that carries
-    it; a mismatch is refused instead of being coerced or filled with NULLs."""
+    it, and each file must have every column; a mismatch is refused instead of being
+    coerced or filled with NULLs."""
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     except (PySparkException, Py4JJavaError) as error:
@@ -36,7 +38,29 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             problems.append(f"{f.name} is {found[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    _check_files(spark, rows.inputFiles(), {f.name for f in schema.fields})
+    return rows
+
+
+#: Files found to have all columns of a schema; files are never rewritten in place.
+_COMPLETE: set[tuple[str, frozenset]] = set()
+
+
+def _check_files(spark: SparkSession, files: list[str], columns: set[str]) -> None:
+    """Refuses a file that lacks a column which others have.  Only footers are read, of
+    files not seen before, several at a time."""
+    new = [f for f in files if (f, frozenset(columns)) not in _COMPLETE] if len(files) > 1 else []
+
+    def missing(file: str) -> set[str]:
+        own = spark.read.parquet(file)
+        return columns - set(own.columns)
+
+    with ThreadPoolExecutor(16) as pool:
+        for file, lacking in zip(new, pool.map(missing, new)):
+            if lacking:
+                raise SchemaMismatchError(f"{file}: missing column {', '.join(sorted(lacking))}")
+            _COMPLETE.add((file, frozenset(columns)))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -59,10 +83,15 @@ class Run:
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[Run]:
+    """The load runs listed in a file, in the order of runs_in_order."""
+    return runs_in_order(manifest_frame(spark, path))
+
+
+def runs_in_order(manifest: DataFrame) -> list[Run]:
     """The load runs in run_ts order (ties by run_id).  The manifest has one
     row per run and does not grow with the data, so it is planned on the
     driver."""
-    frame = manifest_frame(spark, path).select("run_id", "run_ts")
+    frame = manifest.select("run_id", "run_ts").dropDuplicates(["run_id"])
     return [Run(int(r.run_id), r.run_ts) for r in frame.orderBy("run_ts", "run_id").collect()]
 
 

@@ -6,8 +6,8 @@ on-time row of that run can still come.  Ready runs are applied in run_ts
 order with the replay's rules (validation, clock check, all or nothing, a
 log record per judged run), so a restart neither loses nor repeats a run.
 A run that nothing has been delivered for yet waits, so rows that come with a
-later call are never refused.  A caller whose deliveries hold whole runs says so,
-and the newest delivered run is then applied without waiting for the next one.
+later call are never refused.  A caller who knows that all listed runs have been delivered says
+so; the newest ones are then judged too, and refused as empty if they have no rows.
 """
 
 from __future__ import annotations
@@ -49,10 +49,7 @@ class StreamingHistory(Landing):
         if self.latest_delivery is not None:
             self.apply_ready(self.latest_delivery)
 
-    def run(self, stream: DataFrame, checkpoint: str, whole_runs: bool = False) -> None:
+    def run(self, stream: DataFrame, checkpoint: str, complete: bool = False) -> None:
         super().run(stream, checkpoint)
-        if whole_runs:
-            landed = {r["run_id"] for r in self.landed().select("run_id").distinct().collect()}
-            newest = max((r.run_ts for r in self.runs if r.run_id in landed), default=None)
-            if newest is not None:
-                self.apply_ready(newest + dt.timedelta(microseconds=1))
+        if complete and self.runs:
+            self.apply_ready(max(r.run_ts for r in self.runs) + dt.timedelta(microseconds=1))
