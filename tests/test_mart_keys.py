@@ -1,6 +1,7 @@
 """Key audits find broken keys, and a load that leaves some says so."""
 
 import dataclasses
+import warnings
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -25,6 +26,19 @@ def test_foreign_key_audit_finds_references_without_a_target(spark):
     assert sorted(map(tuple, found.collect())) == [("phone_id", 3, 2), ("route_id", 8, 2)]
 
 
+def test_a_later_load_is_audited_by_itself(spark, data_root, tmp_path, monkeypatch):
+    replay = chains.initial_chain(DataFolder(spark, f"{data_root}/sf0.001"), accepted=2)
+    mart = mart_chain.Mart(spark, str(tmp_path), replay)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", mart_chain.BrokenKeysWarning)
+        mart.sync(1)
+    build = mart_chain.build_fact
+    monkeypatch.setattr(mart_chain, "build_fact", lambda *a: (x := build(*a)).unionByName(x.withColumn("route_id", F.lit(-5))))
+    with pytest.warns(mart_chain.BrokenKeysWarning) as found:
+        mart.sync(2)
+    assert any("repeated" in str(w.message) for w in found) and any("-5" in str(w.message) for w in found)
+
+
 def test_load_reports_a_broken_reference_and_a_lost_change_set(spark, data_root, tmp_path, monkeypatch):
     replay = chains.initial_chain(DataFolder(spark, f"{data_root}/sf0.001"), accepted=2)
     mart = mart_chain.Mart(spark, str(tmp_path), replay)

@@ -99,21 +99,31 @@ class Mart:
     # -- audits ----------------------------------------------------------
     def repeated_keys(self) -> DataFrame:
         """Primary keys of the mart's tables that are repeated or missing."""
+        return C.primary_key_violations(self._keyed_dims() | {"fact": (self.fact(), ["entity_id", "valid_from"])})
+
+    def _keyed_dims(self) -> dict[str, tuple[DataFrame, list[str]]]:
         dims = {f"dim_{n}": (self.dim(n), [f"{n}_id"]) for n in DIM_SCHEMAS}
-        customers = {"dim_customer": (self.customers(), ["entity_id"])}
-        return C.primary_key_violations(customers | dims | {"fact": (self.fact(), ["entity_id", "valid_from"])})
+        return {"dim_customer": (self.customers(), ["entity_id"])} | dims
 
-    def dangling_references(self) -> DataFrame:
-        """References of the fact that have no row in their dimension."""
+    def dangling_references(self, fact: DataFrame | None = None) -> DataFrame:
+        """References of the fact, or of some of its rows, that have no row in their dimension."""
         targets = {f"{n}_id": (dim, f"{n}_id") for n, dim in self.dims().items()}
         date = (self.dim("date"), "date_id")
         targets |= {"entity_id": (self.customers(), "entity_id"), "valid_from_id": date, "valid_to_id": date}
-        return C.foreign_key_violations(self.fact(), targets)
-
-    def report_broken_keys(self) -> None:
-        """Warns of broken keys, with a few of them as examples."""
-        for fault, found in (("repeated or missing keys", self.repeated_keys()),
-                             ("references without a target", self.dangling_references())):
+        return C.foreign_key_violations(self.fact() if fact is None else fact, targets)
+
+    def report_broken_keys(self, loads: list[LogEntry]) -> None:
+        """Warns of broken keys that these loads left, with a few of them as examples.
+
+        Only what the loads wrote is read.  Versions of earlier runs start before, so they
+        can't share a key with new ones; the lookup dimensions are written by the first load."""
+        attempts = [e.attempt for e in loads]
+        opened = self.fact_store.rows(attempts, (H.INSERTED,))
+        keyed = self._keyed_dims() if loads[0].seq == self.fact_store.accepted()[0].seq else {}
+        repeated = C.primary_key_violations(keyed | {"fact": (opened, ["entity_id", "valid_from"])})
+        touched = self.fact_store.rows(attempts, (H.INSERTED, H.SUPERSEDED, H.DELETED))
+        for fault, found in (("repeated or missing keys", repeated),
+                             ("references without a target", self.dangling_references(touched))):
             examples = [tuple(r) for r in found.limit(5).collect()]
             if examples:
                 warnings.warn(f"{self.root} has {fault}, such as {examples}", BrokenKeysWarning, stacklevel=3)
@@ -122,9 +132,9 @@ class Mart:
     def sync(self, upto: int | None = None) -> list[LogEntry]:
         """Applies every accepted history run not yet in the mart, in order
         (the first `upto` accepted runs only, when given), then audits the keys
-        if any was applied."""
+        of what was written."""
         done = {e.seq for e in self.fact_store.accepted()}
-        before = len(done)
+        before = set(done)
         accepted = self.history.accepted_runs()
         for entry in accepted if upto is None else accepted[:upto]:
             if entry.seq in done:
@@ -134,8 +144,8 @@ class Mart:
             else:
                 self._run(entry)
             done.add(entry.seq)
-        if len(done) > before:
-            self.report_broken_keys()
+        if done > before:
+            self.report_broken_keys([e for e in self.fact_store.accepted() if e.seq not in before])
         return self.fact_store.accepted()
 
     def _versions(self, entry: LogEntry, changes: tuple[str, ...]) -> DataFrame:
