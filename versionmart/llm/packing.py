@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionmart.llm.tokens import encoder, tokenizer_file
+from versionmart.llm.tokens import MOST_WORDS, encoder, tokenizer_file
 
 WINDOW = 2048
 END_ID = 1
@@ -95,7 +95,8 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> list[list[tuple[int, int,
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID, window: int = WINDOW, group: int = GROUP
+    docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID, window: int = WINDOW, group: int = GROUP,
+    known_words: int = MOST_WORDS,
 ) -> DataFrame:
     """Pieces of token ids, each with its place in a sequence of ``window`` tokens
     at most: doc_id, start (in the document), length, ids (little-endian unsigned
@@ -103,7 +104,8 @@ def pack_documents(
 
     Every row of ``docs`` is encoded whole and gets ``end_id`` at its end, so a
     NULL or empty text is that one token.  Rows with a repeated or NULL doc_id are
-    documents of their own.  Tasks pack what they read, without a shuffle; the
+    documents of their own.  Each worker keeps the ids of ``known_words`` words; fewer need
+    less memory and more time.  Tasks pack what they read, without a shuffle; the
     sequence_id holds the task's partition in its upper half.
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
@@ -111,7 +113,7 @@ def pack_documents(
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path, known_words).encode
         sequence = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
         rest: list[tuple] = []

@@ -18,10 +18,9 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)&*#$%])|\s*\S+|\s+")
 #: Python and the tokenizers disagree on whether these are white space.
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
-#: Words kept in memory that came up in two texts; a full table loses the half that came last.
-_MOST_WORDS = 150_000
-#: Words kept in memory that came up in one text so far; the oldest half goes first.
-_MOST_NEW = 100_000
+#: Words that came up in two texts and are kept in memory; a full table loses the half that
+#: came last.  A third as many are kept that came up in one text so far.
+MOST_WORDS = 300_000
 #: New words that are encoded in one go; bounds what the tokenizer holds for them.
 _AT_ONCE = 1_000
 
@@ -36,10 +35,11 @@ class WordwiseEncoder:
 
     For byte-level and word-end BPE files of the ``tokenizers`` library whose
     split pattern separates words at white space.  The ids equal those of
-    encoding the text in one go.
+    encoding the text in one go.  Keeping fewer words saves memory, keeping more saves time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
+        self.most_words = most_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -70,12 +70,12 @@ class WordwiseEncoder:
         """The ids of pieces that are not known yet."""
         once = self.once
         found = {p: once.pop(p) for p in pieces & once.keys()}
-        if len(self.known) + len(found) > _MOST_WORDS:
+        if len(self.known) + len(found) > self.most_words:
             # Common words turn up early, so the first half is worth the most.
-            self.known = dict(islice(self.known.items(), _MOST_WORDS // 2))
+            self.known = dict(islice(self.known.items(), self.most_words // 2))
         self.known.update(found)
         new = list(pieces - found.keys())
-        if len(once) + len(new) > _MOST_NEW:
+        if len(once) + len(new) > self.most_words // 3:
             self.once = once = dict(islice(once.items(), len(once) // 2, None))
         for at in range(0, len(new), _AT_ONCE):
             ids = self._encode_new(new[at : at + _AT_ONCE])
@@ -100,6 +100,6 @@ class WordwiseEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> WordwiseEncoder:
+def encoder(path: str, most_words: int = MOST_WORDS) -> WordwiseEncoder:
     """The worker's encoder for a file; Spark reuses workers across tasks."""
-    return WordwiseEncoder(path)
+    return WordwiseEncoder(path, most_words)
