@@ -40,8 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents' tokens into sequences."""
-    return pack_documents(docs)
+    """Packs the documents' tokens into sequences.  The workers still hold memory of the
+    stages before, so they keep fewer words."""
+    return pack_documents(docs, known_words=75_000)
 
 
 STAGES = [
