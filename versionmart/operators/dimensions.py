@@ -4,6 +4,8 @@ calendar, and the overwrite-in-place customer dimension."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +66,16 @@ def ping_dimension(versions: DataFrame, id_col: str = "ping_id") -> DataFrame:
     return dense_ids(members, order, id_col).select(id_col, *PING_COLUMNS)
 
 
+def extended(dim: DataFrame, versions: DataFrame, columns: list[str], id_col: str) -> DataFrame:
+    """The dimension with the values that it lacks, numbered after its largest id in
+    ascending order, NULLs first."""
+    lacking = versions.select(*columns).distinct()
+    same = reduce(and_, [lacking[c].eqNullSafe(dim[c]) for c in columns])
+    top = dim.agg(F.max(id_col)).first()[0] or 0
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    return dim.unionByName(dense_ids(lacking.join(dim, same, "left_anti"), order, id_col, offset=top))
+
+
 def customer_dimension(versions: DataFrame, key: str = "entity_id", email: str = "email", valid_from: str = "valid_from") -> DataFrame:
     """One row per key with the email of its newest version."""
     return versions.groupBy(key).agg(F.max_by(F.col(email), F.col(valid_from)).alias(email))

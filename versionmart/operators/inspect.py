@@ -148,3 +148,18 @@ def row_differences(left: DataFrame, right: DataFrame, columns: list[str], left_
     a = left.select(*columns).subtract(right.select(*columns)).withColumn("side", F.lit(left_label))
     b = right.select(*columns).subtract(left.select(*columns)).withColumn("side", F.lit(right_label))
     return a.unionByName(b)
+
+
+def versions_in_force(moments: DataFrame, versions: DataFrame, at: str, values: list[str], spec: HistorySpec) -> DataFrame:
+    """Each moment (key and time ``at``, once each) with the start and some values of the
+    version in force then: of those that cover it the one that started last, then the one
+    with the smallest hash.  Without one they are NULL.
+
+    Both sides are shuffled once, on the key, and only versions that cover a moment meet it.
+    """
+    key, vf, vt = spec.key, F.col(spec.valid_from), F.col(spec.valid_to)
+    held = versions.select(F.col(key).alias("_key"), spec.valid_from, spec.valid_to, spec.hash_key, *values)
+    covers = (F.col(key) == F.col("_key")) & (vf <= F.col(at)) & (vt.isNull() | (vt >= F.col(at)))
+    latest = Window.partitionBy(key, at).orderBy(vf.desc(), spec.hash_key)
+    found = moments.join(held, covers, "left").withColumn("_place", F.row_number().over(latest))
+    return found.where("_place = 1").select(key, at, spec.valid_from, *values)

@@ -326,6 +326,20 @@ def active_keys_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return R.active_keys_per_day(replay.history(), f.spec, *ACTIVE_DAYS)
 
 
+def ping_permission_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phone ping with the flags in force when it was made.
+
+    A ping counts however it was recorded: by a late row, a refused run or the stored
+    history.  Versions that have expired since still tell what was in force."""
+    f, replay = _legacy(spark, folder)
+    recorded = [t.select("entity_id", "ping_ts") for t in (f.delivered, f.stored_history)]
+    pings = recorded[0].union(recorded[1]).dropna().distinct()
+    state = replay.store.state()
+    closed = replay.store.rows([e.attempt for e in state.entries], H.CLOSED_CHANGES)
+    versions = state.open_rows().unionByName(closed)
+    return I.versions_in_force(pings, versions, "ping_ts", ["is_marketable", "is_blacklisted"], f.spec)
+
+
 def version_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     f, replay = _legacy(spark, folder)
     return R.duration_quantiles(replay.history(), f.spec)
@@ -407,6 +421,15 @@ def mart_replay(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder).fact().select(*FACT_COLUMNS)
 
 
+def mart_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of a new mart that holds every version of the stored history, with the ids
+    that the daily chain's dimensions already use."""
+    mart = _mart(spark, folder)
+    f, replay = _legacy(spark, folder)
+    judged = replay.store.entries()[-1].seq
+    return mart.rebuild_into(f.state_root(f"rebuilt-{judged}"), replay).fact().select(*FACT_COLUMNS)
+
+
 def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder).customers().select("entity_id", "email")
 

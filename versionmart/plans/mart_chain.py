@@ -12,18 +12,31 @@ attempt name, so one log record commits both.  Lookup dimensions are written onc
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import warnings
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versionmart.functions.temporal import run_clock
 from versionmart.operators import checks as C
 from versionmart.operators import dimensions as D
 from versionmart.operators import history as H
 from versionmart.operators.mart import advance_fact, build_fact
 from versionmart.plans.replay import HistoryReplay
 from versionmart.sources.schemas import FACT_SCHEMA
-from versionmart.sources.store import ACCEPTED, LogEntry, StoreState, VersionStore, new_attempt
+from versionmart.sources.store import (
+    ACCEPTED,
+    BASE,
+    MERGED,
+    LogEntry,
+    StoreState,
+    VersionStore,
+    new_attempt,
+    unused_attempts,
+    write_again,
+)
 
 DIM_SCHEMAS = {
     "date": "date date, date_id int, year int, month int, day int, weekday_name string, is_weekend string",
@@ -124,16 +137,19 @@ class Mart:
         touched = self.fact_store.rows(attempts, (H.INSERTED, H.SUPERSEDED, H.DELETED))
         for fault, found in (("repeated or missing keys", repeated),
                              ("references without a target", self.dangling_references(touched))):
-            examples = [tuple(r) for r in found.limit(5).collect()]
-            if examples:
-                warnings.warn(f"{self.root} has {fault}, such as {examples}", BrokenKeysWarning, stacklevel=3)
+            self._warn(fault, found)
+
+    def _warn(self, fault: str, found: DataFrame) -> None:
+        examples = [tuple(r) for r in found.limit(5).collect()]
+        if examples:
+            warnings.warn(f"{self.root} has {fault}, such as {examples}", BrokenKeysWarning, stacklevel=4)
 
     # -- loads -----------------------------------------------------------
     def sync(self, upto: int | None = None) -> list[LogEntry]:
         """Applies every accepted history run not yet in the mart, in order
         (the first `upto` accepted runs only, when given), then audits the keys
         of what was written."""
-        done = {e.seq for e in self.fact_store.accepted()}
+        done = {e.seq for e in self.fact_store.entries()}
         before = set(done)
         accepted = self.history.accepted_runs()
         for entry in accepted if upto is None else accepted[:upto]:
@@ -175,8 +191,6 @@ class Mart:
         self._commit(entry, attempt, counts)
 
     def _run(self, entry: LogEntry) -> None:
-        from versionmart.functions.temporal import run_clock
-
         spec = self.history.spec
         clock = run_clock(entry.run_ts, spec.gap_minutes, spec.retention_days)
         opened = self._versions(entry, (H.INSERTED,)).select(*spec.history_columns)
@@ -189,3 +203,66 @@ class Mart:
         new_facts = build_fact(opened, self._written_dims())
         _, counts = self.fact_store.write(entry.seq, advance_fact(open_fact, new_facts, closed, clock), attempt)
         self._commit(entry, attempt, counts)
+
+    # -- erasing ---------------------------------------------------------
+    def erase(self, keys: DataFrame) -> None:
+        """Takes the keys (a frame of ``entity_id`` alone) out of the fact, the customers and
+        their change sets, in one commit.  The replaced files are among ``unused``."""
+        entries, mark = self.fact_store.accepted(), uuid.uuid4().hex[:12]
+        if not entries:
+            return
+        held = self.stored_customers([e.attempt for e in entries]).join(keys, "entity_id", "left_semi")
+        touched = self.fact_store.holding(keys) | {r[0] for r in held.select("attempt").distinct().collect()}
+        if not touched:
+            return
+        records = self.fact_store.without(keys, touched, mark)
+        rows = self.stored_customers(sorted(touched))
+        write_again(rows, keys, touched, mark, f"{self.root}/customer", ("attempt", "changed"), rows.schema)
+        self.fact_store.commit(*records)
+
+    def stored_customers(self, attempts: list[str]) -> DataFrame:
+        """The customers that the given loads wrote, with their change sets."""
+        folders = [f"{self.root}/customer/attempt={a}" for a in attempts]
+        found = self.spark.read.schema(f"{MARKED_CUSTOMER_SCHEMA}, attempt string")
+        return found.option("basePath", f"{self.root}/customer").parquet(*folders)
+
+    def unused(self) -> list[str]:
+        """Folders of loads that were replaced or stopped half-way, for the caller to remove."""
+        entries = self.fact_store.accepted()
+        if not entries:
+            return []
+        schema = self.stored_customers([entries[-1].attempt]).schema
+        return self.fact_store.unused() + unused_attempts(self.spark, f"{self.root}/customer", schema, entries)
+
+    # -- rebuilding ------------------------------------------------------
+    def rebuild_into(self, root: str, history: HistoryReplay) -> "Mart":
+        """A new mart in the folder ``root`` with every version of ``history``.
+
+        Members of this mart's dimensions keep their ids; values that they lack follow the
+        largest one.  The log record is written last, so a rebuild that stopped half-way
+        leaves an empty mart and is done again, and a finished one is returned as it is.
+        Later runs of ``history`` are applied to the new mart by ``sync``.
+        """
+        made = Mart(self.spark, root, history, self.sentinel)
+        if made.fact_store.entries():
+            return made
+        versions, judged = history.history(), history.store.accepted()
+        for name, columns in {**{n: [c] for n, c in D.LOOKUPS.items()}, "ping": list(D.PING_COLUMNS)}.items():
+            D.extended(self.dim(name), versions, columns, f"{name}_id").write.mode("overwrite").parquet(f"{made.root}/dims/{name}")
+        ends = F.array("valid_from", "valid_to")
+        first, last = versions.agg(F.min(F.array_min(ends)), F.max(F.array_max(ends))).first()
+        first, last = (t.date() if t else CALENDAR_START for t in (first, last))
+        days = D.calendar(min(first, CALENDAR_START), max(last, CALENDAR_END))
+        days.write.mode("overwrite").parquet(f"{made.root}/dims/date")
+        seq = judged[-1].seq
+        attempt = new_attempt(seq)
+        known = self.customers()
+        lacking = D.customer_dimension(versions.join(known, "entity_id", "left_anti"))
+        marked = known.unionByName(lacking).select("*", F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
+        marked.write.partitionBy("changed").parquet(f"{made.root}/customer/attempt={attempt}")
+        change = F.when(F.col("valid_to").isNull(), H.INSERTED).otherwise(H.CLOSED)
+        _, counts = made.fact_store.write(seq, build_fact(versions, made._written_dims()).withColumn("change", change), attempt)
+        base = replace(judged[-1], attempt=attempt, status=BASE, open_after=counts[H.INSERTED], revision=0)
+        made.fact_store.commit(*(replace(e, attempt=None, status=MERGED, revision=0) for e in judged[:-1]), base)
+        made._warn("references without a target", made.dangling_references())
+        return made

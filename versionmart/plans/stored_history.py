@@ -73,3 +73,13 @@ class StoredHistory:
         row = self.spark.createDataFrame([(len(stores), name)], "at int, name string")
         row.coalesce(1).write.mode("append").json(f"{self.place}/_stores")
         return [f"{self.place}/{s}" for s in stores]
+
+    def erase(self, keys: DataFrame) -> list[str]:
+        """Takes all versions of the keys out of the history.
+
+        ``keys`` has the key column alone.  Returns the folders that still hold them, which no
+        reader that begins now needs, for the caller to remove.
+        """
+        store = self._replay().store
+        store.erase(keys)
+        return [*store.unused(), *(f"{self.place}/{s}" for s in self._stores()[:-1])]

@@ -18,6 +18,9 @@ whole history.
 After many runs a store has many small partitions and rows that no reader wants any
 more.  ``compact_into`` writes what it holds now to a new store, with one partition for
 each month in which rows closed, that later runs go on from.
+
+Rows of given keys are erased by writing the attempts that hold them again without those
+rows.  New log records, with a higher revision, then put them in the old attempts' place.
 """
 
 from __future__ import annotations
@@ -54,6 +57,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("open_after", T.LongType()),
     T.StructField("bound_from", T.TimestampNTZType()),
     T.StructField("bound_to", T.TimestampNTZType()),
+    T.StructField("revision", T.IntegerType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
@@ -89,6 +93,7 @@ class LogEntry:
     open_after: int
     bound_from: dt.datetime | None
     bound_to: dt.datetime | None
+    revision: int = 0
 
 
 def close_month(valid_to: Column) -> Column:
@@ -120,7 +125,7 @@ class VersionStore:
         _LOG_CACHE.pop(self.root, None)
 
     def entries(self) -> list[LogEntry]:
-        """Committed records in order; a record appended twice counts once."""
+        """Committed records in order: of a run's records the first of the highest revision."""
         if self.root in _LOG_CACHE:
             return list(_LOG_CACHE[self.root])
         # Appending nothing creates the log folder when it is missing, so
@@ -128,12 +133,12 @@ class VersionStore:
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").json(self.log_path)
         rows = self.spark.read.schema(LOG_SCHEMA).options(**LOG_FORMAT).json(self.log_path).collect()
         seen: dict[int, LogEntry] = {}
-        for r in sorted(rows, key=lambda r: (r.seq, r.committed_at or dt.datetime.min)):
+        for r in sorted(rows, key=lambda r: (r.seq, -(r.revision or 0), r.committed_at or dt.datetime.min)):
             if r.seq in seen:
                 continue
             d = r.asDict()
             d.pop("committed_at")
-            for k in ("inserted", "superseded", "deleted", "purged", "open_after"):
+            for k in ("inserted", "superseded", "deleted", "purged", "open_after", "revision"):
                 d[k] = d[k] or 0
             seen[r.seq] = LogEntry(**d)
         out = [seen[k] for k in sorted(seen)]
@@ -148,9 +153,9 @@ class VersionStore:
         records = [dict(e.__dict__, committed_at=dt.datetime.now()) for e in entries]
         rows = [tuple(r[f.name] for f in LOG_SCHEMA.fields) for r in records]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").options(**LOG_FORMAT).json(self.log_path)
-        known = self.entries()
-        new = [e for e in entries if all(k.seq != e.seq for k in known)]
-        _LOG_CACHE[self.root] = sorted(known + new, key=lambda e: e.seq)
+        known = {e.seq: e for e in self.entries()}
+        known |= {e.seq: e for e in entries if e.seq not in known or e.revision > known[e.seq].revision}
+        _LOG_CACHE[self.root] = [known[k] for k in sorted(known)]
 
     # -- data ------------------------------------------------------------
     def write(self, seq: int, rows: DataFrame, attempt: str | None = None) -> tuple[str, dict[str, int]]:
@@ -188,6 +193,47 @@ class VersionStore:
         found = self.spark.read.schema(self._stored_schema).option("basePath", self.data_path).parquet(*folders)
         return found.where(F.col("attempt").isin(attempts) & F.col("change").isin(list(changes)))
 
+    # -- erasing ---------------------------------------------------------
+    def holding(self, keys: DataFrame) -> set[str]:
+        """Attempts in use whose files hold a row with one of the keys."""
+        used = self.rows([e.attempt for e in self.accepted()], OPEN_CHANGES + CLOSED_CHANGES)
+        found = used.join(keys, keys.columns, "left_semi").select("attempt").distinct().collect()
+        return {r["attempt"] for r in found}
+
+    def without(self, keys: DataFrame, attempts: set[str], mark: str) -> list[LogEntry]:
+        """Writes the attempts again without the keys' rows, with ``mark`` after their names.
+        They count once the returned records are committed."""
+        if not attempts:
+            return []
+        rows = self.rows(list(attempts), OPEN_CHANGES + CLOSED_CHANGES)
+        parts = ("attempt", "change", CLOSE_MONTH)
+        counts = write_again(rows, keys, attempts, mark, self.data_path, parts, self._stored_schema)
+        records = []
+        for e in self.accepted():
+            if e.attempt in attempts:
+                name = f"{e.attempt}-{mark}"
+                left = {change: n for (attempt, change), n in counts.items() if attempt == name}
+                inserted = left.get(INSERTED_, 0)
+                records.append(replace(
+                    e, attempt=name, revision=e.revision + 1, inserted=inserted, superseded=left.get(SUPERSEDED_, 0),
+                    deleted=left.get(DELETED_, 0), open_after=inserted + left.get(KEPT_, 0),
+                ))
+        return records
+
+    def erase(self, keys: DataFrame) -> None:
+        """Takes all rows of the keys out of the table, earlier copies and expired rows included.
+        The replaced files are among ``unused``."""
+        records = self.without(keys, self.holding(keys), uuid.uuid4().hex[:12])
+        if records:
+            self.commit(*records)
+
+    def unused(self) -> list[str]:
+        """Folders of attempts that no committed run names: replaced ones, and those of runs
+        that stopped half-way.  The caller may remove them when no reader or run is active."""
+        if not any(e.attempt for e in self.entries()):
+            return []
+        return unused_attempts(self.spark, self.data_path, self._stored_schema, self.entries())
+
     def state(self, upto: LogEntry | None = None) -> "StoreState":
         entries = self.accepted()
         if upto is not None:
@@ -231,6 +277,31 @@ class StoreState:
         return both.select(*cols)
 
 
+def write_again(rows: DataFrame, keys: DataFrame, attempts: set[str], mark: str, folder: str, parts: tuple[str, ...],
+                schema: T.StructType) -> dict[tuple, int]:
+    """Writes rows of some attempts without those of the keys, with ``mark`` after the
+    attempts' names.  Returns the rows left for each attempt and value of the second part."""
+    spark, at = rows.sparkSession, F.col("attempt")
+    left = rows.join(keys, keys.columns, "left_anti").select(*schema.names)
+    left = left.withColumn("attempt", F.concat_ws("-", at, F.lit(mark))).hint("rebalance", *parts)
+    left.write.mode("append").partitionBy(*parts).parquet(folder)
+    names = [f"{a}-{mark}" for a in attempts]
+    written = spark.read.schema(schema).parquet(folder).where(at.isin(names))
+    counts = {(r[0], r[1]): r[2] for r in written.groupBy(*parts[:2]).count().collect()}
+    stored = T.StructType([f for f in schema if f.name not in parts])
+    for name in set(names) - {attempt for attempt, _ in counts}:
+        rest = "/".join(f"{p}=__HIVE_DEFAULT_PARTITION__" for p in parts[1:])
+        spark.createDataFrame([], stored).write.mode("append").parquet(f"{folder}/attempt={name}/{rest}")
+    return counts
+
+
+def unused_attempts(spark: SparkSession, folder: str, schema: T.StructType, entries: list[LogEntry]) -> list[str]:
+    """Attempts with rows under ``folder`` that none of the log records names."""
+    used = {e.attempt for e in entries}
+    found = spark.read.schema(schema).parquet(folder).select("attempt").distinct().collect()
+    return sorted(f"{folder}/attempt={r['attempt']}" for r in found if r["attempt"] not in used)
+
+
 def compact_into(source: VersionStore, root: str) -> VersionStore:
     """Writes what ``source`` holds now to a store in the new folder ``root``.
 
