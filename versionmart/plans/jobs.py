@@ -29,6 +29,7 @@ from versionmart.plans import reports as R
 from versionmart.plans.context import DataFolder, LateRowsFolder, data_folder
 from versionmart.plans.mart_chain import Mart
 from versionmart.plans.replay import HistoryReplay
+from versionmart.plans.withdrawal import withdraw
 from versionmart.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 from versionmart.sources.store import ACCEPTED, CLOSE_MONTH, compact_into
 
@@ -38,6 +39,7 @@ FACT_AS_OF_INSTANT = dt.datetime(2025, 3, 6, 12, 0, 0)
 ACTIVE_DAYS = (dt.date(2023, 10, 1), dt.date(2026, 3, 3))
 MARKETABLE_DAYS = (20250301, 20260303)
 RESTORE_RUN = 7005
+WITHDRAWN_RUN = 7003
 
 
 # -- snapshots ---------------------------------------------------------------
@@ -430,6 +432,17 @@ def mart_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return mart.rebuild_into(f.state_root(f"rebuilt-{judged}"), replay).fact().select(*FACT_COLUMNS)
 
 
+def run_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the whole daily chain, once one of its runs was withdrawn.
+
+    Later runs whose decision changed are listed beside the new history and mart."""
+    f, mart = data_folder(spark, folder), _mart(spark, folder)
+    place = f.state_root(f"withdrawn-{uuid.uuid4().hex}")
+    made, changed = withdraw({WITHDRAWN_RUN}, mart, f.runs, f.delivered, f.validation_of, place)
+    spark.createDataFrame(list(changed.items()), "run_id bigint, status string").write.parquet(f"{place}/changed_decisions")
+    return made.fact().select(*FACT_COLUMNS)
+
+
 def customer_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder).customers().select("entity_id", "email")
 

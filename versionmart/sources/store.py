@@ -302,8 +302,9 @@ def unused_attempts(spark: SparkSession, folder: str, schema: T.StructType, entr
     return sorted(f"{folder}/attempt={r['attempt']}" for r in found if r["attempt"] not in used)
 
 
-def compact_into(source: VersionStore, root: str) -> VersionStore:
-    """Writes what ``source`` holds now to a store in the new folder ``root``.
+def compact_into(source: VersionStore, root: str, before: int | None = None) -> VersionStore:
+    """Writes what ``source`` holds now to a store in the new folder ``root``; with ``before``,
+    what it held before the run with that place in the log was judged.
 
     Closed rows lie in one partition for each month and open ones in another, with as
     many files as their size asks for.  Expired rows and earlier copies of rows are left
@@ -314,9 +315,11 @@ def compact_into(source: VersionStore, root: str) -> VersionStore:
     made = VersionStore(source.spark, root, source.schema, source.valid_to)
     if made.entries():
         return made
-    judged, last = source.entries(), source.state().last
+    judged = [e for e in source.entries() if before is None or e.seq < before]
+    held = source.state(judged[-1])
+    last = held.last
     vt = F.col(source.valid_to)
-    rows = source.state().frame().withColumn("change", F.when(vt.isNull(), KEPT_).otherwise(CLOSED_))
+    rows = held.frame().withColumn("change", F.when(vt.isNull(), KEPT_).otherwise(CLOSED_))
     rows = rows.withColumn(CLOSE_MONTH, close_month(vt)).hint("rebalance", "change", CLOSE_MONTH)
     seq = judged[-1].seq + 1
     attempt, counts = made.write(seq, rows)
