@@ -8,12 +8,16 @@ and leaves closed rows alone apart from the retention purge.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionmart.config import HistorySpec
 from versionmart.functions.temporal import ntz, RunClock
+from versionmart.functions.text import row_hash
+from versionmart.operators.snapshot import prepare
 
 # Disposition of a row in a run's output.
 KEPT, INSERTED, SUPERSEDED, DELETED, CLOSED = "kept", "inserted", "superseded", "deleted", "closed"
@@ -45,13 +49,17 @@ def new_versions(snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> Dat
     )
 
 
-def advance(open_rows: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> DataFrame:
+def advance(
+    open_rows: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec, taken: Sequence[str] = ()
+) -> DataFrame:
     """Applies one validated snapshot to the open versions.
 
     For a key in the snapshot whose open versions do not carry the snapshot
     row's hash, a version opens at run_ts; every other open version of the
     key closes at close_ts, except that the newest open version carrying the
     hash stays open.  Open versions of keys missing from the snapshot close.
+    A version that stays open keeps its values, apart from the columns in
+    ``taken``, which it takes from its snapshot row.
 
     Returns the previously open rows and the inserted rows with a `change`
     column: kept, inserted, superseded or deleted.  Open rows and snapshot
@@ -78,6 +86,8 @@ def advance(open_rows: DataFrame, snapshot: DataFrame, clock: RunClock, spec: Hi
         .when((F.col(h) == F.col("_snap_hash")) & (F.col(vf) == F.col("_keep_from")), F.lit(KEPT))
         .otherwise(F.lit(SUPERSEDED)),
     )
+    arrived = {c: F.max(F.when(is_new, F.col(c))).over(whole) for c in taken}
+    marked = marked.withColumns({c: F.when(F.col("change") == KEPT, x).otherwise(F.col(c)) for c, x in arrived.items()})
     closing = F.col("change").isin(SUPERSEDED, DELETED)
     return (
         marked.where(F.col("change").isNotNull())
@@ -86,6 +96,27 @@ def advance(open_rows: DataFrame, snapshot: DataFrame, clock: RunClock, spec: Hi
     )
 
 
+def advance_with_new_columns(
+    open_rows: DataFrame, rows: DataFrame, clock: RunClock, spec: HistorySpec, former: HistorySpec
+) -> DataFrame:
+    """The first run that tracks more columns (``spec``) than the open versions
+    were fingerprinted with (``former``).
+
+    Versions are still matched by the former columns, so none opens merely
+    because of the new ones.  A version that stays open takes the new columns
+    and the new hash from its snapshot row; one that closes keeps its hash.
+    ``rows`` are the snapshot rows as delivered; the result is that of ``advance``.
+    """
+    h = spec.hash_key
+    added = [c for c in spec.tracked if c not in former.tracked]
+    snapshot = prepare(rows.withColumn("_former_hash", row_hash(rows, former.tracked)), spec)
+    snapshot = snapshot.withColumn("_new_hash", F.col(h)).withColumn(h, F.col("_former_hash"))
+    both_hashes = replace(spec, tracked=(*spec.tracked, "_new_hash"))
+    stored = open_rows.withColumn("_new_hash", F.lit(None).cast("string"))
+    out = advance(stored, snapshot, clock, both_hashes, [*added, "_new_hash"])
+    return out.withColumn(h, F.coalesce("_new_hash", h)).select(*spec.history_columns, "change")
+
+
 def purge(history: DataFrame, cutoff: dt.datetime, spec: HistorySpec) -> DataFrame:
     """Keeps open rows and rows closed after the cutoff; a row closed exactly
     at the cutoff is removed.  Written as a positive filter so that open rows

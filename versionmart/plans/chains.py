@@ -7,7 +7,11 @@ Both are resumable replays kept under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from versionmart.plans.context import DataFolder
 from versionmart.plans.replay import HistoryReplay
@@ -23,6 +27,20 @@ def legacy_chain(folder: DataFolder, gap_minutes: int = 1, runs: int | None = No
     return replay
 
 
+def chain_with_column(folder: DataFolder, column: T.StructField, since: dt.datetime) -> HistoryReplay:
+    """The stored history advanced by every manifest run, with one more delivered
+    column tracked from ``since`` on.  Its state is its own."""
+    spec = replace(folder.spec, tracked=(*folder.spec.tracked, column.name))
+    wide = DataFolder(folder.spark, folder.folder, spec, folder.tag)
+    narrow = HistoryReplay(folder.spark, wide.state_root(f"legacy-from-{since:%Y%m%dT%H%M%S}"), folder.spec)
+    narrow.start(folder.stored_history)
+    if not narrow.applied_since(since):
+        narrow.replay([r for r in folder.runs if r.run_ts < since], folder.delivered, folder.validation_of)
+    replay = narrow.tracking(column, since)
+    replay.replay(folder.runs, folder.delivered, wide.validation_of)
+    return replay
+
+
 def initial_chain(folder: DataFolder, runs: int | None = None, accepted: int | None = None) -> HistoryReplay:
     replay = HistoryReplay(folder.spark, folder.state_root("initial"), folder.spec)
     replay.start(None)

@@ -30,7 +30,7 @@ from versionmart.plans.context import DataFolder, LateRowsFolder, data_folder
 from versionmart.plans.mart_chain import Mart
 from versionmart.plans.replay import HistoryReplay
 from versionmart.plans.withdrawal import withdraw
-from versionmart.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS
+from versionmart.sources.schemas import FACT_COLUMNS, HISTORY_COLUMNS, SNAPSHOT_SCHEMA
 from versionmart.sources.store import ACCEPTED, CLOSE_MONTH, compact_into
 
 # Defaults of the point-in-time and calendar reports.
@@ -40,6 +40,8 @@ ACTIVE_DAYS = (dt.date(2023, 10, 1), dt.date(2026, 3, 3))
 MARKETABLE_DAYS = (20250301, 20260303)
 RESTORE_RUN = 7005
 WITHDRAWN_RUN = 7003
+#: The first run whose remarks are tracked.
+REMARKS_RUN = 7010
 
 
 # -- snapshots ---------------------------------------------------------------
@@ -229,6 +231,16 @@ def history_replay_half_open(spark: SparkSession, folder: str) -> DataFrame:
     return chains.legacy_chain(data_folder(spark, folder), gap_minutes=0).history().select(*HISTORY_COLUMNS)
 
 
+def history_add_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The replay with the delivered remarks tracked from one run on.
+
+    The day the column is added opens no version because of it; from the next run on, a
+    changed remark opens one like any other change."""
+    f = data_folder(spark, folder)
+    since = f.run(REMARKS_RUN).run_ts
+    return chains.chain_with_column(f, SNAPSHOT_SCHEMA["remarks"], since).history()
+
+
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history of all accepted runs, from the snapshots in one pass."""
     return R.backfill(data_folder(spark, folder)).select(*HISTORY_COLUMNS)

@@ -11,15 +11,19 @@ never applies a run twice.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
 from versionmart.functions.temporal import ntz, run_clock
 from versionmart.operators import history as H
 from versionmart.operators.snapshot import prepare, rejection_reason, run_snapshot
 from versionmart.sources.schemas import HISTORY_SCHEMA
-from versionmart.sources.store import ACCEPTED, BASE, REJECTED, LogEntry, VersionStore
+from versionmart.sources.store import ACCEPTED, BASE, MERGED, REJECTED, LogEntry, VersionStore
 from versionmart.sources.tables import Run
 
 
@@ -31,11 +35,36 @@ def _later(a, b):
 class HistoryReplay:
     """A history kept in a VersionStore and advanced run by run."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec = CONTACT_SPEC, check_close: bool | None = None):
+    def __init__(self, spark: SparkSession, root: str, spec: HistorySpec = CONTACT_SPEC, check_close: bool | None = None,
+                 schema: T.StructType = HISTORY_SCHEMA):
         self.spark = spark
         self.spec = spec
         self.check_close = spec.gap_minutes > 0 if check_close is None else check_close
-        self.store = VersionStore(spark, root, HISTORY_SCHEMA, spec.valid_to)
+        self.store = VersionStore(spark, root, schema, spec.valid_to)
+        self.former: HistorySpec | None = None
+        self.since: dt.datetime | None = None
+
+    def tracking(self, column: T.StructField, since: dt.datetime) -> HistoryReplay:
+        """This history with one more tracked column, the last in the row hash.
+
+        Nothing stored is rewritten: earlier versions have the column NULL.  The
+        first run applied from ``since`` on still matches versions without the
+        column, and gives it to those that stay open; every later run compares
+        it like any other.  Replay the runs before ``since`` first, and open the
+        history in this way from then on.
+        """
+        fields = self.store.schema.fields
+        at = len(self.spec.tracked)
+        wide = HistoryReplay(
+            self.spark, self.store.root, replace(self.spec, tracked=(*self.spec.tracked, column.name)), self.check_close,
+            T.StructType([*fields[:at], column, *fields[at:]]),
+        )
+        wide.former, wide.since = self.spec, since
+        return wide
+
+    def applied_since(self, since: dt.datetime) -> bool:
+        """Whether a run with this run_ts or a later one was applied."""
+        return any(e.status in (ACCEPTED, MERGED) and e.run_ts >= since for e in self.store.entries())
 
     # -- start -----------------------------------------------------------
     def start(self, base: DataFrame | None) -> None:
@@ -105,9 +134,11 @@ class HistoryReplay:
             return entry
 
         rows = delivered(run) if callable(delivered) else run_snapshot(delivered, run.run_id, run.run_ts, spec)
-        snapshot = prepare(rows, spec)
         previous_open = state.open_rows().select(*spec.history_columns)
-        changed = H.advance(previous_open, snapshot, clock, spec)
+        if self.former and not self.applied_since(self.since):
+            changed = H.advance_with_new_columns(previous_open, rows, clock, spec, self.former)
+        else:
+            changed = H.advance(previous_open, prepare(rows, spec), clock, spec)
         attempt, counts = self.store.write(seq, changed)
         purged = self._purged(state.entries, clock.purge_cutoff)
 
