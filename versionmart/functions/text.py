@@ -50,17 +50,32 @@ def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256)
 
 
-def row_hash_safe(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Injective fingerprint: every value is written as 'V<bytes>:<text>;' and
-    NULL as 'N;', so NULL differs from every text and no value can spill
-    into its neighbour.  Hashed with SHA-256, lower-case hex."""
+def _row_text(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Every value as 'V<bytes>:<text>;' and NULL as 'N;', so NULL differs from every
+    text and no value can spill into its neighbour."""
     parts = [
         F.when(t.isNull(), F.lit("N;")).otherwise(
             F.concat(F.lit("V"), F.octet_length(t).cast("string"), F.lit(":"), t, F.lit(";"))
         )
         for t in _typed_texts(df, columns)
     ]
-    return F.sha2(F.concat(*parts), 256)
+    return F.concat(*parts)
+
+
+def row_hash_safe(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Injective fingerprint of the values.  Hashed with SHA-256, lower-case hex."""
+    return F.sha2(_row_text(df, columns), 256)
+
+
+def short_hash(text: Column) -> Column:
+    """16 bytes that stand for a text where rows are only compared, a quarter of a
+    SHA-256 in hex, which no codec for shuffled rows makes smaller."""
+    return F.unhex(F.md5(text))
+
+
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The short hash of a row: equal for rows with equal values, NULLs included."""
+    return short_hash(_row_text(df, columns))
 
 
 def key_text(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -131,6 +131,16 @@ def upsert_customers_marked(dim: DataFrame, new_versions: DataFrame, key: str =
     )
 
 
+def upsert_few_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",
+                         sentinel: str | None = None) -> DataFrame:
+    """The result of ``upsert_customers_marked`` when few keys have new versions: only their
+    rows are shuffled.  The others have no ``old_email``, which tells nothing where nothing changed."""
+    few = F.broadcast(new_versions.select(key).distinct())
+    marked = upsert_customers_marked(dim.join(few, key, "left_semi"), new_versions, key, email, sentinel)
+    rest = dim.join(few, key, "left_anti").select(key, email, F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
+    return rest.unionByName(marked)
+
+
 def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",
                      sentinel: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The upsert as (dimension, change set of key, old_email, new_email)."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versionmart.functions import date_key
-from versionmart.functions.temporal import RunClock
+from versionmart.functions.temporal import RunClock, ntz
 from versionmart.operators import history as H
 from versionmart.operators.dimensions import LOOKUPS, PING_COLUMNS
 from versionmart.operators.skew import COMMON_ROWS, lookup_join
@@ -59,9 +59,10 @@ def build_fact(versions: DataFrame, dims: dict[str, DataFrame], null_safe: bool
 def advance_fact(open_fact: DataFrame, new_facts: DataFrame, closed: DataFrame, clock: RunClock) -> DataFrame:
     """One run on the open fact rows.  `closed` holds the versions the
     history run closed (entity_id, valid_from, valid_to, change); those fact
-    rows take the same end and its date key.  New fact rows are added unless
-    their version is already present, so applying a run twice changes
-    nothing.  Returns rows with `change` like the history run."""
+    rows take the same end and its date key.  New fact rows, which all start at
+    the run's clock, are added unless their version is already present, so
+    applying a run twice changes nothing.  Returns rows with `change` like the
+    history run."""
     key = ["entity_id", "valid_from"]
     ends = closed.select(*key, F.col("valid_to").alias("_end"), F.col("change").alias("_why"))
     current = open_fact.select(*FACT_COLUMNS).join(ends, key, "left")
@@ -71,7 +72,8 @@ def advance_fact(open_fact: DataFrame, new_facts: DataFrame, closed: DataFrame,
         date_key(F.coalesce(F.col("_end"), F.col("valid_to"))).alias("valid_to_id"),
         F.coalesce(F.col("_why"), F.lit(H.KEPT)).alias("change"),
     ).select(*FACT_COLUMNS, "change")
-    fresh = new_facts.join(open_fact.select(*key), key, "left_anti").select(*FACT_COLUMNS).withColumn(
+    present = open_fact.where(F.col("valid_from") == ntz(clock.run_ts)).select(*key)
+    fresh = new_facts.join(present, key, "left_anti").select(*FACT_COLUMNS).withColumn(
         "change", F.lit(H.INSERTED)
     )
     return current.unionByName(fresh)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from versionmart.config import HistorySpec
 from versionmart.functions import ntz, parse_decimal, row_hash, row_hash_safe
+from versionmart.functions.text import row_digest
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 
 
@@ -65,9 +66,9 @@ def validate(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> Da
     """Per manifest run: rows delivered, late, repeated, keyless and
     conflicting, the snapshot's size, and whether it may be applied.
 
-    Two aggregations: delivered rows are first folded to distinct on-time
-    rows with their multiplicity (partial aggregation before the shuffle),
-    then to one row per key, then per run.
+    Delivered rows are first folded to distinct on-time rows with their
+    multiplicity (partial aggregation before the shuffle), then to one row per
+    key, then per run.  Only keys and digests of the rows are shuffled.
     """
     key = spec.key
     runs = manifest.select("run_id", "run_ts").dropDuplicates(["run_id"])
@@ -78,7 +79,7 @@ def validate(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> Da
     )
     distinct_rows = (
         timed.where(F.col("delivered_at") <= F.col("run_ts"))
-        .groupBy(spec.run_id, *spec.tracked)
+        .groupBy(spec.run_id, key, row_digest(timed, spec.tracked).alias("_row"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_key = distinct_rows.groupBy(spec.run_id, key).agg(

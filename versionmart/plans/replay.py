@@ -26,6 +26,9 @@ from versionmart.sources.schemas import HISTORY_SCHEMA
 from versionmart.sources.store import ACCEPTED, BASE, MERGED, REJECTED, LogEntry, VersionStore
 from versionmart.sources.tables import Run
 
+#: So many keys are broadcast at most; a run that moves more shuffles all rows.
+FEW_KEYS = 2_000_000
+
 
 def _later(a, b):
     vals = [v for v in (a, b) if v is not None]
@@ -135,11 +138,20 @@ class HistoryReplay:
 
         rows = delivered(run) if callable(delivered) else run_snapshot(delivered, run.run_id, run.run_ts, spec)
         previous_open = state.open_rows().select(*spec.history_columns)
+        moved = None
         if self.former and not self.applied_since(self.since):
             changed = H.advance_with_new_columns(previous_open, rows, clock, spec, self.former)
+        elif last.open_after:
+            moved = H.moved_keys(previous_open, prepare(rows, spec), spec).persist()
+            if moved.count() <= FEW_KEYS:
+                changed = H.advance_moved(previous_open, rows, moved, clock, spec)
+            else:
+                changed = H.advance(previous_open, prepare(rows, spec), clock, spec)
         else:
             changed = H.advance(previous_open, prepare(rows, spec), clock, spec)
         attempt, counts = self.store.write(seq, changed)
+        if moved is not None:
+            moved.unpersist()
         purged = self._purged(state.entries, clock.purge_cutoff)
 
         inserted = counts.get(H.INSERTED, 0)

@@ -71,6 +71,9 @@ MERGED = "merged"
 #: Month in which a row closed, as yyyy-mm; NULL for open rows.
 CLOSE_MONTH = "close_month"
 
+#: Each row has a hash in hex, which this codec halves and the default one leaves as it is.
+CODEC = "zstd"
+
 # Committed log records per store root, as read or written by this process.
 # A store has one writer; records are immutable once committed.
 _LOG_CACHE: dict[str, list] = {}
@@ -171,7 +174,7 @@ class VersionStore:
         )
         (
             counted.withColumn("attempt", F.lit(attempt)).withColumn(CLOSE_MONTH, close_month(F.col(self.valid_to)))
-            .write.mode("append")
+            .write.mode("append").option("compression", CODEC)
             .partitionBy("attempt", "change", CLOSE_MONTH)
             .parquet(self.data_path)
         )
@@ -284,7 +287,7 @@ def write_again(rows: DataFrame, keys: DataFrame, attempts: set[str], mark: str,
     spark, at = rows.sparkSession, F.col("attempt")
     left = rows.join(keys, keys.columns, "left_anti").select(*schema.names)
     left = left.withColumn("attempt", F.concat_ws("-", at, F.lit(mark))).hint("rebalance", *parts)
-    left.write.mode("append").partitionBy(*parts).parquet(folder)
+    left.write.mode("append").option("compression", CODEC).partitionBy(*parts).parquet(folder)
     names = [f"{a}-{mark}" for a in attempts]
     written = spark.read.schema(schema).parquet(folder).where(at.isin(names))
     counts = {(r[0], r[1]): r[2] for r in written.groupBy(*parts[:2]).count().collect()}
