@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionmart.config import HistorySpec
-from versionmart.functions import ntz, parse_decimal, row_hash, row_hash_safe
+from versionmart.functions import ntz, parse_decimal, row_hash
 from versionmart.functions.text import row_digest
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 
@@ -125,7 +125,7 @@ def quarantine(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) ->
     the run invalid, with the first reason that applies: 'orphan', 'late',
     'keyless', 'conflicting'.  Rows are kept as delivered, repeats included.
 
-    Conflicts are found per (run, key) by comparing the injective row hash's
+    Conflicts are found per (run, key) by comparing the row digest's
     minimum and maximum, so only on-time rows with a key are shuffled by key;
     keyless rows never meet in one task.
     """
@@ -137,7 +137,7 @@ def quarantine(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) ->
         .when(F.col(key).isNull(), F.lit("keyless"))
     )
     marked = timed.withColumn("reason", reason)
-    keyed = marked.where(F.col("reason").isNull()).withColumn("_h", row_hash_safe(marked, spec.tracked))
+    keyed = marked.where(F.col("reason").isNull()).withColumn("_h", row_digest(marked, spec.tracked))
     w = Window.partitionBy(spec.run_id, key)
     conflicting = (
         keyed.withColumn("_lo", F.min("_h").over(w))
