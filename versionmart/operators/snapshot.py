@@ -28,20 +28,21 @@ def with_run_clock(delivered: DataFrame, manifest: DataFrame) -> DataFrame:
     return delivered.join(_manifest_times(manifest), "run_id", "left")
 
 
+def rows_on_time(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> DataFrame:
+    """On-time rows of manifest runs, repeats included: run id plus the tracked values as delivered."""
+    timed = delivered.join(_manifest_times(manifest), "run_id", "inner")
+    return timed.where(F.col("delivered_at") <= F.col("run_ts")).select(spec.run_id, *spec.tracked)
+
+
 def snapshot_rows(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Each run's snapshot: on-time rows of manifest runs, exact repeats once,
-    run id plus the tracked values as delivered."""
-    cols = [spec.run_id, *spec.tracked]
-    on_time = delivered.join(_manifest_times(manifest), "run_id", "inner").where(
-        F.col("delivered_at") <= F.col("run_ts")
-    )
-    return on_time.select(*cols).dropDuplicates(cols)
+    """Each run's snapshot: its rows on time, exact repeats once."""
+    return rows_on_time(delivered, manifest, spec).dropDuplicates([spec.run_id, *spec.tracked])
 
 
-def snapshot_rows_with_late(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Each run's snapshot, completed by a late row for every key that has none on time:
-    the one delivered last, and of several the one with the smallest hash."""
-    on_time = snapshot_rows(delivered, manifest, spec)
+def rows_with_late(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Each run's rows on time, repeats included, completed by a late row for every key that
+    has none: the one delivered last, and of several the one with the smallest hash."""
+    on_time = rows_on_time(delivered, manifest, spec)
     late = delivered.join(_manifest_times(manifest), "run_id", "inner").where(
         (F.col("delivered_at") > F.col("run_ts")) & F.col(spec.key).isNotNull()
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
-from versionmart.operators.snapshot import snapshot_rows, snapshot_rows_with_late, validate
+from versionmart.operators.snapshot import rows_on_time, rows_with_late, snapshot_rows, validate
 from versionmart.sources.tables import manifest_frame, read_history, read_manifest, read_snapshot
 from versionmart.sources.workdir import work_root
 
@@ -53,6 +53,11 @@ class DataFolder:
     def snapshots(self) -> DataFrame:
         return snapshot_rows(self.delivered, self.manifest, self.spec)
 
+    @cached_property
+    def repeated_rows(self) -> DataFrame:
+        """The snapshots' rows with their repeats, for callers that fold them later."""
+        return rows_on_time(self.delivered, self.manifest, self.spec)
+
     @cached_property
     def validation_frame(self) -> DataFrame:
         return validate(self.delivered, self.manifest, self.spec)
@@ -89,7 +94,11 @@ class LateRowsFolder(DataFolder):
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return snapshot_rows_with_late(self.delivered, self.manifest, self.spec)
+        return self.repeated_rows.distinct()
+
+    @cached_property
+    def repeated_rows(self) -> DataFrame:
+        return rows_with_late(self.delivered, self.manifest, self.spec)
 
 
 #: Part of every state folder's name; raise it when the stored layout changes.

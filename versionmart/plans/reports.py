@@ -50,12 +50,18 @@ def run_snapshots(folder: DataFolder, entries: list[LogEntry], renumber: bool =
 
 def snapshots_of(folder: DataFolder, run_ids: list[int], seqs: list[int] | None = None, default_seqs: list[int] | None = None) -> DataFrame:
     """Prepared snapshots of the given runs with run_id and seq."""
-    spark = folder.spark
-    seqs = seqs or default_seqs or list(range(1, len(run_ids) + 1))
-    rows = list(zip(run_ids, seqs))
-    runs = F.broadcast(spark.createDataFrame(rows, "run_id bigint, seq int"))
-    snap = folder.snapshots.join(runs, "run_id")
-    return prepare(snap, folder.spec)
+    return _of_runs(folder, folder.snapshots, run_ids, seqs or default_seqs)
+
+
+def _repeated(folder: DataFolder, run_ids: list[int]) -> DataFrame:
+    """The same with exact repeats, which cost a shuffle of whole rows to fold."""
+    return _of_runs(folder, folder.repeated_rows, run_ids)
+
+
+def _of_runs(folder: DataFolder, snapshots: DataFrame, run_ids: list[int], seqs: list[int] | None = None) -> DataFrame:
+    rows = list(zip(run_ids, seqs or range(1, len(run_ids) + 1)))
+    runs = F.broadcast(folder.spark.createDataFrame(rows, "run_id bigint, seq int"))
+    return prepare(snapshots.join(runs, "run_id"), folder.spec)
 
 
 def _purge_seq(vt: Column, entries: list[LogEntry]) -> Column:
@@ -428,8 +434,7 @@ def plan_backfill(folder: DataFolder, check_close: bool = True) -> list:
 
     def moved(prev, cur):
         if (prev.run_id, cur.run_id) not in changes:
-            a = snapshots_of(folder, [prev.run_id]).select(spec.key, spec.hash_key)
-            b = snapshots_of(folder, [cur.run_id]).select(spec.key, spec.hash_key)
+            a, b = (_repeated(folder, [r.run_id]).select(spec.key, spec.hash_key) for r in (prev, cur))
             changes[(prev.run_id, cur.run_id)] = (
                 b.join(a, [spec.key, spec.hash_key], "left_anti").limit(1).count() > 0,
                 a.join(b, [spec.key, spec.hash_key], "left_anti").limit(1).count() > 0,
@@ -464,7 +469,9 @@ def backfill(folder: DataFolder) -> DataFrame:
     runs = plan_backfill(folder)
     if not runs:
         return folder.spark.createDataFrame([], folder.stored_history.schema)
-    snap = snapshots_of(folder, [r.run_id for r in runs]).dropDuplicates(["seq", *spec.tracked])
+    # One shuffle, in which repeats are folded and the stretches of equal rows found.
+    states = [spec.key, spec.hash_key]
+    snap = _repeated(folder, [r.run_id for r in runs]).repartition(*states).dropDuplicates(["seq", *states])
     clocks = [run_clock(r.run_ts, spec.gap_minutes, spec.retention_days) for r in runs]
     frame = folder.spark.createDataFrame(
         [(i + 1, c.run_ts, c.close_ts) for i, c in enumerate(clocks)],
