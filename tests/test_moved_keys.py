@@ -8,6 +8,7 @@ from versionmart.config import HistorySpec
 from versionmart.functions import row_hash, run_clock
 from versionmart.operators import history as H
 from versionmart.operators.dimensions import upsert_customers_marked, upsert_few_customers
+from versionmart.operators.skew import split_by_keys
 from versionmart.operators.snapshot import prepare
 
 SPEC = HistorySpec(tracked=("entity_id", "email"))
@@ -45,3 +46,22 @@ def test_few_customers_are_upserted_like_many(spark):
     whole = {r[0]: (r[1], r[2] if r[3] else None, r[3]) for r in upsert_customers_marked(dim, new).collect()}
     found = {r[0]: (r[1], r[2] if r[3] else None, r[3]) for r in upsert_few_customers(dim, new).collect()}
     assert found == whole and len(found) == 5
+
+
+def test_rows_are_split_by_keys_however_many_there_are(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") != 7, F.col("id")).alias("entity_id"), F.lit("x").alias("email"))
+    keys = rows.where("entity_id % 3 = 0 or entity_id is null").select("entity_id")
+    touched, rest = split_by_keys(rows, keys, "entity_id")
+    assert touched.where("entity_id % 3 = 0 or entity_id is null").count() == keys.count()
+    assert rest.where("entity_id % 3 = 0 or entity_id is null").isEmpty()
+    assert touched.count() + rest.count() == 20_000 and touched.count() < keys.count() + 100
+    joins = [n for n in rest._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in n]
+    assert joins and all("BroadcastHashJoin" in n for n in joins)
+
+
+def test_copies_are_folded_like_distinct_versions(spark):
+    opened, _ = _tables(spark)
+    stored = opened.unionByName(opened.where("entity_id in (2, 5) or entity_id is null"))
+    found = H.fold_copies(stored, SPEC)
+    assert sorted(map(str, found.collect())) == sorted(map(str, H.distinct_versions(stored, SPEC).collect()))
+    assert found.count() == opened.count()

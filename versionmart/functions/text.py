@@ -68,9 +68,9 @@ def row_hash_safe(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def short_hash(text: Column) -> Column:
-    """16 bytes that stand for a text where rows are only compared, a quarter of a
-    SHA-256 in hex, which no codec for shuffled rows makes smaller."""
-    return F.unhex(F.md5(text))
+    """8 bytes that stand for a text where rows of one key are only compared with each
+    other, an eighth of a SHA-256 in hex, which no codec for shuffled rows makes smaller."""
+    return F.xxhash64(text)
 
 
 def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:

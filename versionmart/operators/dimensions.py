@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from versionmart.config import NULL_SENTINEL
 from versionmart.functions import date_key
+from versionmart.operators.skew import split_by_keys
 
 # Natural keys of the three one-column lookups, by dimension name.
 LOOKUPS = {"phone": "phone_type", "route": "route_category", "address": "address_class"}
@@ -133,12 +134,12 @@ def upsert_customers_marked(dim: DataFrame, new_versions: DataFrame, key: str =
 
 def upsert_few_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",
                          sentinel: str | None = None) -> DataFrame:
-    """The result of ``upsert_customers_marked`` when few keys have new versions: only their
-    rows are shuffled.  The others have no ``old_email``, which tells nothing where nothing changed."""
-    few = F.broadcast(new_versions.select(key).distinct())
-    marked = upsert_customers_marked(dim.join(few, key, "left_semi"), new_versions, key, email, sentinel)
-    rest = dim.join(few, key, "left_anti").select(key, email, F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
-    return rest.unionByName(marked)
+    """The result of ``upsert_customers_marked``, for which only rows of keys with new versions
+    are shuffled.  The others have no ``old_email``, which tells nothing where nothing changed."""
+    touched, rest = split_by_keys(dim, new_versions, key)
+    marked = upsert_customers_marked(touched, new_versions, key, email, sentinel)
+    kept = rest.select(key, email, F.lit(None).cast("string").alias("old_email"), F.lit(False).alias("changed"))
+    return kept.unionByName(marked)
 
 
 def upsert_customers(dim: DataFrame, new_versions: DataFrame, key: str = "entity_id", email: str = "email",

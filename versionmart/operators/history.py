@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from versionmart.config import HistorySpec
 from versionmart.functions.temporal import ntz, RunClock
 from versionmart.functions.text import row_hash, short_hash
+from versionmart.operators.skew import split_by_keys
 from versionmart.operators.snapshot import prepare
 
 # Disposition of a row in a run's output.
@@ -38,6 +39,14 @@ def distinct_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return history.dropDuplicates([spec.key, spec.hash_key, spec.valid_from])
 
 
+def fold_copies(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The result of ``distinct_versions``, for which only rows of keys with copies are shuffled."""
+    version = F.xxhash64(spec.hash_key, spec.valid_from)
+    copied = history.groupBy(spec.key, version.alias("_version")).count().where("count > 1")
+    touched, rest = split_by_keys(history, copied, spec.key)
+    return rest.unionByName(distinct_versions(touched, spec))
+
+
 def new_versions(snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> DataFrame:
     """Snapshot rows (prepared: parsed values and hash) as versions opening at
     the run's clock."""
@@ -108,15 +117,13 @@ def moved_keys(open_rows: DataFrame, snapshot: DataFrame, spec: HistorySpec) ->
 
 
 def advance_moved(open_rows: DataFrame, rows: DataFrame, moved: DataFrame, clock: RunClock, spec: HistorySpec) -> DataFrame:
-    """The result of ``advance`` when few keys moved (``moved_keys``): only their rows are
-    shuffled, and the other open versions are kept as they lie.  ``rows`` are the snapshot
+    """The result of ``advance``, given the keys that moved (``moved_keys``): only their rows
+    are shuffled, and the other open versions are kept as they lie.  ``rows`` are the snapshot
     rows as delivered."""
-    few = F.broadcast(moved.distinct())
-    marked = open_rows.join(few.withColumn("_moved", F.lit(True)), spec.key, "left")
-    is_moved = F.coalesce("_moved", F.col(spec.key).isNull())
-    changed = advance(marked.where(is_moved), prepare(rows.join(few, spec.key, "left_semi"), spec), clock, spec)
-    kept = marked.where(~is_moved).select(*spec.history_columns, F.lit(KEPT).alias("change"))
-    return kept.unionByName(changed)
+    touched, rest = split_by_keys(open_rows, moved, spec.key)
+    arriving, _ = split_by_keys(rows, moved, spec.key)
+    changed = advance(touched, prepare(arriving, spec), clock, spec)
+    return rest.select(*spec.history_columns, F.lit(KEPT).alias("change")).unionByName(changed)
 
 
 def advance_with_new_columns(

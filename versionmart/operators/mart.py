@@ -10,7 +10,7 @@ from versionmart.functions import date_key
 from versionmart.functions.temporal import RunClock, ntz
 from versionmart.operators import history as H
 from versionmart.operators.dimensions import LOOKUPS, PING_COLUMNS
-from versionmart.operators.skew import COMMON_ROWS, lookup_join
+from versionmart.operators.skew import COMMON_ROWS, lookup_join, split_by_keys
 from versionmart.sources.schemas import FACT_COLUMNS
 
 
@@ -59,13 +59,15 @@ def build_fact(versions: DataFrame, dims: dict[str, DataFrame], null_safe: bool
 def advance_fact(open_fact: DataFrame, new_facts: DataFrame, closed: DataFrame, clock: RunClock) -> DataFrame:
     """One run on the open fact rows.  `closed` holds the versions the
     history run closed (entity_id, valid_from, valid_to, change); those fact
-    rows take the same end and its date key.  New fact rows, which all start at
+    rows take the same end and its date key, and only rows of their keys are
+    shuffled.  New fact rows, which all start at
     the run's clock, are added unless their version is already present, so
     applying a run twice changes nothing.  Returns rows with `change` like the
     history run."""
     key = ["entity_id", "valid_from"]
     ends = closed.select(*key, F.col("valid_to").alias("_end"), F.col("change").alias("_why"))
-    current = open_fact.select(*FACT_COLUMNS).join(ends, key, "left")
+    touched, rest = split_by_keys(open_fact.select(*FACT_COLUMNS), closed, "entity_id")
+    current = touched.join(ends, key, "left")
     current = current.select(
         *[c for c in FACT_COLUMNS if c not in ("valid_to", "valid_to_id")],
         F.coalesce(F.col("_end"), F.col("valid_to")).alias("valid_to"),
@@ -76,4 +78,4 @@ def advance_fact(open_fact: DataFrame, new_facts: DataFrame, closed: DataFrame,
     fresh = new_facts.join(present, key, "left_anti").select(*FACT_COLUMNS).withColumn(
         "change", F.lit(H.INSERTED)
     )
-    return current.unionByName(fresh)
+    return rest.withColumn("change", F.lit(H.KEPT)).unionByName(current).unionByName(fresh)

@@ -1,16 +1,20 @@
-"""Lookup joins that keep the commonest keys out of the shuffle."""
+"""Joins that keep rows out of the shuffle: those of the commonest keys, and those that no match concerns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: At most so many keys are joined by broadcast, so that side has a fixed bound.
 COMMON_KEYS = 1_000
 #: A key with fewer rows than this is no burden for one task.
 COMMON_ROWS = 10_000
+#: Keys are marked in so many bitmaps, which take 16 MB together however many keys there are.
+BITMAPS = 4_096
+#: Bits in one bitmap of ``bitmap_construct_agg``.
+BITS = 32_768
 
 
 def lookup_join(
@@ -62,3 +66,25 @@ def lookup_join(
     for part in parts[1:]:
         joined = joined.unionByName(part)
     return joined
+
+
+def _mark(keys: tuple[str, ...]) -> tuple[Column, Column]:
+    """The bitmap of a key and its bit there."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(BITMAPS * BITS))
+    return F.shiftright(place, 15).cast("int"), F.pmod(place, F.lit(BITS))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, *names: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: all that have one of the ``keys`` in the named columns, with a
+    few others that share a bit with them, and the rest.  Keys may repeat.
+
+    The rows are not shuffled, and what is broadcast has a fixed bound.  Two frames split by
+    the same keys are split alike."""
+    bitmap, bit = _mark(names)
+    marked = keys.select(bitmap.alias("_bitmap"), bit.alias("_bit")).repartition("_bitmap")
+    marks = F.broadcast(marked.groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(bit, F.lit(8)).cast("int")) == 1
+    found = rows.withColumn("_bitmap", bitmap).join(marks, "_bitmap", "left")
+    found = found.withColumn("_marked", F.coalesce(is_set, F.lit(False))).select(*rows.columns, "_marked")
+    return found.where("_marked").drop("_marked"), found.where("not _marked").drop("_marked")

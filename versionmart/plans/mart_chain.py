@@ -24,7 +24,7 @@ from versionmart.operators import checks as C
 from versionmart.operators import dimensions as D
 from versionmart.operators import history as H
 from versionmart.operators.mart import advance_fact, build_fact
-from versionmart.plans.replay import FEW_KEYS, HistoryReplay
+from versionmart.plans.replay import HistoryReplay
 from versionmart.sources.schemas import FACT_SCHEMA
 from versionmart.sources.store import (
     ACCEPTED,
@@ -196,12 +196,9 @@ class Mart:
         clock = run_clock(entry.run_ts, spec.gap_minutes, spec.retention_days)
         opened = self._versions(entry, (H.INSERTED,)).select(*spec.history_columns)
         closed = self._versions(entry, (H.SUPERSEDED, H.DELETED)).select("entity_id", "valid_from", "valid_to", "change")
-        if entry.superseded + entry.deleted <= FEW_KEYS:
-            closed = F.broadcast(closed)
         previous = self.fact_store.accepted()[-1]
         attempt = new_attempt(entry.seq)
-        upsert = D.upsert_few_customers if entry.inserted <= FEW_KEYS else D.upsert_customers_marked
-        marked = upsert(self.customers(previous), opened, sentinel=self.sentinel)
+        marked = D.upsert_few_customers(self.customers(previous), opened, sentinel=self.sentinel)
         marked.write.mode("overwrite").option("compression", CODEC).partitionBy("changed").parquet(f"{self.root}/customer/attempt={attempt}")
         open_fact = StoreState(self.fact_store, self.fact_store.accepted()).open_rows()
         new_facts = build_fact(opened, self._written_dims())

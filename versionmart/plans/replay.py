@@ -26,9 +26,6 @@ from versionmart.sources.schemas import HISTORY_SCHEMA
 from versionmart.sources.store import ACCEPTED, BASE, MERGED, REJECTED, LogEntry, VersionStore
 from versionmart.sources.tables import Run
 
-#: So many keys are broadcast at most; a run that moves more shuffles all rows.
-FEW_KEYS = 2_000_000
-
 
 def _later(a, b):
     vals = [v for v in (a, b) if v is not None]
@@ -80,7 +77,7 @@ class HistoryReplay:
             self.store.commit(LogEntry(0, None, None, BASE, None, None, None, None, 0, 0, 0, 0, 0, None, None))
             return
         spec = self.spec
-        rows = H.distinct_versions(base, spec).withColumn(
+        rows = H.fold_copies(base, spec).withColumn(
             "change", F.when(F.col(spec.valid_to).isNull(), F.lit(H.KEPT)).otherwise(F.lit(H.CLOSED))
         )
         attempt, counts = self.store.write(0, rows)
@@ -143,10 +140,7 @@ class HistoryReplay:
             changed = H.advance_with_new_columns(previous_open, rows, clock, spec, self.former)
         elif last.open_after:
             moved = H.moved_keys(previous_open, prepare(rows, spec), spec).persist()
-            if moved.count() <= FEW_KEYS:
-                changed = H.advance_moved(previous_open, rows, moved, clock, spec)
-            else:
-                changed = H.advance(previous_open, prepare(rows, spec), clock, spec)
+            changed = H.advance_moved(previous_open, rows, moved, clock, spec)
         else:
             changed = H.advance(previous_open, prepare(rows, spec), clock, spec)
         attempt, counts = self.store.write(seq, changed)
@@ -218,7 +212,7 @@ class HashMatchReplay:
     def start(self, base: DataFrame) -> None:
         if self.store.entries():
             return
-        attempt, counts = self._write(0, H.distinct_versions(base, self.spec).select(*self.spec.history_columns))
+        attempt, counts = self._write(0, H.fold_copies(base, self.spec).select(*self.spec.history_columns))
         self.store.commit(LogEntry(0, None, attempt, BASE, None, None, None, None, 0, 0, 0, 0,
                                    counts.get(H.KEPT, 0), None, None))
 
