@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 from versionmart.config import CONTACT_SPEC as SPEC
 from versionmart.operators.snapshot import quarantine, rows_on_time
-from versionmart.plans.reports import backfill
+from versionmart.plans.replay import HistoryReplay
+from versionmart.plans.reports import backfill, column_change_counts
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 from versionmart.sources.tables import Run
 
@@ -36,3 +37,14 @@ def test_backfill_folds_repeats_in_its_only_shuffle_of_rows(spark):
 
 def test_quarantine_shuffles_short_digests(spark):
     assert "sha2" not in _plan(quarantine(*_tables(spark), SPEC))
+
+
+def test_column_changes_shuffle_rows_only_of_changed_keys(spark, tmp_path):
+    delivered, manifest = _tables(spark)
+    replay = HistoryReplay(spark, str(tmp_path), SPEC)
+    replay.start(None)
+    replay.replay(RUNS, delivered, {r.run_id: {"snapshot_rows": 2, "null_key_rows": 0, "conflicting_keys": 0} for r in RUNS})
+    folder = SimpleNamespace(spark=spark, spec=SPEC, repeated_rows=rows_on_time(delivered, manifest, SPEC))
+    counts = column_change_counts(replay, folder)
+    assert [tuple(r) for r in counts.where("keys_changed > 0").collect()] == [(2, "email", 1, 1)]
+    assert "bitmap_construct_agg" in _plan(counts)

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from versionmart.operators.skew import lookup_join
+from versionmart.operators.skew import lookup_join, split_by_keys
 from versionmart.config import HistorySpec
 from versionmart.functions.temporal import ntz, covered_day_bounds, run_clock
+from versionmart.functions.text import row_digest
 from versionmart.operators import history as H
 from versionmart.operators.history import clock_refusal
 from versionmart.operators.inspect import as_of
@@ -171,17 +172,27 @@ def change_summary(replay: HistoryReplay) -> DataFrame:
 
 def _single_open_before(replay: HistoryReplay, folder: DataFolder) -> DataFrame:
     """For each accepted run, keys of its snapshot that had exactly one open
-    version just before it: that version (prefixed old_) and the snapshot
-    row, joined on (run_id, key)."""
+    version just before it, when the two differ in a value: that version
+    (prefixed old_) and the snapshot row, joined on (run_id, key).
+
+    Keys and short digests are compared first, so that whole rows are shuffled
+    only where something changed."""
     spec = replay.spec
     key = spec.key
     rows, entries = _stored(replay)
     before = rows.where(F.col("change").isin(H.KEPT, H.SUPERSEDED, H.DELETED) & (F.col("seq") > 0))
-    w = Window.partitionBy("run_id", key)
-    single = before.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == 1)
-    old = single.select("run_id", key, *[F.col(c).alias(f"old_{c}") for c in spec.tracked if c != key])
-    snap = run_snapshots(folder, [e for e in entries if e.run_id is not None])
-    return old.join(snap, ["run_id", key])
+    before = before.select("run_id", *spec.tracked)
+    snap = _repeated(folder, [e.run_id for e in entries if e.run_id is not None]).select("run_id", *spec.tracked)
+
+    def states(rows: DataFrame, is_open: int) -> DataFrame:
+        return rows.select("run_id", key, row_digest(rows, spec.tracked).alias("_row"), F.lit(is_open).alias("_open"))
+
+    changed = states(before, 1).unionByName(states(snap, 0)).groupBy("run_id", key).agg(
+        F.sum("_open").alias("_open"), F.min("_row").alias("_least"), F.max("_row").alias("_most")
+    ).where("_open = 1 and _least != _most").select("run_id", key).checkpoint()
+    old, new = (split_by_keys(t, changed, "run_id", key)[0] for t in (before, snap))
+    old = old.join(changed, ["run_id", key], "left_semi")
+    return old.withColumnsRenamed({c: f"old_{c}" for c in spec.tracked if c != key}).join(new.distinct(), ["run_id", key])
 
 
 def column_change_counts(replay: HistoryReplay, folder: DataFolder) -> DataFrame:
