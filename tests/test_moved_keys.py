@@ -65,3 +65,15 @@ def test_copies_are_folded_like_distinct_versions(spark):
     found = H.fold_copies(stored, SPEC)
     assert sorted(map(str, found.collect())) == sorted(map(str, H.distinct_versions(stored, SPEC).collect()))
     assert found.count() == opened.count()
+
+
+def test_hash_matching_shuffles_no_texts_of_unchanged_rows(spark):
+    opened, rows = _tables(spark)
+    found = H.hash_match_run(opened.where("entity_id is not null"), prepare(rows, SPEC), CLOCK, SPEC)
+    # By hash: 2 gets a new version, 3 leaves, 4 is new, and the later of 5's and 6's versions close what came before.
+    is_open = {(r.entity_id, r.email, r.valid_from.month): r.valid_to is None for r in found.collect()}
+    assert is_open == {
+        (1, "a", 1): True, (2, "b", 1): False, (2, "B", 3): True, (3, "c", 1): False, (4, "d", 3): True,
+        (5, "e", 1): False, (6, "f", 1): False, (6, "g", 1): True,
+    }
+    assert "bitmap_construct_agg" in found._jdf.queryExecution().optimizedPlan().toString()

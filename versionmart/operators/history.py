@@ -19,6 +19,7 @@ from versionmart.functions.temporal import ntz, RunClock
 from versionmart.functions.text import row_hash, short_hash
 from versionmart.operators.skew import split_by_keys
 from versionmart.operators.snapshot import prepare
+from versionmart.sources.workdir import work_root
 
 # Disposition of a row in a run's output.
 KEPT, INSERTED, SUPERSEDED, DELETED, CLOSED = "kept", "inserted", "superseded", "deleted", "closed"
@@ -172,7 +173,9 @@ def clock_refusal(latest_from, latest_to, clock: RunClock, check_close: bool = T
     return latest is not None and clock.run_ts <= latest
 
 
-def hash_match_run(history: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec) -> DataFrame:
+def hash_match_run(
+    history: DataFrame, snapshot: DataFrame, clock: RunClock, spec: HistorySpec, has_copies: bool = True
+) -> DataFrame:
     """One run with literal hash matching, reproducing the older load process:
 
     1. insert every snapshot row whose hash is on no open row;
@@ -184,32 +187,43 @@ def hash_match_run(history: DataFrame, snapshot: DataFrame, clock: RunClock, spe
 
     A key that returns to an earlier state can be left without an open
     version, and rows can end before they start; that is the point of this
-    mode.  Hashes are matched across the whole table as the old process did,
-    so steps 2 and 3 shuffle by hash.
+    mode.  Hashes are matched across the whole table as the old process did:
+    keys and 16-byte digests of the hashes are shuffled first, and then the
+    whole rows only of hashes that the run inserts or closes.  A history
+    without copies of versions need not be searched for them (``has_copies``).
     """
     key, h, vf, vt = spec.key, spec.hash_key, spec.valid_from, spec.valid_to
-    cols = spec.history_columns
-    stored = distinct_versions(history, spec).select(*cols)
-    open_hashes = stored.where(F.col(vt).isNull()).select(h).distinct()
-    arriving = new_versions(snapshot.dropDuplicates(list(spec.tracked)), clock, spec).join(open_hashes, h, "left_anti")
-    rows = stored.withColumn("_open_before", F.col(vt).isNull()).unionByName(
-        arriving.withColumn("_open_before", F.lit(False))
+    work_root(history.sparkSession)
+    state = F.unhex(F.md5(h)).alias("_state")
+    stored = (fold_copies(history, spec) if has_copies else history).select(*spec.history_columns, state)
+    delivered = snapshot.select(*spec.tracked, h, state)
+    open_states = stored.where(F.col(vt).isNull()).select("_state")
+    fresh = delivered.select("_state").join(open_states, "_state", "left_anti").distinct().checkpoint()
+    arriving, _ = split_by_keys(delivered, fresh, "_state")
+    arriving = arriving.join(fresh, "_state", "left_semi").dropDuplicates(list(spec.tracked))
+    rows = stored.unionByName(new_versions(arriving, clock, spec).withColumn("_state", state))
+
+    # Rows of the snapshot tell which keys it has; they are no versions themselves.
+    is_open = F.col(vt).isNull()
+    versions = stored.select(key, vf, "_state", is_open.alias("_open"), is_open.alias("_open_before"), F.lit(False).alias("_in_snap"))
+    added = new_versions(arriving, clock, spec).select(
+        key, vf, state, F.lit(True).alias("_open"), F.lit(False).alias("_open_before"), F.lit(False).alias("_in_snap")
     )
-    snap_keys = snapshot.select(key).distinct().withColumn("_in_snap", F.lit(True))
-    rows = rows.join(snap_keys, key, "left")
-    by_key = Window.partitionBy(key)
-    by_hash = Window.partitionBy(h)
-    older = (F.col(vf) < F.max(vf).over(by_key)).cast("int")
-    rows = rows.withColumn("_older", older).withColumn(
-        "_gone", (F.col("_open_before") & F.col("_in_snap").isNull()).cast("int")
+    present = snapshot.where(F.col(key).isNotNull()).select(
+        key, _ts(None).alias(vf), F.lit(None).cast("binary").alias("_state"), F.lit(False).alias("_open"),
+        F.lit(False).alias("_open_before"), F.lit(True).alias("_in_snap"),
     )
-    superseded_hash = F.max("_older").over(by_hash) == 1
-    deleted_hash = F.max("_gone").over(by_hash) == 1
-    closed = rows.withColumn(
-        vt,
-        F.when((F.col(vt).isNull() & superseded_hash) | deleted_hash, _ts(clock.close_ts)).otherwise(F.col(vt)),
-    ).select(*cols)
-    return purge(closed, clock.purge_cutoff, spec)
+    by_key = Window.partitionBy(key)
+    judged = versions.unionByName(added).unionByName(present).select(
+        "_state", "_open", (F.col(vf) < F.max(vf).over(by_key)).alias("_older"),
+        (F.col("_open_before") & ~F.max("_in_snap").over(by_key)).alias("_gone"), "_in_snap",
+    ).where("not _in_snap")
+    closing = judged.groupBy("_state").agg(*[F.max(c).alias(c) for c in ("_open", "_older", "_gone")])
+    closing = closing.where("_gone or (_older and _open)").select("_state", "_gone").checkpoint()
+    touched, rest = split_by_keys(rows, closing, "_state")
+    ends = F.col("_gone") | (F.col("_gone").isNotNull() & is_open)
+    closed = touched.join(closing, "_state", "left").withColumn(vt, F.when(ends, _ts(clock.close_ts)).otherwise(F.col(vt)))
+    return purge(rest.select(*spec.history_columns).unionByName(closed.select(*spec.history_columns)), clock.purge_cutoff, spec)
 
 
 def backfill(snapshots: DataFrame, runs: DataFrame, last_seq: int, cutoff: dt.datetime, spec: HistorySpec) -> DataFrame:

@@ -237,7 +237,7 @@ class HashMatchReplay:
                                            clock.purge_cutoff, 0, 0, 0, 0, 0, None, None))
             else:
                 snapshot = prepare(run_snapshot(delivered, run.run_id, run.run_ts, spec), spec)
-                attempt, counts = self._write(seq, H.hash_match_run(current, snapshot, clock, spec))
+                attempt, counts = self._write(seq, H.hash_match_run(current, snapshot, clock, spec, has_copies=False))
                 self.store.commit(LogEntry(seq, run.run_id, attempt, ACCEPTED, None, clock.run_ts, clock.close_ts,
                                            clock.purge_cutoff, 0, 0, 0, 0, counts.get(H.KEPT, 0), None, None))
             seq += 1
