@@ -52,6 +52,11 @@ def test_every_language_of_a_mixed_text_is_found():
         assert shares == pytest.approx(want, abs=0.03) and sure > 0.99
 
 
+def test_languages_are_identified_once_for_filter_and_result(spark, odd_docs):
+    plan = keep_identified(odd_docs.select("doc_id", "text", "lang"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_gibberish_has_no_language(spark):
     # Random letters, made up as corrupted text.
     pick = random.Random(4)

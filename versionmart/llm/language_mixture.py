@@ -165,7 +165,8 @@ def identify_languages(
             found = [dict(zip(names, _identify(model, t.as_py(), least_known))) for t in texts]
             yield pa.array(found, pa.struct(list(zip(names, kinds))))
 
-    return docs.withColumn(column, of("text"))
+    # Spark would otherwise evaluate it again for a filter on the new column.
+    return docs.withColumn(column, of.asNondeterministic()("text"))
 
 
 def keep_identified(docs: DataFrame, least_known: float = LEAST_KNOWN) -> DataFrame:
