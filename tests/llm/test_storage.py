@@ -45,6 +45,12 @@ def test_words_encode_as_whole_texts(vocabulary):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole_ids(vocabulary, text), repr(text)
 
 
+def test_neighbouring_texts_encode_as_each_alone(vocabulary):
+    texts = [prose(k, 2_000) for k in range(30)] + [None, "", "odd\x85 text", prose(1, 2_000)]
+    together = list(WordwiseEncoder(vocabulary, 3_000).encode_all(texts))
+    assert [np.frombuffer(x, "<u4").tolist() for x in together] == [whole_ids(vocabulary, t) for t in texts]
+
+
 def test_balanced_windows():
     pick = np.random.default_rng(1)
     for items, windows in ((1, 1), (5, 9), (40, 7), (700, 200), (2048, 600)):

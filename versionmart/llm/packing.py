@@ -113,7 +113,7 @@ def pack_documents(
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path, known_words).encode
+        encode_all = encoder(path, known_words).encode_all
         sequence = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
         rest: list[tuple] = []
@@ -138,8 +138,9 @@ def pack_documents(
         for batch in batches:
             # Arrow keeps the memory of earlier batches, and of the worker's earlier tasks.
             pa.default_memory_pool().release_unused()
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            encoded = encode_all(text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids += end
                 tokens = len(ids) // 4
                 full = tokens - tokens % window
                 for at in range(0, full, window):

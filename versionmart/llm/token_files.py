@@ -114,7 +114,7 @@ def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            packed = [_pack(encoder(path).encode(text) + end) for text in batch["text"]]
+            packed = [_pack(ids + end) for ids in encoder(path).encode_all(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "packed": packed})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))

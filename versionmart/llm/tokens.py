@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -18,8 +19,10 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?![^\s.,;:!?)&*#$%])|\s*\S+|\s+")
 #: Python and the tokenizers disagree on whether these are white space.
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
-#: Words that came up in two texts and are kept in memory; a full table loses the half that
-#: came last.  A third as many are kept that came up in one text so far.
+#: Characters of neighbouring texts whose new words are looked up together.
+_TOGETHER = 200_000
+#: Words that came up in two such groups of texts and are kept in memory; a full table loses the
+#: half that came last.  A third as many are kept that came up in one group so far.
 MOST_WORDS = 300_000
 #: New words that are encoded in one go; bounds what the tokenizer holds for them.
 _AT_ONCE = 1_000
@@ -85,18 +88,35 @@ class WordwiseEncoder:
         return found
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if _UNSURE.search(text):
-            return self._ids(text)
-        pieces = _PIECES.findall(text)
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
+        return self._encode_together([text])[0]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn.  New words of neighbouring texts go to the tokenizer
+        together, which takes less time than text by text."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= _TOGETHER:
+                yield from self._encode_together(held)
+                held, size = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str | None]) -> list[bytes]:
+        known, split, new = self.known.get, [], set()
+        for text in texts:
+            whole = bool(text and _UNSURE.search(text))
+            pieces = [] if whole or not text else _PIECES.findall(text)
+            ids = [self._ids(text)] if whole else list(map(known, pieces))
             gaps = [i for i, x in enumerate(ids) if x is None]
-            found = self._look_up({pieces[i] for i in gaps})
-            for i in gaps:
-                ids[i] = found[pieces[i]]
-        return b"".join(ids)
+            missing = [pieces[i] for i in gaps]
+            new.update(missing)
+            split.append((ids, gaps, missing))
+        found = self._look_up(new) if new else {}
+        for ids, gaps, missing in split:
+            for i, piece in zip(gaps, missing):
+                ids[i] = found[piece]
+        return [b"".join(ids) for ids, _, _ in split]
 
 
 @lru_cache(maxsize=4)
