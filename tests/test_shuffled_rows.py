@@ -4,7 +4,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 from versionmart.config import CONTACT_SPEC as SPEC
-from versionmart.operators.snapshot import quarantine, rows_on_time
+from versionmart.operators.snapshot import quarantine, rows_on_time, rows_with_late
 from versionmart.plans.replay import HistoryReplay
 from versionmart.plans.reports import backfill, column_change_counts
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
@@ -48,3 +48,18 @@ def test_column_changes_shuffle_rows_only_of_changed_keys(spark, tmp_path):
     counts = column_change_counts(replay, folder)
     assert [tuple(r) for r in counts.where("keys_changed > 0").collect()] == [(2, "email", 1, 1)]
     assert "bitmap_construct_agg" in _plan(counts)
+
+
+def test_late_rows_are_placed_without_shuffling_all_rows_on_time(spark):
+    delivered, manifest = _tables(spark)
+
+    def late(run, key, email, hours):
+        values = {"run_id": run.run_id, "entity_id": key, "email": email, "delivered_at": run.run_ts + dt.timedelta(hours=hours)}
+        return tuple(values.get(n) for n in SNAPSHOT_SCHEMA.names)
+
+    rows = [late(RUNS[0], 1, "x", 1), late(RUNS[0], 3, "y", 1), late(RUNS[0], 3, "z", 2), late(RUNS[1], None, "n", 1)]
+    found = rows_with_late(delivered.union(spark.createDataFrame(rows, SNAPSHOT_SCHEMA)), manifest, SPEC)
+    assert sorted((r.run_id, r.entity_id, r.email) for r in found.collect()) == [
+        (1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 3, "z"), (2, 1, "a"), (2, 2, "c")
+    ]
+    assert "LeftAnti" not in _plan(found) and "bitmap_construct_agg" in _plan(found)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from versionmart.config import HistorySpec
 from versionmart.functions import ntz, parse_decimal, row_hash
 from versionmart.functions.text import row_digest
+from versionmart.operators.skew import split_by_keys
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 
 
@@ -46,12 +47,13 @@ def rows_with_late(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec)
     late = delivered.join(_manifest_times(manifest), "run_id", "inner").where(
         (F.col("delivered_at") > F.col("run_ts")) & F.col(spec.key).isNotNull()
     )
-    last = Window.partitionBy(spec.run_id, spec.key).orderBy(F.desc("delivered_at"), "_hash")
-    chosen = (
-        late.join(on_time.select(spec.run_id, spec.key), [spec.run_id, spec.key], "left_anti")
-        .withColumn("_hash", row_hash(late, spec.tracked)).withColumn("_place", F.row_number().over(last))
-        .where("_place = 1")
-    )
+    place = [spec.run_id, spec.key]
+    arrived = late.withColumn("_hash", row_hash(late, spec.tracked)).select(*on_time.columns, "delivered_at", "_hash")
+    # Rows on time come first without a delivery time.  Only those of keys with late rows are shuffled.
+    present, _ = split_by_keys(on_time.select(*place), late, *place)
+    first = Window.partitionBy(*place).orderBy(F.desc_nulls_first("delivered_at"), "_hash")
+    both = arrived.unionByName(present, allowMissingColumns=True).withColumn("_place", F.row_number().over(first))
+    chosen = both.where("_place = 1 and delivered_at is not null")
     return on_time.unionByName(chosen.select(*on_time.columns))
 
 

@@ -253,7 +253,9 @@ def history_late_correction(spark: SparkSession, folder: str) -> DataFrame:
     were added, removed or given another end are written beside the history."""
     f = data_folder(spark, folder)
     place = f.state_root(f"late-correction-{uuid.uuid4().hex}")
-    R.backfill(LateRowsFolder(spark, folder, f.spec)).write.parquet(f"{place}/history")
+    completed = LateRowsFolder(spark, folder, f.spec)
+    completed.validation = f.validation
+    R.backfill(completed).write.parquet(f"{place}/history")
     corrected = spark.read.parquet(f"{place}/history").select(*HISTORY_COLUMNS)
     R.version_changes(R.backfill(f), corrected, f.spec).write.parquet(f"{place}/changes")
     return corrected
