@@ -4,7 +4,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 from versionmart.config import CONTACT_SPEC as SPEC
-from versionmart.operators.snapshot import quarantine, rows_on_time, rows_with_late
+from versionmart.operators.snapshot import judge_rows, quarantine, rows_on_time, rows_with_late
 from versionmart.plans.replay import HistoryReplay
 from versionmart.plans.reports import backfill, column_change_counts
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
@@ -63,3 +63,13 @@ def test_late_rows_are_placed_without_shuffling_all_rows_on_time(spark):
         (1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 3, "z"), (2, 1, "a"), (2, 2, "c")
     ]
     assert "LeftAnti" not in _plan(found) and "bitmap_construct_agg" in _plan(found)
+
+
+def test_all_runs_of_a_stream_are_judged_together(spark):
+    delivered, manifest = _tables(spark)
+    columns = ["run_id", "entity_id", "email", "status"]
+    # The last two rows differ only in which value is missing.
+    odd = spark.createDataFrame([(2, None, "k", None), (2, 5, "x", None), (2, 5, None, "x")], "run_id long, entity_id long, email string, status string")
+    rows = rows_on_time(delivered, manifest, SPEC).unionByName(odd.select(*columns), allowMissingColumns=True)
+    counts = {run: [c["snapshot_rows"], c["null_key_rows"], c["conflicting_keys"]] for run, c in judge_rows(rows, SPEC).items()}
+    assert counts == {1: [2, 0, 0], 2: [5, 1, 1]}

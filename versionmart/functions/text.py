@@ -74,8 +74,10 @@ def short_hash(text: Column) -> Column:
 
 
 def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
-    """The short hash of a row: equal for rows with equal values, NULLs included."""
-    return short_hash(_row_text(df, columns))
+    """8 bytes that stand for a row, like a short hash: equal for rows with equal values, NULLs
+    included.  The values are hashed as they are, which costs far less than their text.  A hash
+    passes NULLs over, so where they are is hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
 def key_text(df: DataFrame, columns: Sequence[str]) -> Column:

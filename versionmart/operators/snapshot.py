@@ -159,17 +159,19 @@ def prepare(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     return hashed.withColumns({c: parse_decimal(F.col(c)) for c in spec.numeric})
 
 
-def judge_rows(rows: DataFrame, spec: HistorySpec) -> dict:
-    """Validation counts of one run's snapshot rows (run id and tracked
-    values): snapshot_rows, null_key_rows and conflicting_keys, for
-    rejection_reason.  One aggregation over the distinct rows."""
-    per_key = rows.select(*spec.tracked).distinct().groupBy(spec.key).agg(F.count(F.lit(1)).alias("_rows"))
-    row = per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("snapshot_rows"),
-        F.coalesce(F.sum(F.when(F.col(spec.key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
-        F.count(F.when(F.col(spec.key).isNotNull() & (F.col("_rows") > 1), 1)).alias("conflicting_keys"),
-    ).first()
-    return {k: int(row[k]) for k in ("snapshot_rows", "null_key_rows", "conflicting_keys")}
+def judge_rows(rows: DataFrame, spec: HistorySpec) -> dict[int, dict]:
+    """Validation counts of the runs that have rows (run id and tracked values) here:
+    snapshot_rows, null_key_rows and conflicting_keys, for rejection_reason.  One job for all
+    runs, in which only keys and digests of the rows are shuffled."""
+    key, run = spec.key, spec.run_id
+    states = rows.select(run, key, row_digest(rows, spec.tracked).alias("_row")).distinct()
+    per_key = states.groupBy(run, key).agg(F.count(F.lit(1)).alias("_rows"))
+    per_run = per_key.groupBy(run).agg(
+        F.sum("_rows").alias("snapshot_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.count(F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), 1)).alias("conflicting_keys"),
+    )
+    return {r[run]: r.asDict() for r in per_run.collect()}
 
 
 def write_snapshots(delivered: DataFrame, manifest: DataFrame, spec: HistorySpec, place: str) -> None:

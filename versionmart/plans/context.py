@@ -102,7 +102,7 @@ class LateRowsFolder(DataFolder):
 
 
 #: Part of every state folder's name; raise it when the stored layout changes.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 _FOLDERS: dict[tuple[str, str], tuple[set, DataFolder]] = {}
 

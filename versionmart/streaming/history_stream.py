@@ -39,7 +39,8 @@ class StreamingHistory(Landing):
         """Applies, in order, every run not yet judged whose clock lies
         before `upto`."""
         ready = [r for r in self.runs if r.run_ts < upto]
-        validation = {r.run_id: judge_rows(self._rows(r), self.spec) for r in ready if not self._judged(r)}
+        new = [r.run_id for r in ready if not self._judged(r)]
+        validation = judge_rows(self.snapshot_rows().where(F.col("run_id").isin(new)), self.spec) if new else {}
         self.history.replay(ready, self._rows, validation)
 
     def _judged(self, run: Run) -> bool:

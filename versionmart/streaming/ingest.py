@@ -5,22 +5,22 @@ unknown runs ('orphan') and rows delivered after their run's clock ('late')
 go to quarantine with their reason; the others land, tracked values only,
 in a table partitioned by run_id.  Exactly once across restarts: a replayed
 micro-batch overwrites its own quarantine folder, and landing skips rows the
-table already holds (an anti join on the run and an injective row hash,
+table already holds (an anti join on the run, the key and the row's digest,
 pruned to the batch's runs), so a batch that is applied twice lands once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from versionmart.config import CONTACT_SPEC, HistorySpec
-from versionmart.functions import row_hash_safe
+from versionmart.functions.text import row_digest
 from versionmart.sources.schemas import SNAPSHOT_ROW_COLUMNS, SNAPSHOT_SCHEMA
 
 LANDING_SCHEMA = "run_id bigint, entity_id bigint, email string, status string, route_category string, " \
     "phone_type string, ping_result string, ping_ts timestamp_ntz, is_marketable int, " \
-    "is_existing_customer int, is_blacklisted int, address_class string, is_public int, _row string"
+    "is_existing_customer int, is_blacklisted int, address_class string, is_public int, _row bigint"
 
 
 def snapshot_stream(spark: SparkSession, source: str, base_path: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -61,20 +61,22 @@ class Landing:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         timed = batch.join(self.manifest, "run_id", "left")
         reason = F.when(F.col("run_ts").isNull(), F.lit("orphan")).when(F.col("delivered_at") > F.col("run_ts"), F.lit("late"))
-        marked = timed.withColumn("reason", reason).cache()
+        # The batch's runs and its latest delivery are found while the rows set aside are written.
+        seen = Observation()
+        arrived = F.collect_set(F.when(F.col("reason").isNull(), F.col("run_id")))
+        marked = timed.withColumn("reason", reason)
+        counted = marked.observe(seen, arrived.alias("runs"), F.max("delivered_at").alias("latest"))
         cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
-        marked.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(
+        counted.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch={batch_id:09d}"
         )
-        rows = marked.where(F.col("reason").isNull()).select(*SNAPSHOT_ROW_COLUMNS).dropDuplicates(SNAPSHOT_ROW_COLUMNS)
-        rows = rows.withColumn("_row", row_hash_safe(rows, SNAPSHOT_ROW_COLUMNS))
-        runs = [r.run_id for r in rows.select("run_id").distinct().collect()]
+        runs, latest = list(seen.get["runs"]), seen.get["latest"]
         if runs:
-            present = self.landed().where(F.col("run_id").isin(runs)).select("run_id", "_row")
-            fresh = rows.join(present, ["run_id", "_row"], "left_anti")
-            fresh.write.mode("append").partitionBy("run_id").parquet(self.landing_path)
-        latest = marked.agg(F.max("delivered_at")).first()[0]
-        marked.unpersist()
+            rows = marked.where(F.col("reason").isNull()).select(*SNAPSHOT_ROW_COLUMNS).distinct()
+            rows = rows.withColumn("_row", row_digest(rows, SNAPSHOT_ROW_COLUMNS))
+            present = self.landed().where(F.col("run_id").isin(runs)).select("run_id", "entity_id", "_row")
+            same = [rows[c].eqNullSafe(present[c]) for c in present.columns]
+            rows.join(present, same, "left_anti").write.mode("append").partitionBy("run_id").parquet(self.landing_path)
         if latest is not None and (self.latest_delivery is None or latest > self.latest_delivery):
             self.latest_delivery = latest
         self.after_batch(batch_id)
