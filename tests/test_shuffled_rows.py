@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from versionmart.config import CONTACT_SPEC as SPEC
 from versionmart.operators.snapshot import judge_rows, quarantine, rows_on_time, rows_with_late
 from versionmart.plans.replay import HistoryReplay
-from versionmart.plans.reports import backfill, column_change_counts
+from versionmart.plans.reports import backfill, column_change_counts, status_transitions
 from versionmart.sources.schemas import SNAPSHOT_SCHEMA
 from versionmart.sources.tables import Run
 
@@ -73,3 +73,15 @@ def test_all_runs_of_a_stream_are_judged_together(spark):
     rows = rows_on_time(delivered, manifest, SPEC).unionByName(odd.select(*columns), allowMissingColumns=True)
     counts = {run: [c["snapshot_rows"], c["null_key_rows"], c["conflicting_keys"]] for run, c in judge_rows(rows, SPEC).items()}
     assert counts == {1: [2, 0, 0], 2: [5, 1, 1]}
+
+
+def test_status_transitions_shuffle_versions_once(spark):
+    days = [dt.datetime(2025, 3, d) for d in (1, 1, 2)]
+    versions = spark.createDataFrame(
+        [(1, "h1", days[0], "A"), (1, "h1", days[1], "A"), (1, "h2", days[2], "B")],
+        "entity_id long, hash_key string, valid_from timestamp_ntz, status string",
+    )
+    found = status_transitions(versions, SPEC)
+    assert [tuple(r) for r in found.collect()] == [("A", "B", 1)]
+    planned = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert planned.count("Exchange hashpartitioning(") == 2

@@ -271,7 +271,8 @@ def reverted_states(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def status_transitions(history: DataFrame, spec: HistorySpec, column: str = "status") -> DataFrame:
     """Counts of (from, to) values between consecutive versions of each key."""
     key = spec.key
-    rows = H.distinct_versions(history, spec)
+    # One shuffle, in which copies are folded and versions put in order.
+    rows = H.distinct_versions(history.repartition(key), spec)
     w = Window.partitionBy(key).orderBy(spec.valid_from, spec.hash_key)
     pairs = rows.select(
         F.lag(column).over(w).alias("from_status"),
